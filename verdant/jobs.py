@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from verdant.functions.joins import small_side
 from verdant.operators import composite as comp
-from verdant.operators import raster, render, selection, stats
+from verdant.operators import datasets, grid, ledger, raster, render, selection, stats
 from verdant.plans import store, zone
 from verdant.session import checkpoint_dir, output_root, prepare
 from verdant.sources import blocks as blk
@@ -308,3 +308,192 @@ def composite_load(spark: SparkSession, d: str) -> DataFrame:
     path = f"{output_root(spark, d)}/composite_blocks"
     store.write_blocks(store.to_blocks(_zone_composite(spark, d)), path)
     return store.load(spark, path)
+
+
+# ---------------------------------------------------------------- output grid and areas
+
+def _tiles(spark: SparkSession, d: str) -> DataFrame:
+    return _t(spark, d, "grid_tiles")
+
+
+def crs_transform(spark: SparkSession, d: str) -> DataFrame:
+    """EPSG:3035 coordinates of every corner point of every grid tile."""
+    return grid.crs_transform(_tiles(spark, d)).select(
+        "tile_id", "ring_index", "point_index", "lon", "lat", "x", "y")
+
+
+def tile_assign(spark: SparkSession, d: str) -> DataFrame:
+    """The grid tile holding each scene's bounding-box centre."""
+    return grid.tile_assign(_entries(spark, d))
+
+
+def tile_bounds(spark: SparkSession, d: str) -> DataFrame:
+    return grid.tile_bounds(_tiles(spark, d))
+
+
+def _feature_scan(spark: SparkSession, d: str) -> tuple[DataFrame, DataFrame]:
+    return grid.feature_scan(_t(spark, d, "aoi_areas"))
+
+
+def feature_scan(spark: SparkSession, d: str) -> DataFrame:
+    """Valid AOI rows with clean names; the quarantine is written beside the outputs."""
+    valid, quarantine = _feature_scan(spark, d)
+    quarantine.write.mode("overwrite").parquet(f"{output_root(spark, d)}/aoi_quarantine")
+    return valid.select("aoi_id", "name_clean", "n_rings", "n_points")
+
+
+def aoi_tile_cover(spark: SparkSession, d: str) -> DataFrame:
+    return grid.aoi_tile_cover(_t(spark, d, "aoi_areas"), _tiles(spark, d)).select(
+        "tile_id", "tile_x", "tile_y", "n_areas", "geometry")
+
+
+def feature_export(spark: SparkSession, d: str) -> DataFrame:
+    """Every grid tile as a GeoJSON feature, written once; a rerun returns the stored file."""
+    feats = _tiles(spark, d).select("tile_id", grid.tile_feature().alias("feature"))
+    return grid.export_features(feats, f"{output_root(spark, d)}/grid_features")
+
+
+def _cover(spark: SparkSession, d: str) -> DataFrame:
+    return grid.aoi_tile_cover(_t(spark, d, "aoi_areas"), _tiles(spark, d))
+
+
+def _tasks(spark: SparkSession, d: str) -> DataFrame:
+    return grid.tile_month_tasks(_cover(spark, d))
+
+
+def tile_month_tasks(spark: SparkSession, d: str) -> DataFrame:
+    """The task list; one GeoJSON feature per task is written by month."""
+    tasks = _tasks(spark, d)
+    (tasks.select("year_month", grid.task_feature().alias("value"))
+     .write.mode("overwrite").partitionBy("year_month").text(f"{output_root(spark, d)}/tasks"))
+    return tasks.select("tile_id", "year_month", "geometry")
+
+
+def tile_grid_build(spark: SparkSession, d: str) -> DataFrame:
+    """Validate areas, find the covering tiles and write them once as lon/lat features."""
+    valid, quarantine = _feature_scan(spark, d)
+    root = output_root(spark, d)
+    quarantine.write.mode("overwrite").parquet(f"{root}/aoi_quarantine")
+    cover = grid.aoi_tile_cover(valid, _tiles(spark, d))
+    feats = cover.select("tile_id", grid.tile_feature().alias("feature"))
+    stored = grid.export_features(feats, f"{root}/covering_tiles")
+    return stored.join(_tiles(spark, d).select("tile_id", "tile_x", "tile_y"), "tile_id").select(
+        "tile_id", "tile_x", "tile_y", "feature")
+
+
+# ---------------------------------------------------------------- selection per output tile
+
+def _pairs(spark: SparkSession, d: str) -> DataFrame:
+    return selection.scene_tile_join(_entries(spark, d), _tiles(spark, d))
+
+
+def scene_tile_join(spark: SparkSession, d: str) -> DataFrame:
+    return _pairs(spark, d)
+
+
+def _kept(spark: SparkSession, d: str) -> DataFrame:
+    return selection.tile_refined_or_all(_pairs(spark, d), _status(spark, d))
+
+
+def refined_or_all(spark: SparkSession, d: str) -> DataFrame:
+    return _kept(spark, d).select("tile_id", "year_month", "scene_id", "refinement")
+
+
+def _chosen(spark: SparkSession, d: str) -> DataFrame:
+    return selection.cleanest_scenes(_kept(spark, d))
+
+
+def cleanest_scenes(spark: SparkSession, d: str) -> DataFrame:
+    return _chosen(spark, d).select("tile_id", "year_month", "mgrs_tile", "scene_id", "rank",
+                                    "cloud_cover", "refinement")
+
+
+def scene_lineage(spark: SparkSession, d: str) -> DataFrame:
+    return selection.scene_lineage(_pairs(spark, d), _status(spark, d), _chosen(spark, d))
+
+
+def composite_time_range(spark: SparkSession, d: str) -> DataFrame:
+    return selection.composite_time_range(_chosen(spark, d))
+
+
+def footprint_summary(spark: SparkSession, d: str) -> DataFrame:
+    return selection.footprint_summary(_chosen(spark, d), _entries(spark, d), _tiles(spark, d)).select(
+        "tile_id", "year_month", "mgrs_tile", "n_scenes", "lon_min", "lat_min", "lon_max", "lat_max",
+        "search_lon_min", "search_lat_min", "search_lon_max", "search_lat_max")
+
+
+# ---------------------------------------------------------------- datasets and index
+
+def _index(spark: SparkSession, d: str) -> DataFrame:
+    return _t(spark, d, "dataset_index")
+
+
+def dataset_naming(spark: SparkSession, d: str) -> DataFrame:
+    return datasets.dataset_naming(_tasks(spark, d))
+
+
+def location_rewrite(spark: SparkSession, d: str, old_prefix: str = datasets.OLD_PREFIX,
+                     new_prefix: str = datasets.NEW_PREFIX) -> DataFrame:
+    return datasets.location_rewrite(_index(spark, d), old_prefix, new_prefix)
+
+
+def dataset_search(spark: SparkSession, d: str, year_month: str | None = None, region: str | None = None,
+                   product: str = datasets.PRODUCT) -> DataFrame:
+    """Live datasets of a product; month and region narrow the search when given."""
+    return datasets.dataset_search(_index(spark, d), year_month, region, product)
+
+
+def product_measurements(spark: SparkSession, d: str) -> DataFrame:
+    return datasets.product_measurements(_t(spark, d, "product_bands"))
+
+
+def dataset_register(spark: SparkSession, d: str) -> DataFrame:
+    """Check every registration; accepted rows are appended to the index once."""
+    checked = datasets.registration_status(_index(spark, d), _t(spark, d, "product_bands"))
+    checked, _ = _checkpointed(spark, checked)
+    store.append_new(spark, checked.where(F.col("status") == "accepted").drop("status"),
+                     f"{output_root(spark, d)}/dataset_index", "dataset_id")
+    return checked.select("dataset_id", "status")
+
+
+def dataset_index_upsert(spark: SparkSession, d: str) -> DataFrame:
+    """Merge the registrations into the stored index: one current dataset per task."""
+    incoming = _index(spark, d).where(F.col("archived_at").isNull())
+    return store.upsert_index(spark, incoming, f"{output_root(spark, d)}/current_index").select(
+        "product", "tile_id", "year_month", "dataset_id", "uri", "indexed_at")
+
+
+def layer_extents(spark: SparkSession, d: str) -> DataFrame:
+    return datasets.layer_extents(_index(spark, d), _tiles(spark, d))
+
+
+def late_scene_detection(spark: SparkSession, d: str) -> DataFrame:
+    return datasets.late_scene_detection(_index(spark, d), _pairs(spark, d), _entries(spark, d))
+
+
+# ---------------------------------------------------------------- ledger
+
+def _parsed(spark: SparkSession, d: str) -> tuple[DataFrame, DataFrame]:
+    return ledger.ledger_parse(_t(spark, d, "task_ledger"))
+
+
+def ledger_parse(spark: SparkSession, d: str) -> DataFrame:
+    parsed, quarantine = _parsed(spark, d)
+    quarantine.write.mode("overwrite").parquet(f"{output_root(spark, d)}/ledger_quarantine")
+    return parsed
+
+
+def pending_tasks(spark: SparkSession, d: str) -> DataFrame:
+    parsed, _ = _parsed(spark, d)
+    return ledger.pending_tasks(_tasks(spark, d), datasets.registered_tasks(_index(spark, d)), parsed)
+
+
+def ledger_reconcile(spark: SparkSession, d: str) -> DataFrame:
+    """Done-but-unregistered tasks; the ledger without them is written beside the outputs."""
+    lines = _t(spark, d, "task_ledger")
+    parsed, _ = _parsed(spark, d)
+    removed = ledger.ledger_reconcile(parsed, datasets.registered_tasks(_index(spark, d)))
+    removed, _ = _checkpointed(spark, removed)
+    (ledger.cleaned_ledger(lines, parsed, removed).orderBy("line_no").select("line")
+     .write.mode("overwrite").text(f"{output_root(spark, d)}/ledger_cleaned"))
+    return removed.select("tile_id", "year_month", "first_line_no", "reason")

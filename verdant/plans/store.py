@@ -84,3 +84,49 @@ def load(spark: SparkSession, path: str, epsg: int | None = None, rows: tuple[in
     if cols is not None:
         px = px.where(F.col("col").between(*cols))
     return px
+
+
+def append_new(spark: SparkSession, rows: DataFrame, path: str, key: str) -> None:
+    """Append the rows whose ``key`` the stored table does not hold yet (rerun-safe)."""
+    if _hadoop_exists(spark, path):
+        rows = rows.join(spark.read.parquet(path).select(key), key, "left_anti")
+    rows.write.mode("append").parquet(path)
+
+
+def _hadoop_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def upsert_index(spark: SparkSession, incoming: DataFrame, path: str) -> DataFrame:
+    """Merge registrations into the stored index and return the new current index.
+
+    Each merge writes a new numbered version beside the old ones (plain Parquet has no
+    in-place update); readers take the highest complete version, marked by Spark's
+    ``_SUCCESS`` file. The winner per task is a maximum, so merging the same rows again
+    gives an identical table.
+    """
+    from verdant.operators.datasets import upsert_winners
+
+    latest = _latest_version(spark, path)
+    rows = incoming.select("product", "tile_id", "year_month", "dataset_id", "uri", "indexed_at")
+    if latest is not None:
+        rows = rows.unionByName(spark.read.parquet(f"{path}/v={latest}"))
+    target = f"{path}/v={0 if latest is None else latest + 1}"
+    upsert_winners(rows).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def _latest_version(spark: SparkSession, path: str) -> int | None:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    done = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            done.append(int(name[2:]))
+    return max(done) if done else None

@@ -23,7 +23,8 @@ def build_session(master: str = "local[*]", app: str = "verdant", **conf: str) -
     """A session with the settings the jobs expect; extra settings override them."""
     builder = SparkSession.builder.master(master).appName(app)
     settings = dict(REQUIRED_CONF)
-    settings.update({"spark.ui.enabled": "false", "spark.sql.shuffle.partitions": "8"})
+    settings.update({"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false",
+                     "spark.sql.shuffle.partitions": "8"})
     settings.update(conf)
     for key, value in settings.items():
         builder = builder.config(key, value)
