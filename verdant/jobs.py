@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from verdant.functions.joins import small_side
 from verdant.operators import composite as comp
 from verdant.operators import datasets, grid, ledger, raster, render, selection, stats
-from verdant.plans import store, zone
-from verdant.session import checkpoint_dir, output_root, prepare
+from verdant.plans import store, tile, zone
+from verdant.session import checkpoint_dir, output_root, prepare, state_root
 from verdant.sources import blocks as blk
 from verdant.sources import catalog, datastrips
 from verdant.sources.tables import read_table
@@ -350,7 +350,7 @@ def aoi_tile_cover(spark: SparkSession, d: str) -> DataFrame:
 def feature_export(spark: SparkSession, d: str) -> DataFrame:
     """Every grid tile as a GeoJSON feature, written once; a rerun returns the stored file."""
     feats = _tiles(spark, d).select("tile_id", grid.tile_feature().alias("feature"))
-    return grid.export_features(feats, f"{output_root(spark, d)}/grid_features")
+    return grid.export_features(feats, f"{state_root(spark, d)}/grid_features")
 
 
 def _cover(spark: SparkSession, d: str) -> DataFrame:
@@ -376,7 +376,7 @@ def tile_grid_build(spark: SparkSession, d: str) -> DataFrame:
     quarantine.write.mode("overwrite").parquet(f"{root}/aoi_quarantine")
     cover = grid.aoi_tile_cover(valid, _tiles(spark, d))
     feats = cover.select("tile_id", grid.tile_feature().alias("feature"))
-    stored = grid.export_features(feats, f"{root}/covering_tiles")
+    stored = grid.export_features(feats, f"{state_root(spark, d)}/covering_tiles")
     return stored.join(_tiles(spark, d).select("tile_id", "tile_x", "tile_y"), "tile_id").select(
         "tile_id", "tile_x", "tile_y", "feature")
 
@@ -452,14 +452,14 @@ def dataset_register(spark: SparkSession, d: str) -> DataFrame:
     checked = datasets.registration_status(_index(spark, d), _t(spark, d, "product_bands"))
     checked, _ = _checkpointed(spark, checked)
     store.append_new(spark, checked.where(F.col("status") == "accepted").drop("status"),
-                     f"{output_root(spark, d)}/dataset_index", "dataset_id")
+                     f"{state_root(spark, d)}/dataset_index", "dataset_id")
     return checked.select("dataset_id", "status")
 
 
 def dataset_index_upsert(spark: SparkSession, d: str) -> DataFrame:
     """Merge the registrations into the stored index: one current dataset per task."""
     incoming = _index(spark, d).where(F.col("archived_at").isNull())
-    return store.upsert_index(spark, incoming, f"{output_root(spark, d)}/current_index").select(
+    return store.upsert_index(spark, incoming, f"{state_root(spark, d)}/current_index").select(
         "product", "tile_id", "year_month", "dataset_id", "uri", "indexed_at")
 
 
@@ -497,3 +497,24 @@ def ledger_reconcile(spark: SparkSession, d: str) -> DataFrame:
     (ledger.cleaned_ledger(lines, parsed, removed).orderBy("line_no").select("line")
      .write.mode("overwrite").text(f"{output_root(spark, d)}/ledger_cleaned"))
     return removed.select("tile_id", "year_month", "first_line_no", "reason")
+
+
+# ---------------------------------------------------------------- composites on the output grid
+
+def _tile_inputs(spark: SparkSession, d: str) -> tuple[DataFrame, DataFrame]:
+    chosen, n = _checkpointed(spark, _chosen(spark, d).select("tile_id", "year_month", "scene_id", "epsg",
+                                                              "acquired_at"))
+    return tile.tile_cube_inputs(_t(spark, d, "band_blocks"), chosen, _tiles(spark, d), n)
+
+
+def reproject_bilinear(spark: SparkSession, d: str) -> DataFrame:
+    """Each task's zone cubes warped onto its tile grid: one row per zone, time and pixel."""
+    cube, taps = _tile_inputs(spark, d)
+    return tile.warp(cube, taps).select("tile_id", "year_month", "epsg", "acquired_at",
+                                        F.col("trow").alias("row"), F.col("tcol").alias("col"), *raster.BANDS)
+
+
+def monthly_composite(spark: SparkSession, d: str) -> DataFrame:
+    """Quantised monthly median composite of every task on its tile's 20 m grid."""
+    cube, taps = _tile_inputs(spark, d)
+    return tile.tile_composite(tile.zone_mean(tile.warp(cube, taps)))

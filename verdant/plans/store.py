@@ -109,24 +109,28 @@ def upsert_index(spark: SparkSession, incoming: DataFrame, path: str) -> DataFra
     """
     from verdant.operators.datasets import upsert_winners
 
-    latest = _latest_version(spark, path)
+    latest, highest = _versions(spark, path)
     rows = incoming.select("product", "tile_id", "year_month", "dataset_id", "uri", "indexed_at")
     if latest is not None:
         rows = rows.unionByName(spark.read.parquet(f"{path}/v={latest}"))
-    target = f"{path}/v={0 if latest is None else latest + 1}"
-    upsert_winners(rows).write.mode("overwrite").parquet(target)
+    # A version folder left by a stopped merge is never reused or removed.
+    target = f"{path}/v={0 if highest is None else highest + 1}"
+    upsert_winners(rows).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
-def _latest_version(spark: SparkSession, path: str) -> int | None:
+def _versions(spark: SparkSession, path: str) -> tuple[int | None, int | None]:
+    """Highest complete version (with ``_SUCCESS``) and highest version folder of any state."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
-        return None
-    done = []
+        return None, None
+    done, seen = [], []
     for st in fs.listStatus(root):
         name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            done.append(int(name[2:]))
-    return max(done) if done else None
+        if name.startswith("v="):
+            seen.append(int(name[2:]))
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                done.append(int(name[2:]))
+    return (max(done) if done else None), (max(seen) if seen else None)

@@ -18,19 +18,21 @@ def with_fuse_rank(scenes: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def cube_from_selection(blocks: DataFrame, selected: DataFrame, keys: list[str] | None = None,
-                        n_selected: int | None = None) -> DataFrame:
+                        n_selected: int | None = None, windows: DataFrame | None = None) -> DataFrame:
     """Masked six-band 20 m cube of the selected scenes, one row per (keys, epsg, time, pixel).
 
     Steps: fuse same-time scenes per band at native resolution, average 10 m bands to
     20 m, clip both band groups to their common extent, merge bands, apply the SCL mask.
     ``selected`` holds scene_id, acquired_at and ``keys``; ``n_selected`` bounds its size.
+    ``windows`` limits each (keys, epsg) to a window of the 20 m lattice.
     Output keeps the cell columns so later per-pixel work needs no new shuffle.
     """
     keys = keys or []
     layer = [*keys, "epsg", "acquired_at"]
     sel = with_fuse_rank(selected.select(*keys, "scene_id", "acquired_at"), keys)
     sel = sel.withColumn("year_month", F.date_format("acquired_at", "yyyy-MM"))
-    blk = scene_blocks(blocks, small_side(sel, n_selected), tuple(BAND_RES), keys)
+    blk = scene_blocks(blocks, small_side(sel, n_selected), tuple(BAND_RES), keys,
+                       None if windows is None else small_side(windows, n_selected))
     extents = small_side(raster.block_extents(blk, layer), n_selected)
     fused = raster.fuse_same_time(decode(blk), layer)
     rows20 = raster.twenty_m_rows(fused, raster.resample_average(fused, layer), layer)

@@ -61,12 +61,26 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def _base(spark: SparkSession, tables_dir: str) -> str:
+    base = spark.conf.get("verdant.output.dir", None) or os.path.join(checkpoint_dir(spark), "outputs")
+    digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    return f"{base.rstrip('/')}/{digest}"
+
+
 def output_root(spark: SparkSession, tables_dir: str) -> str:
-    """Folder that holds what jobs over ``tables_dir`` write.
+    """Folder for what jobs over ``tables_dir`` write in this run.
 
     ``verdant.output.dir`` wins when set; otherwise a folder under the checkpoint folder.
-    The folder name is derived from the input location, so two inputs never share outputs.
+    The folder is named from the input location and the Spark application, so a job that
+    replaces its output only ever replaces what this same run wrote.
     """
-    base = spark.conf.get("verdant.output.dir", None) or os.path.join(checkpoint_dir(spark), "outputs")
-    digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    return f"{base.rstrip('/')}/{digest}"
+    return f"{_base(spark, tables_dir)}/runs/{spark.sparkContext.applicationId}"
+
+
+def state_root(spark: SparkSession, tables_dir: str) -> str:
+    """Folder for state kept across runs (stored composites, index, ledger, features).
+
+    Jobs only add to it: appends, new versions, write-once targets and fresh attempt
+    folders. Nothing in it is deleted or overwritten.
+    """
+    return f"{_base(spark, tables_dir)}/state"

@@ -58,19 +58,44 @@ def _straddles() -> Column:
     return (last_r != F.col("cell_r")) | (last_c != F.col("cell_c"))
 
 
+def extent20() -> dict[str, Column]:
+    """Inclusive extent of a block on the 20 m lattice of its zone."""
+    def lo(o: str) -> Column:
+        return F.floor(F.col(o) * F.col("res") / 20).cast("int")
+
+    def hi(o: str, n: str) -> Column:
+        return F.floor(((F.col(o) + F.col(n)) * F.col("res") - 1) / 20).cast("int")
+    return {"r_lo": lo("row0"), "r_hi": hi("row0", "height"), "c_lo": lo("col0"), "c_hi": hi("col0", "width")}
+
+
+def in_window(windows: DataFrame, keys: list[str]) -> tuple[DataFrame, Column]:
+    """Join partner and condition keeping blocks that overlap their (keys, epsg) window.
+
+    ``windows`` holds w_r_lo, w_r_hi, w_c_lo, w_c_hi on the 20 m lattice.
+    """
+    e = extent20()
+    cond = ((e["r_lo"] <= F.col("w_r_hi")) & (e["r_hi"] >= F.col("w_r_lo"))
+            & (e["c_lo"] <= F.col("w_c_hi")) & (e["c_hi"] >= F.col("w_c_lo")))
+    return windows, cond
+
+
 def scene_blocks(blocks: DataFrame, scenes: DataFrame, bands: tuple[str, ...] | None = None,
-                 keys: list[str] | None = None) -> DataFrame:
+                 keys: list[str] | None = None, windows: DataFrame | None = None) -> DataFrame:
     """Well-formed blocks of ``scenes``, each once, shuffled by (keys, epsg, month, cell).
 
     ``scenes`` carries scene_id, acquired_at and year_month plus any ``keys`` (for
     instance tile_id); mark it for broadcast when its size is checked. Blocks of other
     scenes are dropped by the inner join; ``bands`` prunes the read to those bands.
+    ``windows`` (per keys and epsg, on the 20 m lattice) drops blocks outside them.
     """
     keys = keys or []
     b = blocks.where(well_formed())
     if bands is not None:
         b = b.where(F.col("band").isin(list(bands)))
     b = b.join(scenes, "scene_id")
+    if windows is not None:
+        w, cond = in_window(windows, keys)
+        b = b.join(w, [*keys, "epsg"]).where(cond).drop("w_r_lo", "w_r_hi", "w_c_lo", "w_c_hi")
     b = b.withColumn("cell_r", _cell("row0")).withColumn("cell_c", _cell("col0"))
     aligned = b.where(~_straddles())
     cut = (b.where(_straddles())
