@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from verdant.functions.joins import small_side
 from verdant.operators import composite as comp
-from verdant.operators import datasets, grid, ledger, raster, render, selection, stats
+from verdant.operators import datasets, grid, ledger, pyramid, raster, render, selection, stats
 from verdant.plans import store, tile, zone
 from verdant.session import checkpoint_dir, output_root, prepare, state_root
 from verdant.sources import blocks as blk
@@ -518,3 +518,88 @@ def monthly_composite(spark: SparkSession, d: str) -> DataFrame:
     """Quantised monthly median composite of every task on its tile's 20 m grid."""
     cube, taps = _tile_inputs(spark, d)
     return tile.tile_composite(tile.zone_mean(tile.warp(cube, taps)))
+
+
+def _lineage(spark: SparkSession, d: str) -> DataFrame:
+    return selection.scene_lineage(_pairs(spark, d), _status(spark, d), _chosen(spark, d))
+
+
+def _documents(spark: SparkSession, d: str) -> DataFrame:
+    chosen = _chosen(spark, d)
+    refinement = chosen.select("tile_id", "year_month", "refinement").distinct()
+    return datasets.dataset_documents(_lineage(spark, d), selection.composite_time_range(chosen), refinement,
+                                      _tiles(spark, d), _t(spark, d, "product_bands"))
+
+
+def dataset_documents(spark: SparkSession, d: str) -> DataFrame:
+    """One metadata record per composite task, with the record as a JSON document."""
+    return _documents(spark, d)
+
+
+def stac_export(spark: SparkSession, d: str) -> DataFrame:
+    """Each composite's record as a STAC item, written as JSON lines and read back."""
+    items = datasets.stac_items(_documents(spark, d), _tiles(spark, d))
+    path = f"{output_root(spark, d)}/stac_items"
+    items.select("year_month", "item").write.mode("overwrite").partitionBy("year_month").text(path)
+    stored = spark.read.text(path)
+    return stored.select(F.get_json_object("value", "$.id").alias("dataset_id"),
+                         F.get_json_object("value", "$.collection").alias("collection"),
+                         F.col("value").alias("item"))
+
+
+def map_tile_pyramid(spark: SparkSession, d: str) -> DataFrame:
+    """Map pixels of every level coarser than 20 m, averaged straight from the composites."""
+    comp_ = monthly_composite(spark, d).join(
+        small_side(_tiles(spark, d).select("tile_id", "tile_x", "tile_y")), "tile_id")
+    return pyramid.pyramid(comp_)
+
+
+def scene_arrival_monitor(spark: SparkSession, d: str) -> DataFrame:
+    """Arrival counts per square and month, kept by a stream over the catalogue file(s)."""
+    from verdant.schemas import SCENE_ITEMS
+    from verdant.streaming import arrivals
+
+    stream = (spark.readStream.schema(SCENE_ITEMS).option("pathGlobFilter", "scene_items*.parquet")
+              .option("maxFilesPerTrigger", 1).parquet(d))
+    state = state_root(spark, d)
+    return arrivals.run_monitor(spark, stream, f"{state}/arrivals/checkpoint", f"{state}/arrivals/snapshots")
+
+
+def incremental_backfill(spark: SparkSession, d: str, months_per_batch: int = 12) -> DataFrame:
+    """Compute, store and register every task without a registration; report a status per task.
+
+    Batches of months are written to this run's attempt folder, registered once their
+    files are complete, and appended to the ledger; layer extents are then refreshed.
+    """
+    import datetime as dt
+
+    from verdant.plans import backfill as bf
+
+    state = state_root(spark, d)
+    index = _index(spark, d)
+    registered = datasets.registered_tasks(index.unionByName(bf.registrations(spark, state)))
+    chosen, n = _checkpointed(spark, _chosen(spark, d).select(
+        "tile_id", "year_month", "mgrs_tile", "scene_id", "epsg", "acquired_at", "cloud_cover", "refinement"))
+    status, _ = _checkpointed(spark, bf.task_status(_tasks(spark, d), registered, _pairs(spark, d), chosen))
+    todo = status.where(F.col("status") == "to_write").select("tile_id", "year_month")
+    months = sorted(r.year_month for r in todo.select("year_month").distinct().collect())
+    attempt = f"{state}/composites/attempt={spark.sparkContext.applicationId}"
+    lineage = selection.scene_lineage(_pairs(spark, d), _status(spark, d), chosen)
+    time_range = selection.composite_time_range(chosen)
+    blocks = _t(spark, d, "band_blocks")
+    for i in range(0, len(months), months_per_batch):
+        batch = todo.where(F.col("year_month").isin(months[i:i + months_per_batch]))
+        sel = chosen.join(batch, ["tile_id", "year_month"], "left_semi")
+        cube, taps = tile.tile_cube_inputs(blocks, sel, _tiles(spark, d), n)
+        comp_ = tile.tile_composite(tile.zone_mean(tile.warp(cube, taps)))
+        blocks_out = store.to_tile_blocks(comp_)
+        (blocks_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("year_month", "tile_id").parquet(attempt))
+        rows = bf.register_rows(batch, lineage, time_range, attempt, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+        rows.write.mode("append").parquet(f"{state}/registrations")
+        bf.ledger_lines(batch, f"{state}/tasks").write.mode("append").text(f"{state}/ledger")
+    live = index.unionByName(bf.registrations(spark, state))
+    datasets.layer_extents(live, _tiles(spark, d)).write.mode("overwrite").parquet(f"{output_root(spark, d)}/layer_extents")
+    return status.select("tile_id", "year_month",
+                         F.when(F.col("status") == "to_write", F.lit("written")).otherwise(F.col("status")).alias("status"),
+                         "n_scenes")

@@ -189,3 +189,111 @@ def late_scene_detection(index: DataFrame, pairs: DataFrame, entries: DataFrame,
                    & ~F.coalesce(F.array_contains("input_scenes", F.col("scene_id")), F.lit(False))))
     return cand.groupBy("tile_id", "year_month", "dataset_id").agg(
         F.count("*").alias("n_late"), F.array_sort(F.collect_list("scene_id")).alias("late_scenes"))
+
+
+# ---------------------------------------------------------------- metadata documents
+
+def dataset_id(product: str | Column, tile_id: str | Column = "tile_id", ym: str | Column = "year_month",
+               version: int = DATASET_VERSION) -> Column:
+    """Deterministic UUID-shaped id hashed from (product name, tile, month, version)."""
+    p = F.lit(product) if isinstance(product, str) else product
+    h = F.sha2(F.concat_ws("|", p, F.col(tile_id) if isinstance(tile_id, str) else tile_id,
+                           F.col(ym) if isinstance(ym, str) else ym, F.lit(str(version))), 256)
+    return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
+                       F.substring(h, 17, 4), F.substring(h, 21, 12))
+
+
+def dataset_documents(lineage: DataFrame, time_range: DataFrame, refinement: DataFrame, tiles: DataFrame,
+                      product_bands: DataFrame, product: str = PRODUCT, set_range: bool = True) -> DataFrame:
+    """One metadata record per composite task, as columns and as a JSON document.
+
+    The record carries product, family, maturity and version; the first of the month as
+    its time and, with ``set_range``, the acquisition range from 00:00:00 on the first
+    day to 23:59:59 on the last; region code, refinement flag and input scene ids; the
+    20 m pixel size, the tile's EPSG:3035 footprint and grid; and each measurement's
+    file path relative to the dataset folder, bound by measurement name.
+    """
+    from verdant.operators.grid import GRID20, target_grid
+
+    g = GRID20
+    bands = (measurements(product_bands).where(F.col("product") == product)
+             .select(F.upper("name").alias("name")).agg(F.array_sort(F.collect_list("name")).alias("_names")))
+    base = (lineage.select("tile_id", "year_month", "input_scenes", "mgrs_tiles", "epsgs")
+            .join(time_range, ["tile_id", "year_month"])
+            .join(refinement, ["tile_id", "year_month"])
+            .join(tiles.select("tile_id", "tile_x", "tile_y"), "tile_id")
+            .crossJoin(F.broadcast(bands)))
+    name = dataset_name()
+    grid_cols = base.select("*", *target_grid(g), name.alias("name"), dataset_folder().alias("folder"))
+    x0, y0 = F.col("x0"), F.col("y0")
+    x1, y1 = x0 + g.tile_size, y0 - g.tile_size
+    ring = F.array(*[F.array(a, b) for a, b in ((x0, y1), (x1, y1), (x1, y0), (x0, y0), (x0, y1))])
+    meas = F.map_from_arrays("_names", F.transform("_names", lambda n: F.struct(
+        F.concat(F.col("name"), F.lit("_"), n, F.lit(".tif")).alias("path"))))
+    start = F.concat(F.date_format("start_date", "yyyy-MM-dd"), F.lit("T00:00:00Z"))
+    end = F.concat(F.date_format("end_date", "yyyy-MM-dd"), F.lit("T23:59:59Z"))
+    props = F.struct(
+        F.concat(F.date_format("nominal_date", "yyyy-MM-dd"), F.lit("T00:00:00Z")).alias("datetime"),
+        (start if set_range else F.lit(None).cast("string")).alias("dtr:start_datetime"),
+        (end if set_range else F.lit(None).cast("string")).alias("dtr:end_datetime"),
+        region_code().alias("odc:region_code"),
+        F.lit("GeoTIFF").alias("odc:file_format"),
+        F.lit(PRODUCT_FAMILY).alias("odc:product_family"),
+        F.lit(str(DATASET_VERSION)).alias("odc:dataset_version"),
+        F.lit(PRODUCT_MATURITY).alias("dea:dataset_maturity"),
+        F.col("refinement").alias("gri:refinement"),
+        F.col("input_scenes").alias("composite:input"),
+        F.lit(GSD).alias("eo:gsd"))
+    doc = F.struct(
+        dataset_id(F.lit(product)).alias("id"),
+        F.col("name").alias("label"),
+        F.struct(F.lit(product).alias("name")).alias("product"),
+        F.lit(f"epsg:{g.epsg}").alias("crs"),
+        F.struct(F.lit("Polygon").alias("type"), F.array(ring).alias("coordinates")).alias("geometry"),
+        F.struct(F.struct(F.array(F.col("height"), F.col("width")).alias("shape"),
+                          F.array(F.col("res").cast("double"), F.lit(0.0), x0, F.lit(0.0),
+                                  -F.col("res").cast("double"), y0, F.lit(0.0), F.lit(0.0), F.lit(1.0)).alias("transform"))
+                 .alias("default")).alias("grids"),
+        props.alias("properties"),
+        meas.alias("measurements"),
+        F.struct(F.struct(F.concat(F.col("name"), F.lit("_lineage.json")).alias("path")).alias("lineage"))
+        .alias("accessories"))
+    return grid_cols.select(
+        dataset_id(F.lit(product)).alias("dataset_id"), F.lit(product).alias("product"), "tile_id", "year_month",
+        region_code().alias("region_code"), "start_date", "end_date", "refinement", "input_scenes",
+        F.col("epsgs"), F.lit(GSD).alias("gsd"), "folder", "name", "tile_x", "tile_y",
+        F.to_json(doc).alias("document"))
+
+
+def stac_items(documents: DataFrame, tiles: DataFrame, collection_root: str = "") -> DataFrame:
+    """Each record as a STAC item: lon/lat geometry and bbox, projection and time
+    properties, one asset per measurement and links to itself and its collection."""
+    from verdant.functions import geometry as geo
+
+    d = F.from_json("document", "struct<id:string, properties:map<string,string>, "
+                                "measurements:map<string,struct<path:string>>, "
+                                "grids:struct<default:struct<shape:array<int>, transform:array<double>>>>")
+    env = geo.envelope("geometry")
+    t = tiles.select("tile_id", "geometry", *[v.alias(f"_{k}") for k, v in env.items()])
+    base = documents.select("dataset_id", "product", "tile_id", "year_month", "folder", "name", d.alias("_d")) \
+        .join(t, "tile_id", "left")
+    href = F.concat(F.lit(collection_root), F.col("folder"), F.lit("/"), F.col("name"), F.lit(".stac-item.json"))
+    assets = F.transform_values("_d.measurements", lambda k, m: F.struct(
+        F.concat(F.lit(collection_root), F.col("folder"), F.lit("/"), m["path"]).alias("href"),
+        F.lit("image/tiff; application=geotiff").alias("type"), F.array(F.lit("data")).alias("roles")))
+    coords = F.transform("geometry", lambda r: F.transform(r, lambda p: F.array(p["lon"], p["lat"])))
+    item = F.struct(
+        F.lit("Feature").alias("type"), F.lit("1.0.0").alias("stac_version"),
+        F.array(F.lit("https://stac-extensions.github.io/projection/v1.1.0/schema.json")).alias("stac_extensions"),
+        F.col("dataset_id").alias("id"), F.col("product").alias("collection"),
+        F.struct(F.lit("Polygon").alias("type"), coords.alias("coordinates")).alias("geometry"),
+        F.array("_xmin", "_ymin", "_xmax", "_ymax").alias("bbox"),
+        F.map_concat("_d.properties", F.create_map(
+            F.lit("proj:epsg"), F.lit("3035"),
+            F.lit("proj:shape"), F.to_json("_d.grids.default.shape"),
+            F.lit("proj:transform"), F.to_json("_d.grids.default.transform"))).alias("properties"),
+        assets.alias("assets"),
+        F.array(F.struct(F.lit("self").alias("rel"), href.alias("href")),
+                F.struct(F.lit("collection").alias("rel"),
+                         F.concat(F.lit(collection_root), F.lit("collection.json")).alias("href"))).alias("links"))
+    return base.select("dataset_id", "tile_id", "year_month", F.to_json(item).alias("item"))

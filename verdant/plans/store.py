@@ -134,3 +134,20 @@ def _versions(spark: SparkSession, path: str) -> tuple[int | None, int | None]:
             if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
                 done.append(int(name[2:]))
     return (max(done) if done else None), (max(seen) if seen else None)
+
+
+def to_tile_blocks(composites: DataFrame, block: int = BLOCK) -> DataFrame:
+    """Tile composites as ``block`` x ``block`` row-major blocks per variable, keyed by
+    (year_month, tile_id, variable, row0, col0); absent pixels hold the variable's nodata."""
+    pairs = F.array(*[F.struct(F.lit(v).alias("variable"), F.col(v).cast("int").alias("value"),
+                               F.lit(NODATA[v]).alias("nodata")) for v in (*BANDS, *INDEX_NAMES)])
+    long = composites.select("tile_id", "year_month", "row", "col", F.inline(pairs))
+    long = (long.withColumn("row0", (F.floor(F.col("row") / block) * block).cast("int"))
+            .withColumn("col0", (F.floor(F.col("col") / block) * block).cast("int")))
+    pos = (F.col("row") - F.col("row0")) * block + (F.col("col") - F.col("col0"))
+    grouped = long.groupBy("tile_id", "year_month", "variable", "row0", "col0").agg(
+        F.map_from_entries(F.collect_list(F.struct(pos.alias("k"), F.col("value").alias("v")))).alias("_m"),
+        F.first("nodata").alias("_nd"))
+    values = F.transform(F.sequence(F.lit(0), F.lit(block * block - 1)),
+                         lambda i: F.coalesce(F.element_at("_m", i), F.col("_nd")))
+    return grouped.select("tile_id", "year_month", "variable", "row0", "col0", values.alias("values"))
