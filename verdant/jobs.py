@@ -565,11 +565,14 @@ def scene_arrival_monitor(spark: SparkSession, d: str) -> DataFrame:
     return arrivals.run_monitor(spark, stream, f"{state}/arrivals/checkpoint", f"{state}/arrivals/snapshots")
 
 
-def incremental_backfill(spark: SparkSession, d: str, months_per_batch: int = 12) -> DataFrame:
+def incremental_backfill(spark: SparkSession, d: str, months_per_batch: int = 12,
+                         tasks: DataFrame | None = None) -> DataFrame:
     """Compute, store and register every task without a registration; report a status per task.
 
-    Batches of months are written to this run's attempt folder, registered once their
-    files are complete, and appended to the ledger; layer extents are then refreshed.
+    Tasks default to the tile-months of the areas of interest (``tile_month_tasks``);
+    ``tasks`` (tile_id, year_month) replaces them. Batches of months are written to this
+    run's attempt folder, registered once their files are complete, and appended to the
+    ledger; layer extents are then refreshed.
     """
     import datetime as dt
 
@@ -580,7 +583,8 @@ def incremental_backfill(spark: SparkSession, d: str, months_per_batch: int = 12
     registered = datasets.registered_tasks(index.unionByName(bf.registrations(spark, state)))
     chosen, n = _checkpointed(spark, _chosen(spark, d).select(
         "tile_id", "year_month", "mgrs_tile", "scene_id", "epsg", "acquired_at", "cloud_cover", "refinement"))
-    status, _ = _checkpointed(spark, bf.task_status(_tasks(spark, d), registered, _pairs(spark, d), chosen))
+    tasks = _tasks(spark, d) if tasks is None else tasks
+    status, _ = _checkpointed(spark, bf.task_status(tasks, registered, _pairs(spark, d), chosen))
     todo = status.where(F.col("status") == "to_write").select("tile_id", "year_month")
     months = sorted(r.year_month for r in todo.select("year_month").distinct().collect())
     attempt = f"{state}/composites/attempt={spark.sparkContext.applicationId}"
