@@ -586,6 +586,7 @@ def incremental_backfill(spark: SparkSession, d: str, months_per_batch: int = 12
     tasks = _tasks(spark, d) if tasks is None else tasks
     status, _ = _checkpointed(spark, bf.task_status(tasks, registered, _pairs(spark, d), chosen))
     todo = status.where(F.col("status") == "to_write").select("tile_id", "year_month")
+    # Batches are planned on the driver from the distinct pending months (one row per month).
     months = sorted(r.year_month for r in todo.select("year_month").distinct().collect())
     attempt = f"{state}/composites/attempt={spark.sparkContext.applicationId}"
     lineage = selection.scene_lineage(_pairs(spark, d), _status(spark, d), chosen)

@@ -216,13 +216,15 @@ def dataset_documents(lineage: DataFrame, time_range: DataFrame, refinement: Dat
     from verdant.operators.grid import GRID20, target_grid
 
     g = GRID20
+    # One row per product: its measurement names, joined on the product name.
     bands = (measurements(product_bands).where(F.col("product") == product)
-             .select(F.upper("name").alias("name")).agg(F.array_sort(F.collect_list("name")).alias("_names")))
+             .groupBy("product").agg(F.array_sort(F.collect_list(F.upper("name"))).alias("_names")))
     base = (lineage.select("tile_id", "year_month", "input_scenes", "mgrs_tiles", "epsgs")
             .join(time_range, ["tile_id", "year_month"])
             .join(refinement, ["tile_id", "year_month"])
             .join(tiles.select("tile_id", "tile_x", "tile_y"), "tile_id")
-            .crossJoin(F.broadcast(bands)))
+            .withColumn("product", F.lit(product))
+            .join(F.broadcast(bands), "product"))
     name = dataset_name()
     grid_cols = base.select("*", *target_grid(g), name.alias("name"), dataset_folder().alias("folder"))
     x0, y0 = F.col("x0"), F.col("y0")
