@@ -135,3 +135,44 @@ def test_ndvi_ramp_stops(spark):
     got = [(r.c, r.a) for r in df.select(colour.alias("c"), alpha.alias("a")).collect()]
     assert got == [("#000000", 0), ("#8F3F20", 255), ("#FFFF0C", 255), ("#114D04", 255), ("#114D04", 255),
                    ("#000000", 0)]
+
+
+def test_mercator_round_trip_and_known_value(spark):
+    from verdant.functions.projection import mercator_forward, mercator_inverse
+    df = mercator_forward(spark.createDataFrame([(180.0, 0.0), (22.5, 38.4)], "lon double, lat double"), "lon", "lat")
+    rows = mercator_inverse(df, "x", "y", "lon2", "lat2").collect()
+    assert abs(rows[0].x - 20037508.342789244) < 1e-6 and abs(rows[0].y) < 1e-6
+    assert abs(rows[1].lon2 - 22.5) < 1e-9 and abs(rows[1].lat2 - 38.4) < 1e-9
+
+
+def test_named_and_custom_grids():
+    from verdant.operators.grid import GRIDS, custom_grid
+    assert GRIDS["lambert_gr_20"].pixels == 2400 and GRIDS["lambert_gr_60"].pixels == 800
+    g = custom_grid(96000, 30)
+    assert (g.origin_x, g.origin_y, g.pixels) == (0.0, 0.0, 3200)
+
+
+def test_stretch_applies_bounds(spark):
+    from verdant.operators.stats import apply_stretch, preview_stretch
+    obs = spark.createDataFrame([(1, "m", float(v)) for v in range(0, 101)] + [(1, "m", None)],
+                                "epsg int, year_month string, b04 double")
+    bounds = preview_stretch(obs)
+    b = bounds.first()
+    assert (b.p02, b.p98, b.n_values) == (2.0, 98.0, 101)
+    got = {r.b04: r.stretched for r in apply_stretch(obs, bounds).collect()}
+    assert got[0.0] == 0.0 and got[50.0] == 0.5 and got[100.0] == 1.0 and got[None] is None
+
+
+def test_approx_quartiles_within_rank_error(spark):
+    from verdant.operators.stats import approx_band_quantiles
+    vals = [(i * 7919) % 10007 + 1 for i in range(20000)]
+    obs = spark.createDataFrame([(1, "m", v, None, None, None, None, None) for v in vals],
+                                "epsg int, year_month string, b02 int, b03 int, b04 int, b05 int, b07 int, b8a int")
+    r = approx_band_quantiles(obs).first()
+    s = sorted(vals)
+    n = len(s)
+    assert r.n_values == n and r.band == "b02"
+    for p, q in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
+        exact = p * (n - 1)
+        ranks = [i for i, v in enumerate(s) if v == q]
+        assert any(abs(i - exact) <= 0.01 * n for i in ranks)

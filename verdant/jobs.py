@@ -145,9 +145,14 @@ def scl_mask(spark: SparkSession, d: str) -> DataFrame:
 
 
 def mosaic(spark: SparkSession, d: str, method: str = "max") -> DataFrame:
-    """Same-day overlaps of all catalogued scenes combined per pixel (default: max)."""
-    return raster.mosaic(blk.decode(_scene_block_rows(spark, d)), method).select(
-        "epsg", "res", "band", "day", "row", "col", "value")
+    """Same-day overlaps of all catalogued scenes combined per pixel (default: max).
+
+    An unknown method or an input without any block is an error.
+    """
+    rows = _scene_block_rows(spark, d)
+    if rows.isEmpty():
+        raise ValueError(f"no raster blocks of catalogued scenes in {d}")
+    return raster.mosaic(blk.decode(rows), method).select("epsg", "res", "band", "day", "row", "col", "value")
 
 
 def stack_cubes(spark: SparkSession, d: str) -> DataFrame:

@@ -33,6 +33,13 @@ class Grid:
 
 
 GRID20 = Grid()
+# Named grids: the same 48 km EPSG:3035 tiling at each pixel size.
+GRIDS = {f"lambert_gr_{res}": Grid(res=res) for res in (10, 20, 25, 30, 60)}
+
+
+def custom_grid(tile_size: float, res: int, epsg: int = 3035) -> Grid:
+    """A tiling with its origin at (0, 0); tile size and pixel size are both in metres."""
+    return Grid(origin_x=0.0, origin_y=0.0, tile_size=tile_size, res=res, epsg=epsg)
 # Search boxes grow each tile's lon/lat envelope by this many degrees on every side.
 SEARCH_BUFFER_DEG = 0.025
 
