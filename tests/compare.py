@@ -33,12 +33,12 @@ def norm(v, digits: int = 6):
         return (v.astimezone(dt.timezone.utc).replace(tzinfo=None) if v.tzinfo else v).isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        return norm(v.asDict(), digits)
     if isinstance(v, (list, tuple)):
         return tuple(norm(x, digits) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, norm(x, digits)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return norm(tuple(v), digits)
     if isinstance(v, bool):
         return v
     return v
