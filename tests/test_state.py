@@ -62,3 +62,25 @@ def test_arrival_monitor_matches_batch_and_restarts(spark, tables):
     batch = sorted(arrival_counts(spark.read.parquet(d + "/scene_items.parquet").dropDuplicates(["scene_id"])).collect())
     assert sorted(jobs.scene_arrival_monitor(spark, d).collect()) == batch
     assert sorted(jobs.scene_arrival_monitor(spark, d).collect()) == batch
+
+
+def test_backfill_stopped_before_registration_is_redone(spark, tables, monkeypatch):
+    import pytest
+
+    from verdant.plans import backfill as bf
+    from verdant.session import state_root
+    d = tables("odd")
+    tasks = jobs.scene_tile_join(spark, d).select("tile_id", "year_month").distinct()
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped after writing files")
+
+    with monkeypatch.context() as m:
+        m.setattr(bf, "register_rows", stop)
+        with pytest.raises(RuntimeError):
+            jobs.incremental_backfill(spark, d, tasks=tasks)
+    assert bf.registrations(spark, state_root(spark, d)).count() == 0
+    rerun = jobs.incremental_backfill(spark, d, tasks=tasks).collect()
+    written = {(r.tile_id, r.year_month) for r in rerun if r.status == "written"}
+    assert written == {(r.tile_id, r.year_month) for r in tasks.collect()}
+    assert bf.registrations(spark, state_root(spark, d)).count() == len(written)
