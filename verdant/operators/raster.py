@@ -37,8 +37,8 @@ def resample_average(pixels: DataFrame, layer: list[str]) -> DataFrame:
     Output rows are keyed (layer, band, row, col) in 20 m units; NULL if all are NULL.
     """
     ten = pixels.where(F.col("res") == 10)
-    return (ten.groupBy(*layer, *CELL_KEYS, "band", F.expr("row div 2").alias("row"),
-                        F.expr("col div 2").alias("col"))
+    return (ten.groupBy(*layer, *CELL_KEYS, "band", F.expr("row div 2").cast("int").alias("row"),
+                        F.expr("col div 2").cast("int").alias("col"))
             .agg(F.floor(F.avg("value")).cast("int").alias("value")))
 
 

@@ -16,6 +16,8 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # A join keyed by (cell, pixel) may reuse a partitioning by cell alone (the tile warp).
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
 

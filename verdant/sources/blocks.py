@@ -5,10 +5,11 @@ Blocks are rectangles of one band of one scene on the (epsg, res) lattice whose
 
 Partitioning: every block is assigned to a 320 m *cell* (16 x 16 pixels at 20 m,
 32 x 32 at 10 m) of its zone. Block rows are shuffled once, while still compact arrays,
-by (epsg, year_month, cell); every later per-pixel aggregation groups by keys that
-include those columns, so Spark plans no further exchange for fusing, resampling,
-merging bands or the monthly median. A block that straddles cells is cut into
-single-pixel blocks first, so every pixel is keyed by the cell it lies in.
+by (keys, epsg, cell) - all months of a cell together; every later per-pixel
+aggregation groups by keys that include those columns, so Spark plans no further
+exchange for fusing, resampling, merging bands or the monthly median, and a join keyed
+by the source cell (the tile warp) reuses the same partitioning. A block that straddles
+cells is cut into single-pixel blocks first, so every pixel is keyed by its cell.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ TWENTY_M = ("B05", "B07", "B8A", "SCL")
 
 CELL_M = 320
 CELL_KEYS = ["year_month", "cell_r", "cell_c"]
+# 20 m pixels per side of a cell.
+CELL20 = CELL_M // 20
 
 
 def band_load_plan(entries: DataFrame) -> DataFrame:
@@ -106,7 +109,7 @@ def scene_blocks(blocks: DataFrame, scenes: DataFrame, bands: tuple[str, ...] |
            .withColumn("height", F.lit(1)).withColumn("width", F.lit(1))
            .withColumn("cell_r", _cell("row0")).withColumn("cell_c", _cell("col0"))
            .drop("_i", "_v"))
-    parts = [*keys, "epsg", *CELL_KEYS]
+    parts = [*keys, "epsg", "cell_r", "cell_c"]
     # Repeated deliveries are identical rows; the distinct runs inside the partitions
     # made by the single shuffle of block rows.
     return aligned.unionByName(cut).repartition(*parts).distinct()
