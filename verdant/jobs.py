@@ -87,7 +87,12 @@ def _scene_block_rows(spark: SparkSession, d: str, bands: tuple[str, ...] | None
 
 
 def raster_scan(spark: SparkSession, d: str) -> DataFrame:
-    """One row per (scene, band, pixel) of well-formed blocks of catalogued scenes."""
+    """One row per (scene, band, pixel) of well-formed blocks of catalogued scenes.
+
+    Malformed blocks are skipped; their count per scene is written beside the outputs.
+    """
+    blk.malformed_counts(_t(spark, d, "band_blocks"), _entries(spark, d)).write.mode("overwrite").parquet(
+        f"{output_root(spark, d)}/raster_scan_malformed")
     px = blk.decode(_scene_block_rows(spark, d))
     return px.select("scene_id", "band", "epsg", "res", "row", "col", "value")
 
