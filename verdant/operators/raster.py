@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verdant.sources.blocks import CELL_KEYS, TEN_M, TWENTY_M
+from verdant.sources.blocks import CELL20, CELL_KEYS, CELL_M, TEN_M, TWENTY_M
 
 BANDS = ("b02", "b03", "b04", "b05", "b07", "b8a")
 # Scene classes blanked by the cloud mask: shadow, unclassified, cloud (medium, high),
@@ -68,6 +68,8 @@ def block_extents(block_rows: DataFrame, layer: list[str]) -> DataFrame:
     g20 = F.col("band").isin(*TWENTY_M)
     last_r, last_c = F.col("row0") + F.col("height") - 1, F.col("col0") + F.col("width") - 1
     agg = block_rows.groupBy(*layer).agg(
+        F.min(cell_aligned().cast("int")).alias("_aligned"),
+        F.count_distinct("scene_id").alias("n_scenes"),
         F.min(F.when(g10, F.expr("row0 div 2"))).alias("r10_lo"), F.max(F.when(g10, F.floor(last_r / 2))).alias("r10_hi"),
         F.min(F.when(g10, F.expr("col0 div 2"))).alias("c10_lo"), F.max(F.when(g10, F.floor(last_c / 2))).alias("c10_hi"),
         F.min(F.when(g20, F.col("row0"))).alias("r20_lo"), F.max(F.when(g20, last_r)).alias("r20_hi"),
@@ -76,12 +78,81 @@ def block_extents(block_rows: DataFrame, layer: list[str]) -> DataFrame:
     # greatest/least skip NULLs, so a layer must have both groups before the window exists.
     agg = agg.withColumn("_both", F.col("r10_lo").isNotNull() & F.col("r20_lo").isNotNull())
     return agg.select(
-        *layer, "_both",
+        *layer, "_both", (F.col("_aligned") == 1).alias("aligned"), "n_scenes",
         F.greatest("r10_lo", "r20_lo").cast("int").alias("clip_r_lo"), F.least("r10_hi", "r20_hi").cast("int").alias("clip_r_hi"),
         F.greatest("c10_lo", "c20_lo").cast("int").alias("clip_c_lo"), F.least("c10_hi", "c20_hi").cast("int").alias("clip_c_hi"),
     ).where(F.col("_both")).drop("_both")
 
 
+def cell_aligned() -> Column:
+    """A block fills exactly one 320 m cell: 32 x 32 at 10 m (B02, B03, B04) or 16 x 16 at
+    20 m (B05, B07, B8A, SCL), with its origin on the cell grid."""
+    size = F.lit(CELL_M) / F.col("res")
+    native = ((F.col("band").isin(*TEN_M) & (F.col("res") == 10))
+              | (F.col("band").isin(*TWENTY_M) & (F.col("res") == 20)))
+    return (native & (F.col("height") == size) & (F.col("width") == size)
+            & ((F.col("row0") * F.col("res")) % CELL_M == 0) & ((F.col("col0") * F.col("res")) % CELL_M == 0))
+
+
+def fuse_blocks(blocks: DataFrame, layer: list[str]) -> DataFrame:
+    """Fuse aligned blocks of one layer, band and cell: per pixel the first valid value in
+    ``fuse_rank`` order (stored 0 is missing). Output ``vals`` holds NULL for missing.
+
+    Layers of a single scene (``n_scenes`` = 1, the usual case) need no grouping; only
+    layers where scenes share an acquisition time are aggregated.
+    """
+    vals = F.transform("pixels", lambda v: F.nullif(v, F.lit(0)))
+    cols = [*layer, *CELL_KEYS, "band", "res"]
+    # A repeated delivery adds an identical entry, which the band merge reads once.
+    single = blocks.where(F.col("n_scenes") == 1).select(*cols, vals.alias("vals"))
+    ranked = F.array_sort(F.collect_list(F.struct("fuse_rank", vals.alias("vals"))))
+    merged = F.aggregate(F.slice("_r", 2, F.size("_r") - 1), F.get("_r", 0)["vals"],
+                         lambda acc, s: F.zip_with(acc, s["vals"], lambda a, b: F.coalesce(a, b)))
+    several = (blocks.where(F.col("n_scenes") > 1).groupBy(*cols).agg(ranked.alias("_r"))
+               .select(*cols, merged.alias("vals")))
+    return single.unionByName(several)
+
+
+def resample_blocks(fused: DataFrame) -> DataFrame:
+    """10 m cell arrays (32 x 32) averaged to 20 m (16 x 16): floor of the mean of the
+    non-missing values of each 2 x 2 group; 20 m arrays pass through."""
+    side10 = 2 * CELL20
+
+    def pixel20(k: Column) -> Column:
+        i = (k / CELL20).cast("int") * 2 * side10 + (k % CELL20) * 2
+        four = F.filter(F.array(F.get("vals", i), F.get("vals", i + 1), F.get("vals", i + side10),
+                                F.get("vals", i + side10 + 1)), lambda x: x.isNotNull())
+        total = F.aggregate(four, F.lit(0).cast("long"), lambda acc, x: acc + x)
+        return F.when(F.size(four) > 0, F.floor(total / F.size(four)).cast("int"))
+
+    down = F.transform(F.sequence(F.lit(0), F.lit(CELL20 * CELL20 - 1)), pixel20)
+    return fused.withColumn("vals", F.when(F.col("res") == 10, down).otherwise(F.col("vals")))
+
+
+def merge_blocks(resampled: DataFrame, layer: list[str]) -> DataFrame:
+    """One row per (layer, cell) present in both band groups, an array per band."""
+    def band(code: str) -> Column:
+        return F.get(F.filter("_b", lambda x: x["band"] == code), 0)["vals"]
+
+    grouped = resampled.groupBy(*layer, *CELL_KEYS).agg(F.collect_list(F.struct("band", "vals")).alias("_b"))
+    has10 = F.exists("_b", lambda x: x["band"].isin(*TEN_M))
+    has20 = F.exists("_b", lambda x: x["band"].isin(*TWENTY_M))
+    return (grouped.where(has10 & has20)
+            .select(*layer, *CELL_KEYS, *[band(c).alias(c.lower()) for c in (*TEN_M, *TWENTY_M)]))
+
+
+def explode_merged(merged: DataFrame, layer: list[str]) -> DataFrame:
+    """Merged cell arrays to one row per 20 m pixel with a column per band and ``scl``."""
+    empty = F.array_repeat(F.lit(None).cast("int"), CELL20 * CELL20)
+    names = [c.lower() for c in (*TEN_M, *TWENTY_M)]
+    zipped = F.arrays_zip(*[F.coalesce(F.col(n), empty).alias(n) for n in names])
+    out = merged.select(*layer, *CELL_KEYS, F.posexplode(zipped).alias("_i", "_p"))
+    return out.select(*layer, *CELL_KEYS,
+                      (F.col("cell_r") * CELL20 + (F.col("_i") / CELL20).cast("int")).alias("row"),
+                      (F.col("cell_c") * CELL20 + F.col("_i") % CELL20).alias("col"),
+                      *[F.col("_p")[n].alias(n) for n in names])
+
+
 def twenty_m_rows(pixels: DataFrame, resampled: DataFrame, layer: list[str]) -> DataFrame:
     """Both band groups on the 20 m lattice: resampled 10 m bands and native 20 m bands."""
     g10 = resampled.where(F.col("band").isin(*TEN_M))

@@ -32,12 +32,22 @@ def cube_from_selection(blocks: DataFrame, selected: DataFrame, keys: list[str]
     sel = with_fuse_rank(selected.select(*keys, "scene_id", "acquired_at"), keys)
     sel = sel.withColumn("year_month", F.date_format("acquired_at", "yyyy-MM"))
     blk = scene_blocks(blocks, small_side(sel, n_selected), tuple(BAND_RES), keys,
-                       None if windows is None else small_side(windows, n_selected))
+                       None if windows is None else small_side(windows, n_selected), dedupe=False)
     extents = small_side(raster.block_extents(blk, layer), n_selected)
-    fused = raster.fuse_same_time(decode(blk), layer)
+    clip = extents.drop("aligned", "n_scenes")
+    with_flag = blk.join(extents.select(*layer, "aligned", "n_scenes"), layer)
+    # Layers whose blocks each fill one whole cell are fused, resampled and merged as arrays
+    # and exploded once, seven bands per row; any other layer takes the same steps on
+    # pixel rows. Both give the same rows.
+    cells = with_flag.where(F.col("aligned")).drop("aligned")
+    merged_cells = raster.merge_blocks(raster.resample_blocks(raster.fuse_blocks(cells, layer)), layer)
+    by_cell = raster.extent_clip(raster.explode_merged(merged_cells, layer), clip, layer)
+    loose = with_flag.where(~F.col("aligned")).drop("aligned", "n_scenes")
+    fused = raster.fuse_same_time(decode(loose), layer)
     rows20 = raster.twenty_m_rows(fused, raster.resample_average(fused, layer), layer)
-    merged = raster.band_merge(raster.extent_clip(rows20, extents, layer), layer)
-    return raster.scl_mask(merged)
+    by_pixel = raster.band_merge(raster.extent_clip(rows20, clip, layer), layer)
+    cols = [*layer, *CELL_KEYS, "row", "col", *raster.BANDS, "scl"]
+    return raster.scl_mask(by_cell.select(*cols).unionByName(by_pixel.select(*cols)))
 
 
 def zone_composite(cube: DataFrame, keys: list[str] | None = None) -> DataFrame:

@@ -83,13 +83,16 @@ def in_window(windows: DataFrame, keys: list[str]) -> tuple[DataFrame, Column]:
 
 
 def scene_blocks(blocks: DataFrame, scenes: DataFrame, bands: tuple[str, ...] | None = None,
-                 keys: list[str] | None = None, windows: DataFrame | None = None) -> DataFrame:
-    """Well-formed blocks of ``scenes``, each once, shuffled by (keys, epsg, month, cell).
+                 keys: list[str] | None = None, windows: DataFrame | None = None,
+                 dedupe: bool = True) -> DataFrame:
+    """Well-formed blocks of ``scenes``, shuffled once by (keys, epsg, cell).
 
     ``scenes`` carries scene_id, acquired_at and year_month plus any ``keys`` (for
     instance tile_id); mark it for broadcast when its size is checked. Blocks of other
     scenes are dropped by the inner join; ``bands`` prunes the read to those bands.
     ``windows`` (per keys and epsg, on the 20 m lattice) drops blocks outside them.
+    With ``dedupe`` repeated deliveries (identical rows) are kept once; steps that fuse
+    scenes per pixel give the same values either way and may skip it.
     """
     keys = keys or []
     b = blocks.where(well_formed())
@@ -100,19 +103,22 @@ def scene_blocks(blocks: DataFrame, scenes: DataFrame, bands: tuple[str, ...] |
         w, cond = in_window(windows, keys)
         b = b.join(w, [*keys, "epsg"]).where(cond).drop("w_r_lo", "w_r_hi", "w_c_lo", "w_c_hi")
     b = b.withColumn("cell_r", _cell("row0")).withColumn("cell_c", _cell("col0"))
-    aligned = b.where(~_straddles())
-    cut = (b.where(_straddles())
-           .select("*", F.posexplode("pixels").alias("_i", "_v"))
-           .withColumn("row0", F.col("row0") + F.expr("_i div width"))
-           .withColumn("col0", F.col("col0") + F.expr("_i % width"))
-           .withColumn("pixels", F.array("_v"))
-           .withColumn("height", F.lit(1)).withColumn("width", F.lit(1))
-           .withColumn("cell_r", _cell("row0")).withColumn("cell_c", _cell("col0"))
-           .drop("_i", "_v"))
+    # A block inside one cell stays whole; one that straddles cells becomes single-pixel
+    # blocks, each keyed by its own cell. One generator does both in a single pass.
+    whole = F.array(F.struct(F.col("row0").alias("r"), F.col("col0").alias("c"), F.col("height").alias("h"),
+                             F.col("width").alias("w"), F.col("pixels").alias("p")))
+    single = F.transform("pixels", lambda v, i: F.struct(
+        (F.col("row0") + (i / F.col("width")).cast("int")).alias("r"), (F.col("col0") + i % F.col("width")).alias("c"),
+        F.lit(1).alias("h"), F.lit(1).alias("w"), F.array(v).alias("p")))
+    pieces = b.withColumn("_piece", F.explode(F.when(_straddles(), single).otherwise(whole)))
+    out = (pieces.withColumn("row0", F.col("_piece.r")).withColumn("col0", F.col("_piece.c"))
+           .withColumn("height", F.col("_piece.h")).withColumn("width", F.col("_piece.w"))
+           .withColumn("pixels", F.col("_piece.p")).drop("_piece")
+           .withColumn("cell_r", _cell("row0")).withColumn("cell_c", _cell("col0")))
     parts = [*keys, "epsg", "cell_r", "cell_c"]
-    # Repeated deliveries are identical rows; the distinct runs inside the partitions
-    # made by the single shuffle of block rows.
-    return aligned.unionByName(cut).repartition(*parts).distinct()
+    out = out.repartition(*parts)
+    # The distinct runs inside the partitions made by the single shuffle of block rows.
+    return out.distinct() if dedupe else out
 
 
 def decode(block_rows: DataFrame) -> DataFrame:
