@@ -50,3 +50,27 @@ def test_raster_scan_counts_malformed_blocks(spark, tables):
                 .join(spark.read.parquet(d + "/scene_items.parquet").select("scene_id").distinct(), "scene_id")
                 .select("scene_id", "band", "row0", "col0").distinct().groupBy("scene_id").count())
     assert _rows(bad) == _rows(expected)
+
+
+def test_cell_cube_equals_pixel_cube_on_unaligned_blocks(spark, tables, tmp_path):
+    from verdant.plans.zone import cube_from_pixels, cube_from_selection
+    d = tables("sf0.1")
+    blocks = spark.read.parquet(d + "/band_blocks.parquet")
+    # Shift every other scene's blocks off the cell grid (by a different amount per
+    # resolution), so cells hold partial, straddling and overlapping pieces.
+    odd = F.abs(F.hash("scene_id")) % 2 == 1
+    shifted = (blocks.withColumn("row0", F.when(odd, F.col("row0") + F.when(F.col("res") == 10, 5).otherwise(3))
+                                 .otherwise(F.col("row0")))
+               .withColumn("col0", F.when(odd, F.col("col0") + F.when(F.col("res") == 10, 11).otherwise(2))
+                           .otherwise(F.col("col0"))))
+    path = str(tmp_path / "shifted_blocks")
+    shifted.write.parquet(path)
+    blocks2 = spark.read.parquet(path)
+    # Every catalogued scene, so that reprocessed copies share an acquisition time and fuse.
+    selected = spark.read.parquet(d + "/scene_items.parquet").select("scene_id", "acquired_at").distinct()
+    n = selected.count()
+    a = cube_from_selection(blocks2, selected, n_selected=n)
+    b = cube_from_pixels(blocks2, selected, n_selected=n)
+    cols = ["epsg", "acquired_at", "row", "col", "b02", "b03", "b04", "b05", "b07", "b8a"]
+    ra, rb = _rows(a.select(*cols)), _rows(b.select(*cols))
+    assert len(ra) > 0 and ra == rb

@@ -68,8 +68,6 @@ def block_extents(block_rows: DataFrame, layer: list[str]) -> DataFrame:
     g20 = F.col("band").isin(*TWENTY_M)
     last_r, last_c = F.col("row0") + F.col("height") - 1, F.col("col0") + F.col("width") - 1
     agg = block_rows.groupBy(*layer).agg(
-        F.min(cell_aligned().cast("int")).alias("_aligned"),
-        F.count_distinct("scene_id").alias("n_scenes"),
         F.min(F.when(g10, F.expr("row0 div 2"))).alias("r10_lo"), F.max(F.when(g10, F.floor(last_r / 2))).alias("r10_hi"),
         F.min(F.when(g10, F.expr("col0 div 2"))).alias("c10_lo"), F.max(F.when(g10, F.floor(last_c / 2))).alias("c10_hi"),
         F.min(F.when(g20, F.col("row0"))).alias("r20_lo"), F.max(F.when(g20, last_r)).alias("r20_hi"),
@@ -78,79 +76,110 @@ def block_extents(block_rows: DataFrame, layer: list[str]) -> DataFrame:
     # greatest/least skip NULLs, so a layer must have both groups before the window exists.
     agg = agg.withColumn("_both", F.col("r10_lo").isNotNull() & F.col("r20_lo").isNotNull())
     return agg.select(
-        *layer, "_both", (F.col("_aligned") == 1).alias("aligned"), "n_scenes",
+        *layer, "_both",
         F.greatest("r10_lo", "r20_lo").cast("int").alias("clip_r_lo"), F.least("r10_hi", "r20_hi").cast("int").alias("clip_r_hi"),
         F.greatest("c10_lo", "c20_lo").cast("int").alias("clip_c_lo"), F.least("c10_hi", "c20_hi").cast("int").alias("clip_c_hi"),
     ).where(F.col("_both")).drop("_both")
 
 
 def cell_aligned() -> Column:
-    """A block fills exactly one 320 m cell: 32 x 32 at 10 m (B02, B03, B04) or 16 x 16 at
-    20 m (B05, B07, B8A, SCL), with its origin on the cell grid."""
+    """A block fills exactly one 320 m cell: 32 x 32 at 10 m or 16 x 16 at 20 m, with its
+    origin on the cell grid."""
     size = F.lit(CELL_M) / F.col("res")
-    native = ((F.col("band").isin(*TEN_M) & (F.col("res") == 10))
-              | (F.col("band").isin(*TWENTY_M) & (F.col("res") == 20)))
-    return (native & (F.col("height") == size) & (F.col("width") == size)
+    return ((F.col("height") == size) & (F.col("width") == size)
             & ((F.col("row0") * F.col("res")) % CELL_M == 0) & ((F.col("col0") * F.col("res")) % CELL_M == 0))
 
 
-def fuse_blocks(blocks: DataFrame, layer: list[str]) -> DataFrame:
-    """Fuse aligned blocks of one layer, band and cell: per pixel the first valid value in
-    ``fuse_rank`` order (stored 0 is missing). Output ``vals`` holds NULL for missing.
+# In cell rasters: ABSENT where no block covers a pixel, NULL where a block covers it but
+# holds no value (stored 0), otherwise the value.
+ABSENT = -1
 
-    Layers of a single scene (``n_scenes`` = 1, the usual case) need no grouping; only
-    layers where scenes share an acquisition time are aggregated.
-    """
-    vals = F.transform("pixels", lambda v: F.nullif(v, F.lit(0)))
-    cols = [*layer, *CELL_KEYS, "band", "res"]
-    # A repeated delivery adds an identical entry, which the band merge reads once.
-    single = blocks.where(F.col("n_scenes") == 1).select(*cols, vals.alias("vals"))
-    ranked = F.array_sort(F.collect_list(F.struct("fuse_rank", vals.alias("vals"))))
-    merged = F.aggregate(F.slice("_r", 2, F.size("_r") - 1), F.get("_r", 0)["vals"],
-                         lambda acc, s: F.zip_with(acc, s["vals"], lambda a, b: F.coalesce(a, b)))
-    several = (blocks.where(F.col("n_scenes") > 1).groupBy(*cols).agg(ranked.alias("_r"))
-               .select(*cols, merged.alias("vals")))
-    return single.unionByName(several)
-
-
-def resample_blocks(fused: DataFrame) -> DataFrame:
-    """10 m cell arrays (32 x 32) averaged to 20 m (16 x 16): floor of the mean of the
-    non-missing values of each 2 x 2 group; 20 m arrays pass through."""
+
+def _present(x: Column) -> Column:
+    return F.coalesce(x != ABSENT, F.lit(True))
+
+
+def _fused_raster(pieces: Column, side: Column) -> Column:
+    """Raster of a cell from its pieces (sorted by ``fuse_rank``): per pixel the first
+    non-missing value among the pieces covering it, NULL if they hold none, ABSENT if no
+    piece covers it. One piece filling the whole cell is taken as it is."""
+    first = F.get(pieces, 0)
+    whole = ((F.size(pieces) == 1) & (first["height"] == side) & (first["width"] == side)
+             & (first["row0"] == F.col("cell_r") * side) & (first["col0"] == F.col("cell_c") * side))
+
+    def pixel(k: Column) -> Column:
+        r = F.col("cell_r") * side + (k / side).cast("int")
+        c = F.col("cell_c") * side + k % side
+        covering = F.filter(pieces, lambda p: (r >= p["row0"]) & (r < p["row0"] + p["height"])
+                            & (c >= p["col0"]) & (c < p["col0"] + p["width"]))
+        vals = F.transform(covering, lambda p: F.get(p["pixels"], (r - p["row0"]) * p["width"] + (c - p["col0"])))
+        valid = F.filter(vals, lambda v: v != 0)
+        return F.when(F.size(covering) == 0, F.lit(ABSENT)).when(F.size(valid) > 0, F.get(valid, 0))
+
+    general = F.transform(F.sequence(F.lit(0), side * side - 1), pixel)
+    fast = F.transform(first["pixels"], lambda v: F.nullif(v, F.lit(0)))
+    return (F.when(F.size(pieces) == 0, F.array_repeat(F.lit(ABSENT), side * side))
+            .when(whole, fast).otherwise(general))
+
+
+def _average_to_20m(vals: Column) -> Column:
+    """A 32 x 32 raster averaged to 16 x 16: per 2 x 2 group the floor of the mean of its
+    values, NULL if it has none, ABSENT if none of its pixels is covered."""
     side10 = 2 * CELL20
+    ks = F.sequence(F.lit(0), F.lit(CELL20 * CELL20 - 1))
 
-    def pixel20(k: Column) -> Column:
-        i = (k / CELL20).cast("int") * 2 * side10 + (k % CELL20) * 2
-        four = F.filter(F.array(F.get("vals", i), F.get("vals", i + 1), F.get("vals", i + side10),
-                                F.get("vals", i + side10 + 1)), lambda x: x.isNotNull())
-        total = F.aggregate(four, F.lit(0).cast("long"), lambda acc, x: acc + x)
-        return F.when(F.size(four) > 0, F.floor(total / F.size(four)).cast("int"))
+    def gather(dr: int, dc: int) -> Column:
+        return F.transform(ks, lambda k: F.get(vals, (k / CELL20).cast("int") * 2 * side10 + (k % CELL20) * 2
+                                               + dr * side10 + dc))
 
-    down = F.transform(F.sequence(F.lit(0), F.lit(CELL20 * CELL20 - 1)), pixel20)
-    return fused.withColumn("vals", F.when(F.col("res") == 10, down).otherwise(F.col("vals")))
+    quads = F.arrays_zip(gather(0, 0).alias("a"), gather(0, 1).alias("b"), gather(1, 0).alias("c"),
+                         gather(1, 1).alias("d"))
 
+    def combine(q: Column) -> Column:
+        xs = [q["a"], q["b"], q["c"], q["d"]]
+        valid = [F.when(x != ABSENT, x) for x in xs]
+        n = sum(F.when(v.isNotNull(), 1).otherwise(0) for v in valid)
+        total = sum(F.coalesce(v, F.lit(0)).cast("long") for v in valid)
+        present = sum(F.when(_present(x), 1).otherwise(0) for x in xs)
+        return F.when(present == 0, F.lit(ABSENT)).when(n > 0, F.floor(total / n).cast("int"))
 
-def merge_blocks(resampled: DataFrame, layer: list[str]) -> DataFrame:
-    """One row per (layer, cell) present in both band groups, an array per band."""
-    def band(code: str) -> Column:
-        return F.get(F.filter("_b", lambda x: x["band"] == code), 0)["vals"]
+    return F.transform(quads, combine)
 
-    grouped = resampled.groupBy(*layer, *CELL_KEYS).agg(F.collect_list(F.struct("band", "vals")).alias("_b"))
-    has10 = F.exists("_b", lambda x: x["band"].isin(*TEN_M))
-    has20 = F.exists("_b", lambda x: x["band"].isin(*TWENTY_M))
-    return (grouped.where(has10 & has20)
-            .select(*layer, *CELL_KEYS, *[band(c).alias(c.lower()) for c in (*TEN_M, *TWENTY_M)]))
 
+def cell_rasters(blocks: DataFrame, layer: list[str]) -> DataFrame:
+    """One row per (layer, cell) with a fused 20 m raster per band, built from the cell's
+    pieces in one aggregation: per band, the pieces are fused per pixel in ``fuse_rank``
+    order, and 10 m rasters are averaged to 20 m. A band without pieces is all ABSENT.
 
-def explode_merged(merged: DataFrame, layer: list[str]) -> DataFrame:
-    """Merged cell arrays to one row per 20 m pixel with a column per band and ``scl``."""
-    empty = F.array_repeat(F.lit(None).cast("int"), CELL20 * CELL20)
+    Each step is a separate projection so that later steps read the arrays built by the
+    earlier ones instead of rebuilding them for every element.
+    """
+    piece = F.struct("fuse_rank", "band", "res", "row0", "col0", "height", "width", "pixels")
+    g = blocks.groupBy(*layer, *CELL_KEYS).agg(F.array_sort(F.collect_list(piece)).alias("_p"))
+    keys = [*layer, *CELL_KEYS]
+    bands = [(c, 10) for c in TEN_M] + [(c, 20) for c in TWENTY_M]
+    def of_band(code: str, res: int) -> Column:
+        return F.filter("_p", lambda p: (p["band"] == code) & (p["res"] == res)).alias(f"_{code.lower()}")
+
+    per_band = g.select(*keys, *[of_band(c, r) for c, r in bands])
+    fused = per_band.select(*keys, *[_fused_raster(F.col(f"_{c.lower()}"), F.lit(CELL_M // r)).alias(c.lower())
+                                     for c, r in bands])
+    return fused.select(*keys, *[(_average_to_20m(F.col(c.lower())) if r == 10 else F.col(c.lower())).alias(c.lower())
+                                 for c, r in bands])
+
+
+def explode_cells(merged: DataFrame, layer: list[str]) -> DataFrame:
+    """Merged cells to one row per 20 m pixel covered by both band groups, a column per
+    band and ``scl`` (NULL where missing)."""
     names = [c.lower() for c in (*TEN_M, *TWENTY_M)]
-    zipped = F.arrays_zip(*[F.coalesce(F.col(n), empty).alias(n) for n in names])
-    out = merged.select(*layer, *CELL_KEYS, F.posexplode(zipped).alias("_i", "_p"))
-    return out.select(*layer, *CELL_KEYS,
-                      (F.col("cell_r") * CELL20 + (F.col("_i") / CELL20).cast("int")).alias("row"),
-                      (F.col("cell_c") * CELL20 + F.col("_i") % CELL20).alias("col"),
-                      *[F.col("_p")[n].alias(n) for n in names])
+    out = merged.select(*layer, *CELL_KEYS, F.posexplode(F.arrays_zip(*names)).alias("_i", "_p"))
+    g10 = F.greatest(*[_present(F.col("_p")[c.lower()]) for c in TEN_M])
+    g20 = F.greatest(*[_present(F.col("_p")[c.lower()]) for c in TWENTY_M])
+    return out.where(g10 & g20).select(
+        *layer, *CELL_KEYS,
+        (F.col("cell_r") * CELL20 + (F.col("_i") / CELL20).cast("int")).alias("row"),
+        (F.col("cell_c") * CELL20 + F.col("_i") % CELL20).alias("col"),
+        *[F.nullif(F.col("_p")[n], F.lit(ABSENT)).alias(n) for n in names])
 
 
 def twenty_m_rows(pixels: DataFrame, resampled: DataFrame, layer: list[str]) -> DataFrame:

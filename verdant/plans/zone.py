@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from verdant.functions.joins import small_side
 from verdant.operators import raster
 from verdant.operators.composite import composite
-from verdant.sources.blocks import BAND_RES, CELL_KEYS, decode, scene_blocks
+from verdant.sources.blocks import BAND_RES, CELL_KEYS, decode, scene_blocks, well_formed_blocks
 
 
 def with_fuse_rank(scenes: DataFrame, keys: list[str]) -> DataFrame:
@@ -17,6 +17,12 @@ def with_fuse_rank(scenes: DataFrame, keys: list[str]) -> DataFrame:
     return scenes.withColumn("fuse_rank", F.dense_rank().over(order))
 
 
+def _selection(selected: DataFrame, keys: list[str], n_selected: int | None) -> DataFrame:
+    sel = with_fuse_rank(selected.select(*keys, "scene_id", "acquired_at"), keys)
+    sel = sel.withColumn("year_month", F.date_format("acquired_at", "yyyy-MM"))
+    return small_side(sel, n_selected)
+
+
 def cube_from_selection(blocks: DataFrame, selected: DataFrame, keys: list[str] | None = None,
                         n_selected: int | None = None, windows: DataFrame | None = None) -> DataFrame:
     """Masked six-band 20 m cube of the selected scenes, one row per (keys, epsg, time, pixel).
@@ -25,29 +31,36 @@ def cube_from_selection(blocks: DataFrame, selected: DataFrame, keys: list[str]
     20 m, clip both band groups to their common extent, merge bands, apply the SCL mask.
     ``selected`` holds scene_id, acquired_at and ``keys``; ``n_selected`` bounds its size.
     ``windows`` limits each (keys, epsg) to a window of the 20 m lattice.
-    Output keeps the cell columns so later per-pixel work needs no new shuffle.
+
+    The steps run on 320 m cell rasters (arrays) inside the partitions of the one block
+    shuffle, and pixels are exploded once, seven bands per row. Layer extents come from
+    block positions alone (the pixel arrays are pruned from that scan). Output keeps the
+    cell columns so later per-pixel work needs no new shuffle.
     """
     keys = keys or []
     layer = [*keys, "epsg", "acquired_at"]
-    sel = with_fuse_rank(selected.select(*keys, "scene_id", "acquired_at"), keys)
-    sel = sel.withColumn("year_month", F.date_format("acquired_at", "yyyy-MM"))
-    blk = scene_blocks(blocks, small_side(sel, n_selected), tuple(BAND_RES), keys,
-                       None if windows is None else small_side(windows, n_selected), dedupe=False)
+    sel = _selection(selected, keys, n_selected)
+    win = None if windows is None else small_side(windows, n_selected)
+    meta = well_formed_blocks(blocks, sel, tuple(BAND_RES), keys, win)
+    clip = small_side(raster.block_extents(meta, layer), n_selected)
+    blk = scene_blocks(blocks, sel, tuple(BAND_RES), keys, win, dedupe=False)
+    cells = raster.cell_rasters(blk, layer)
+    return raster.scl_mask(raster.extent_clip(raster.explode_cells(cells, layer), clip, layer))
+
+
+def cube_from_pixels(blocks: DataFrame, selected: DataFrame, keys: list[str] | None = None,
+                     n_selected: int | None = None, windows: DataFrame | None = None) -> DataFrame:
+    """The same cube computed on one row per native pixel and band (the per-scene raster
+    operators in sequence); it states the steps plainly and checks the cell version."""
+    keys = keys or []
+    layer = [*keys, "epsg", "acquired_at"]
+    sel = _selection(selected, keys, n_selected)
+    win = None if windows is None else small_side(windows, n_selected)
+    blk = scene_blocks(blocks, sel, tuple(BAND_RES), keys, win)
     extents = small_side(raster.block_extents(blk, layer), n_selected)
-    clip = extents.drop("aligned", "n_scenes")
-    with_flag = blk.join(extents.select(*layer, "aligned", "n_scenes"), layer)
-    # Layers whose blocks each fill one whole cell are fused, resampled and merged as arrays
-    # and exploded once, seven bands per row; any other layer takes the same steps on
-    # pixel rows. Both give the same rows.
-    cells = with_flag.where(F.col("aligned")).drop("aligned")
-    merged_cells = raster.merge_blocks(raster.resample_blocks(raster.fuse_blocks(cells, layer)), layer)
-    by_cell = raster.extent_clip(raster.explode_merged(merged_cells, layer), clip, layer)
-    loose = with_flag.where(~F.col("aligned")).drop("aligned", "n_scenes")
-    fused = raster.fuse_same_time(decode(loose), layer)
+    fused = raster.fuse_same_time(decode(blk), layer)
     rows20 = raster.twenty_m_rows(fused, raster.resample_average(fused, layer), layer)
-    by_pixel = raster.band_merge(raster.extent_clip(rows20, clip, layer), layer)
-    cols = [*layer, *CELL_KEYS, "row", "col", *raster.BANDS, "scl"]
-    return raster.scl_mask(by_cell.select(*cols).unionByName(by_pixel.select(*cols)))
+    return raster.scl_mask(raster.band_merge(raster.extent_clip(rows20, extents, layer), layer))
 
 
 def zone_composite(cube: DataFrame, keys: list[str] | None = None) -> DataFrame:

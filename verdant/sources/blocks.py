@@ -51,16 +51,6 @@ def well_formed() -> Column:
     return F.size("pixels") == F.col("height") * F.col("width")
 
 
-def _cell(origin: str) -> Column:
-    return F.floor(F.col(origin) * F.col("res") / CELL_M).cast("int")
-
-
-def _straddles() -> Column:
-    last_r = F.floor(((F.col("row0") + F.col("height")) * F.col("res") - 1) / CELL_M)
-    last_c = F.floor(((F.col("col0") + F.col("width")) * F.col("res") - 1) / CELL_M)
-    return (last_r != F.col("cell_r")) | (last_c != F.col("cell_c"))
-
-
 def extent20() -> dict[str, Column]:
     """Inclusive extent of a block on the 20 m lattice of its zone."""
     def lo(o: str) -> Column:
@@ -82,6 +72,20 @@ def in_window(windows: DataFrame, keys: list[str]) -> tuple[DataFrame, Column]:
     return windows, cond
 
 
+def well_formed_blocks(blocks: DataFrame, scenes: DataFrame, bands: tuple[str, ...] | None = None,
+                       keys: list[str] | None = None, windows: DataFrame | None = None) -> DataFrame:
+    """Well-formed blocks of ``scenes`` (joined to them and to their windows), unshuffled."""
+    keys = keys or []
+    b = blocks.where(well_formed())
+    if bands is not None:
+        b = b.where(F.col("band").isin(list(bands)))
+    b = b.join(scenes, "scene_id")
+    if windows is not None:
+        w, cond = in_window(windows, keys)
+        b = b.join(w, [*keys, "epsg"]).where(cond).drop("w_r_lo", "w_r_hi", "w_c_lo", "w_c_hi")
+    return b
+
+
 def scene_blocks(blocks: DataFrame, scenes: DataFrame, bands: tuple[str, ...] | None = None,
                  keys: list[str] | None = None, windows: DataFrame | None = None,
                  dedupe: bool = True) -> DataFrame:
@@ -95,26 +99,28 @@ def scene_blocks(blocks: DataFrame, scenes: DataFrame, bands: tuple[str, ...] |
     scenes per pixel give the same values either way and may skip it.
     """
     keys = keys or []
-    b = blocks.where(well_formed())
-    if bands is not None:
-        b = b.where(F.col("band").isin(list(bands)))
-    b = b.join(scenes, "scene_id")
-    if windows is not None:
-        w, cond = in_window(windows, keys)
-        b = b.join(w, [*keys, "epsg"]).where(cond).drop("w_r_lo", "w_r_hi", "w_c_lo", "w_c_hi")
-    b = b.withColumn("cell_r", _cell("row0")).withColumn("cell_c", _cell("col0"))
-    # A block inside one cell stays whole; one that straddles cells becomes single-pixel
-    # blocks, each keyed by its own cell. One generator does both in a single pass.
-    whole = F.array(F.struct(F.col("row0").alias("r"), F.col("col0").alias("c"), F.col("height").alias("h"),
-                             F.col("width").alias("w"), F.col("pixels").alias("p")))
-    single = F.transform("pixels", lambda v, i: F.struct(
-        (F.col("row0") + (i / F.col("width")).cast("int")).alias("r"), (F.col("col0") + i % F.col("width")).alias("c"),
-        F.lit(1).alias("h"), F.lit(1).alias("w"), F.array(v).alias("p")))
-    pieces = b.withColumn("_piece", F.explode(F.when(_straddles(), single).otherwise(whole)))
-    out = (pieces.withColumn("row0", F.col("_piece.r")).withColumn("col0", F.col("_piece.c"))
-           .withColumn("height", F.col("_piece.h")).withColumn("width", F.col("_piece.w"))
-           .withColumn("pixels", F.col("_piece.p")).drop("_piece")
-           .withColumn("cell_r", _cell("row0")).withColumn("cell_c", _cell("col0")))
+    b = well_formed_blocks(blocks, scenes, bands, keys, windows)
+    # A block is cut at cell edges into one sub-rectangle per cell it overlaps (a block
+    # inside one cell stays whole), so every piece is keyed by the cell that holds it.
+    side = (F.lit(CELL_M) / F.col("res")).cast("int")
+    first_r, first_c = F.floor(F.col("row0") / side).cast("int"), F.floor(F.col("col0") / side).cast("int")
+    last_r = F.floor((F.col("row0") + F.col("height") - 1) / side).cast("int")
+    last_c = F.floor((F.col("col0") + F.col("width") - 1) / side).cast("int")
+    b = (b.withColumn("cell_r", F.explode(F.sequence(first_r, last_r)))
+          .withColumn("cell_c", F.explode(F.sequence(first_c, last_c))))
+    r_lo = F.greatest(F.col("row0"), F.col("cell_r") * side)
+    r_hi = F.least(F.col("row0") + F.col("height"), (F.col("cell_r") + 1) * side)
+    c_lo = F.greatest(F.col("col0"), F.col("cell_c") * side)
+    c_hi = F.least(F.col("col0") + F.col("width"), (F.col("cell_c") + 1) * side)
+    b = b.withColumns({"_r": r_lo, "_c": c_lo, "_h": r_hi - r_lo, "_w": c_hi - c_lo})
+    inside = (F.col("_h") == F.col("height")) & (F.col("_w") == F.col("width"))
+    cut = F.transform(F.sequence(F.lit(0), F.col("_h") * F.col("_w") - 1), lambda j: F.get(
+        "pixels", (F.col("_r") - F.col("row0") + (j / F.col("_w")).cast("int")) * F.col("width")
+        + (F.col("_c") - F.col("col0") + j % F.col("_w"))))
+    out = (b.withColumn("pixels", F.when(inside, F.col("pixels")).otherwise(cut))
+           .withColumn("row0", F.col("_r")).withColumn("col0", F.col("_c"))
+           .withColumn("height", F.col("_h")).withColumn("width", F.col("_w"))
+           .drop("_r", "_c", "_h", "_w"))
     parts = [*keys, "epsg", "cell_r", "cell_c"]
     out = out.repartition(*parts)
     # The distinct runs inside the partitions made by the single shuffle of block rows.
