@@ -84,3 +84,18 @@ def test_backfill_stopped_before_registration_is_redone(spark, tables, monkeypat
     written = {(r.tile_id, r.year_month) for r in rerun if r.status == "written"}
     assert written == {(r.tile_id, r.year_month) for r in tasks.collect()}
     assert bf.registrations(spark, state_root(spark, d)).count() == len(written)
+
+
+def test_arrival_monitor_over_files_arriving_by_month(spark, tables, tmp_path):
+    from verdant.streaming.arrivals import arrival_counts
+    d = tables("sf0.1")
+    items = spark.read.parquet(d + "/scene_items.parquet")
+    # The catalogue as a folder of files, one per publication month, written in arrival
+    # order, so the stream runs several micro-batches and keeps its counts in state.
+    root = tmp_path / "tables"
+    months = sorted(r.m for r in items.select(F.date_format("published_at", "yyyy-MM").alias("m")).distinct().collect())
+    for i, m in enumerate(months):
+        (items.where(F.date_format("published_at", "yyyy-MM") == m).coalesce(1)
+         .write.mode("append").parquet(str(root / "scene_items.parquet")))
+    batch = sorted(arrival_counts(items.dropDuplicates(["scene_id"])).collect())
+    assert sorted(jobs.scene_arrival_monitor(spark, str(root)).collect()) == batch

@@ -569,8 +569,13 @@ def scene_arrival_monitor(spark: SparkSession, d: str) -> DataFrame:
     from verdant.schemas import SCENE_ITEMS
     from verdant.streaming import arrivals
 
-    stream = (spark.readStream.schema(SCENE_ITEMS).option("pathGlobFilter", "scene_items*.parquet")
-              .option("maxFilesPerTrigger", 1).parquet(d))
+    path = f"{d.rstrip('/')}/scene_items.parquet"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    is_dir = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory()
+    reader = spark.readStream.schema(SCENE_ITEMS).option("maxFilesPerTrigger", 1)
+    # A catalogue folder streams its files as they arrive; a single file is read from its folder.
+    stream = reader.parquet(path) if is_dir else reader.option("pathGlobFilter", "scene_items.parquet").parquet(d)
     state = state_root(spark, d)
     return arrivals.run_monitor(spark, stream, f"{state}/arrivals/checkpoint", f"{state}/arrivals/snapshots")
 
