@@ -103,3 +103,26 @@ def test_tile_selection_rules(spark, tables):
     got = {(r.tile_id, r.year_month, r.mgrs_tile, r.scene_id, r.rank, r.refinement)
            for r in jobs.cleanest_scenes(spark, d).collect()}
     assert got == expected
+
+
+def test_late_scene_detection_brute_force(spark, tables):
+    d = tables("sf0.1")
+    got = {(r.tile_id, r.year_month): (r.dataset_id, r.n_late, list(r.late_scenes))
+           for r in jobs.late_scene_detection(spark, d).collect()}
+    pairs = jobs.scene_tile_join(spark, d).collect()
+    published = {r.scene_id: r.published_at for r in spark.read.parquet(d + "/scene_items.parquet").collect()}
+    current = {}
+    for r in spark.read.parquet(d + "/dataset_index.parquet").collect():
+        if r.product != "s2_l2a_median_composite" or r.archived_at is not None or r.uri is None:
+            continue
+        key = (r.tile_id, r.year_month)
+        if key not in current or (r.indexed_at, r.dataset_id) > (current[key].indexed_at, current[key].dataset_id):
+            current[key] = r
+    expected = {}
+    for p in pairs:
+        reg = current.get((p.tile_id, p.year_month))
+        if reg is None or p.scene_id in reg.input_scenes or not published[p.scene_id] > reg.indexed_at:
+            continue
+        expected.setdefault((p.tile_id, p.year_month), (reg.dataset_id, []))[1].append(p.scene_id)
+    expected = {k: (v[0], len(v[1]), sorted(v[1])) for k, v in expected.items()}
+    assert got == expected
