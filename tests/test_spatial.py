@@ -126,3 +126,34 @@ def test_late_scene_detection_brute_force(spark, tables):
         expected.setdefault((p.tile_id, p.year_month), (reg.dataset_id, []))[1].append(p.scene_id)
     expected = {k: (v[0], len(v[1]), sorted(v[1])) for k, v in expected.items()}
     assert got == expected
+
+
+def test_lineage_and_time_range_brute_force(spark, tables):
+    d = tables("sf0.1")
+    pairs = jobs.scene_tile_join(spark, d).collect()
+    chosen = jobs.cleanest_scenes(spark, d).collect()
+    status = {r.scene_id: r.status for r in jobs.refinement_status(spark, d).collect()}
+    meta = {p.scene_id: p for p in pairs}
+    expected, ranges = {}, {}
+    for p in pairs:
+        e = expected.setdefault((p.tile_id, p.year_month), {"found": 0, "refined": 0, "kept": []})
+        e["found"] += 1
+        e["refined"] += status.get(p.scene_id) == "REFINED"
+    for c in chosen:
+        m = meta[c.scene_id]
+        expected[(c.tile_id, c.year_month)]["kept"].append(m)
+        lo, hi = ranges.get((c.tile_id, c.year_month), (m.acquired_at, m.acquired_at))
+        ranges[(c.tile_id, c.year_month)] = (min(lo, m.acquired_at), max(hi, m.acquired_at))
+    got = {(r.tile_id, r.year_month): r for r in jobs.scene_lineage(spark, d).collect()}
+    assert set(got) == set(expected)
+    for k, e in expected.items():
+        kept = sorted(e["kept"], key=lambda m: (m.mgrs_tile, m.cloud_cover, -m.acquired_at.timestamp(), m.scene_id))
+        r = got[k]
+        assert list(r.input_scenes) == [m.scene_id for m in kept]
+        assert list(r.mgrs_tiles) == sorted({m.mgrs_tile for m in kept})
+        assert list(r.epsgs) == sorted({m.epsg for m in kept})
+        assert (r.n_found, r.n_refined, r.n_kept) == (e["found"], e["refined"], len(kept))
+    for r in jobs.composite_time_range(spark, d).collect():
+        lo, hi = ranges[(r.tile_id, r.year_month)]
+        assert (r.start_date, r.end_date) == (lo.date(), hi.date())
+        assert r.nominal_date.isoformat() == r.year_month + "-01"
