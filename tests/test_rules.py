@@ -176,3 +176,13 @@ def test_approx_quartiles_within_rank_error(spark):
         exact = p * (n - 1)
         ranks = [i for i, v in enumerate(s) if v == q]
         assert any(abs(i - exact) <= 0.01 * n for i in ranks)
+
+
+def test_dataset_naming_example(spark):
+    from verdant.operators.datasets import dataset_naming
+    tasks = spark.createDataFrame([("x10_y11", "2020-01")], "tile_id string, year_month string")
+    r = dataset_naming(tasks).first()
+    assert r.folder == "composites/x10/y11/2020/01/01" and r.name == "S2L2A_medcomp_x10y11_202001"
+    assert r.region_code == "x10y11"
+    assert list(r.band_files) == [f"S2L2A_medcomp_x10y11_202001_{v}.tif"
+                                  for v in ("B02", "B03", "B04", "B05", "B07", "B8A", "NDVI", "EVI", "PSRI2")]

@@ -157,3 +157,25 @@ def test_lineage_and_time_range_brute_force(spark, tables):
         lo, hi = ranges[(r.tile_id, r.year_month)]
         assert (r.start_date, r.end_date) == (lo.date(), hi.date())
         assert r.nominal_date.isoformat() == r.year_month + "-01"
+
+
+def test_footprint_summary_brute_force(spark, tables):
+    d = tables("sf0.1")
+    chosen = jobs.cleanest_scenes(spark, d).collect()
+    items = {r.scene_id: r for r in spark.read.parquet(d + "/scene_items.parquet").collect()}
+    tiles = {r.tile_id: r for r in spark.read.parquet(d + "/grid_tiles.parquet").collect()}
+    expected = {}
+    for c in chosen:
+        pts = [p for ring in items[c.scene_id].footprint for p in ring]
+        e = expected.setdefault((c.tile_id, c.year_month, c.mgrs_tile), [0, [], []])
+        e[0] += 1
+        e[1] += [p.lon for p in pts]
+        e[2] += [p.lat for p in pts]
+    got = {(r.tile_id, r.year_month, r.mgrs_tile): r for r in jobs.footprint_summary(spark, d).collect()}
+    assert set(got) == set(expected)
+    for k, (n, lons, lats) in expected.items():
+        r = got[k]
+        tp = [p for ring in tiles[k[0]].geometry for p in ring]
+        assert (r.n_scenes, r.lon_min, r.lat_min, r.lon_max, r.lat_max) == (n, min(lons), min(lats), max(lons), max(lats))
+        assert abs(r.search_lon_min - (min(p.lon for p in tp) - 0.025)) < 1e-12
+        assert abs(r.search_lat_max - (max(p.lat for p in tp) + 0.025)) < 1e-12
