@@ -32,3 +32,18 @@ def test_pending_positions_and_reconcile(spark):
                    ("x03_y01", "2020-02", 4)]
     rec = {(r.tile_id, r.year_month, r.first_line_no) for r in ledger.ledger_reconcile(parsed, registered).collect()}
     assert rec == {("x01_y01", "2020-02", 0), ("x09_y09", "2020-02", 2)}
+
+
+def test_tasks_and_pending_from_stored_tables(spark, tables):
+    from verdant import jobs
+    d = tables("sf0.01")
+    cover = [r.tile_id for r in jobs.aoi_tile_cover(spark, d).collect()]
+    months = [f"{y}-{m:02d}" for y in range(2020, 2026) for m in range(1, 13) if (y, m) <= (2025, 9)]
+    tasks = {(t, m) for t in cover for m in months}
+    assert {(r.tile_id, r.year_month) for r in jobs.tile_month_tasks(spark, d).collect()} == tasks
+    registered = {(r.tile_id, r.year_month) for r in spark.read.parquet(d + "/dataset_index.parquet").collect()
+                  if r.product == "s2_l2a_median_composite" and r.archived_at is None and r.uri is not None}
+    done = {(r.tile_id, r.year_month) for r in jobs.ledger_parse(spark, d).collect() if r.reason is None}
+    todo = sorted(tasks - registered - done, key=lambda k: (k[1], k[0]))
+    got = sorted((r.position, r.tile_id, r.year_month) for r in jobs.pending_tasks(spark, d).collect())
+    assert got == [(i, t, m) for i, (t, m) in enumerate(todo, start=1)]
