@@ -99,3 +99,31 @@ def test_arrival_monitor_over_files_arriving_by_month(spark, tables, tmp_path):
          .write.mode("append").parquet(str(root / "scene_items.parquet")))
     batch = sorted(arrival_counts(items.dropDuplicates(["scene_id"])).collect())
     assert sorted(jobs.scene_arrival_monitor(spark, str(root)).collect()) == batch
+
+
+def test_documents_and_stac_items(spark, tables):
+    import json
+    d = tables("sf0.01")
+    docs = {r.dataset_id: r for r in jobs.dataset_documents(spark, d).collect()}
+    times = {(r.tile_id, r.year_month): r for r in jobs.composite_time_range(spark, d).collect()}
+    assert docs and len({(r.tile_id, r.year_month) for r in docs.values()}) == len(docs)
+    for r in docs.values():
+        doc = json.loads(r.document)
+        assert doc["id"] == r.dataset_id and doc["product"]["name"] == "s2_l2a_median_composite"
+        props = doc["properties"]
+        assert props["datetime"] == r.year_month + "-01T00:00:00Z"
+        t = times[(r.tile_id, r.year_month)]
+        assert props["dtr:start_datetime"] == t.start_date.isoformat() + "T00:00:00Z"
+        assert props["dtr:end_datetime"] == t.end_date.isoformat() + "T23:59:59Z"
+        assert props["odc:region_code"] == r.tile_id.replace("_", "")
+        # Measurement paths are bound by name, whatever the listing order.
+        assert doc["measurements"]["NDVI"]["path"].endswith("_NDVI.tif")
+        assert doc["measurements"]["EVI"]["path"].endswith("_EVI.tif")
+        assert doc["grids"]["default"]["shape"] == [2400, 2400]
+    items = {r.dataset_id: json.loads(r.item) for r in jobs.stac_export(spark, d).collect()}
+    assert set(items) == set(docs)
+    for i in items.values():
+        assert i["type"] == "Feature" and i["properties"]["proj:epsg"] == "3035"
+        assert i["links"][0]["rel"] == "self" and i["links"][0]["href"].endswith(".stac-item.json")
+    again = {r.dataset_id for r in jobs.dataset_documents(spark, d).collect()}
+    assert again == set(docs)
