@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.llm import chat, decontaminate, licenses, mixing, quality, similarity
+from verdant.llm import chat, decontaminate, licenses, mixing, pii, quality, similarity, tokens, urls, warc
+from verdant.llm.common import scratch_path
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -58,3 +62,48 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-equal texts that each document belongs to."""
     return similarity.similar_groups(_table(spark, tables_dir, "documents"))
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages, each payload once, and describe every record as read back from the archives."""
+    folder = scratch_path(spark, "archives")
+    warc.write_archives(_table(spark, tables_dir, "pages"), folder, id_col="page_id", url_col="url", payload_col="html")
+    return warc.payload_facts(warc.read_archives(spark, folder)).withColumnRenamed("id", "page_id")
+
+
+def vocabulary(name: str = "byte_bpe_50k.tiktoken") -> str:
+    """A rank file from the folder that the environment variable TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], name).read_text()
+
+
+def training_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokenise all documents into shards in training order; one row per sequence, as read back."""
+    return written_sequences(_table(spark, tables_dir, "documents"))
+
+
+def written_sequences(docs: DataFrame) -> DataFrame:
+    """Write the shards of a stored table of documents, read them, and add each sequence's digest to the index."""
+    spark = docs.sparkSession
+    folder = scratch_path(spark, "shards")
+    index = tokens.write_training_order(docs, folder, vocabulary())
+    read = tokens.read_shards(spark, folder).select("slot", F.sha2("ids", 256).alias("ids_sha256"))
+    return index.join(read, "slot")
+
+
+def filtered_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
+    """Captures ``page_id, url, fetched_at`` with the lists that blocked them when they were fetched."""
+    found = urls.match_lists(captures, entries, id_col="page_id", url_col="url", time_col="fetched_at")
+    return found.withColumnRenamed("id", "page_id").withColumn("blocked", F.size("lists") > 0)
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data and secrets in every document, as spans to redact."""
+    model = pii.fit_span_model(pii.example_spans(spark))
+    found = pii.find_personal_data(_table(spark, tables_dir, "documents"), model)
+
+    def count(kind: int, name: str):
+        return F.size(F.filter("formats", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{name}")
+
+    counts = [count(kind, name) for kind, name in enumerate(pii.FORMATS)]
+    return found.select("doc_id", *counts, F.sha2(pii.span_list(F.col("formats")), 256).alias("base_sha256"),
+                        pii.span_list(F.col("spans")).alias("spans"))
