@@ -27,6 +27,11 @@ def split_words(text: Column, separator: str) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), separator), "")
 
 
+def with_value(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` evaluated once however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def running_total(values: Column) -> Column:
     """For an array of numbers, the sum of all elements before each one.
 
@@ -41,12 +46,13 @@ def running_total(values: Column) -> Column:
             lambda acc, x: F.struct((acc["next"] + x).alias("next"), F.concat(acc["out"], F.array(acc["next"])).alias("out")),
             lambda acc: acc["out"])
 
-    longs = values.cast("array<bigint>")
-    blocks = F.transform(F.sequence(F.lit(0), F.greatest(F.size(longs) - 1, F.lit(0)), F.lit(block)),
-                         lambda s: F.slice(longs, s + 1, block))
-    sums = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0).cast("bigint"), lambda a, x: a + x))
-    starts = before(sums, F.lit(0).cast("bigint"))
-    return F.flatten(F.zip_with(blocks, starts, before))
+    def total(longs: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.greatest(F.size(longs) - 1, F.lit(0)), F.lit(block)),
+                             lambda s: F.slice(longs, s + 1, block))
+        sums = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0).cast("bigint"), lambda a, x: a + x))
+        return F.flatten(F.zip_with(blocks, before(sums, F.lit(0).cast("bigint")), before))
+
+    return with_value(values.cast("array<bigint>"), total)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

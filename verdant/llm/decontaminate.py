@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from verdant.llm.common import with_value
 from verdant.llm.wordhash import ALNUM, word_chunks
 
 WINDOW = 13                      # words; a shorter item is one run of its own length
@@ -135,8 +136,12 @@ def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.col("doc_id").alias("_id"), "ranges", is_contaminated(hit_words(F.col("ranges")), F.col("n_words")).alias("_out"))
     # Pieces start where a word does; a piece before the first word belongs to none.
     pieces = F.split("text", r"(?<=[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])(?=[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])")
-    lead = F.when(F.get(pieces, 0).rlike(r"^[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"), 1).otherwise(0)
-    kept = F.filter(pieces, lambda _, i: ~F.exists("ranges", lambda r: (i - lead >= r["start"]) & (i - lead < r["end"])))
+
+    def without_passages(pieces: Column) -> Column:
+        lead = F.when(F.get(pieces, 0).rlike(r"^[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"), 1).otherwise(0)
+        return with_value(lead, lambda skip: F.filter(
+            pieces, lambda _, i: ~F.exists("ranges", lambda r: (i - skip >= r["start"]) & (i - skip < r["end"]))))
+
     return (docs.join(found, F.col("doc_id") == F.col("_id"), "left").where(~F.coalesce("_out", F.lit(False)))
-            .withColumn("text", F.when(F.col("ranges").isNull(), F.col("text")).otherwise(F.array_join(kept, "")))
+            .withColumn("text", F.when(F.col("ranges").isNull(), F.col("text")).otherwise(F.array_join(with_value(pieces, without_passages), "")))
             .select(*docs.columns))

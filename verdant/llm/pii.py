@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window as W
 from pyspark.sql import functions as F
 
-from verdant.llm.common import running_total, stored
+from verdant.llm.common import running_total, stored, with_value
 
 # Formats that always count, in the order in which spans of equal start are listed. Repeats are
 # possessive and a match starts only where a run starts (or the last match ended): the same
@@ -51,7 +51,7 @@ def find_spans(text: Column, pattern: str) -> Column:
     The pieces between the matches give the positions, so the text is read only twice.
     """
     gaps, hits = F.split(text, pattern), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    parts = F.transform(hits, lambda h, i: F.struct(h.alias("match"), F.get(gaps, i).alias("gap")))
+    parts = with_value(gaps, lambda g: F.transform(hits, lambda h, i: F.struct(h.alias("match"), F.get(g, i).alias("gap"))))
 
     def place(parts: Column) -> Column:
         starts = running_total(F.transform(parts, lambda p: F.length(p["gap"]) + F.length(p["match"])))
@@ -59,7 +59,7 @@ def find_spans(text: Column, pattern: str) -> Column:
             (s + F.length(p["gap"])).alias("start"), (s + F.length(p["gap"]) + F.length(p["match"])).alias("end"),
             p["match"].alias("match"), F.right(p["gap"], F.lit(CONTEXT)).alias("before")))
 
-    found = F.when(F.size(hits) > 0, F.get(F.transform(F.array(parts), place), 0))
+    found = F.when(F.size(hits) > 0, with_value(parts, place))
     return F.coalesce(found, F.array().cast("array<struct<start: bigint, end: bigint, match: string, before: string>>"))
 
 

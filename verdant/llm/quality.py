@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verdant.llm.common import SPACED_WORD, WHITE_SPACE, split_words, stored
+from verdant.llm.common import SPACED_WORD, WHITE_SPACE, split_words, stored, with_value
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -41,11 +41,6 @@ RULES = (
 )
 
 
-def with_value(value: Column, use) -> Column:
-    """``use(value)``, with ``value`` evaluated once however often ``use`` refers to it."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
 def repeated_window_words(words: Column) -> Column:
     """How many words lie in runs of three words that occur at least twice in the array.
 
