@@ -26,3 +26,8 @@ def test_composite_load_prunes_month_and_zone(spark, tables):
 def test_block_scan_reads_only_needed_columns(spark, tables):
     plan = _plan(jobs.scene_cloud_check(spark, tables("sf0.001")))
     assert "PushedFilters" in plan and "IsNotNull" in plan
+
+
+def test_zone_cube_reads_pixels_once(spark, tables):
+    plan = jobs.zone_cube(spark, tables("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("pixels#") and sum("Relation" in line and "pixels#" in line for line in plan.splitlines()) == 1

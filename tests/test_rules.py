@@ -186,3 +186,21 @@ def test_dataset_naming_example(spark):
     assert r.region_code == "x10y11"
     assert list(r.band_files) == [f"S2L2A_medcomp_x10y11_202001_{v}.tif"
                                   for v in ("B02", "B03", "B04", "B05", "B07", "B8A", "NDVI", "EVI", "PSRI2")]
+
+
+def test_evi_is_null_where_the_denominator_is_zero(spark):
+    from verdant.functions.indices import evi
+    df = spark.createDataFrame([(1340, 1, 44), (1000, 2000, 3000)], "b02 int, b04 int, b8a int")
+    zero, other = [r[0] for r in df.select(evi()).collect()]
+    assert zero is None and abs(other - 2.5 * 0.1 / (0.3 + 1.2 - 0.75 + 1)) < 1e-12
+
+
+def test_broken_datastrip_documents_become_labels(spark):
+    from verdant.sources.datastrips import document_flags
+    good = "<a><Geometric_Info><Image_Refining flag='REFINED'/></Geometric_Info></a>"
+    # Made up for the test: documents damaged in different ways.
+    docs = {"plain": good, "declared": '<?xml version="1.0" encoding="UTF-8"?>\n' + good, "none": "<a/>", "text after": good + " x",
+            "two roots": good + "<b/>", "cut": good[:40], "empty": "", "null": None, "closed early": good + "</outer_element><outer_element>"}
+    got = {r.href: r.doc_status for r in document_flags(spark.createDataFrame(list(docs.items()), "href string, xml string")).collect()}
+    assert (got.pop("plain"), got.pop("declared"), got.pop("none")) == ("REFINED", "REFINED", "Not Found")
+    assert set(got.values()) == {"Fetch Failed"}

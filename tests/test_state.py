@@ -101,6 +101,18 @@ def test_arrival_monitor_over_files_arriving_by_month(spark, tables, tmp_path):
     assert sorted(jobs.scene_arrival_monitor(spark, str(root)).collect()) == batch
 
 
+def test_arrival_monitor_over_unsorted_files_and_a_restart(spark, tables, tmp_path):
+    from verdant.streaming.arrivals import arrival_counts
+    items = spark.read.parquet(tables("sf0.1") + "/scene_items.parquet")
+    root = tmp_path / "tables"
+    part = F.pmod(F.hash("scene_id"), F.lit(4))
+    for stop in (2, 4):
+        for k in range(stop - 2, stop):
+            items.where(part == k).coalesce(1).write.mode("append").parquet(str(root / "scene_items.parquet"))
+        counts = jobs.scene_arrival_monitor(spark, str(root)).collect()
+        assert sorted(counts) == sorted(arrival_counts(items.where(part < stop).dropDuplicates(["scene_id"])).collect())
+
+
 def test_documents_and_stac_items(spark, tables):
     import json
     d = tables("sf0.01")
@@ -123,7 +135,7 @@ def test_documents_and_stac_items(spark, tables):
     items = {r.dataset_id: json.loads(r.item) for r in jobs.stac_export(spark, d).collect()}
     assert set(items) == set(docs)
     for i in items.values():
-        assert i["type"] == "Feature" and i["properties"]["proj:epsg"] == "3035"
+        assert i["type"] == "Feature" and i["properties"]["proj:epsg"] == 3035 and i["properties"]["proj:shape"] == [2400, 2400]
         assert i["links"][0]["rel"] == "self" and i["links"][0]["href"].endswith(".stac-item.json")
     again = {r.dataset_id for r in jobs.dataset_documents(spark, d).collect()}
     assert again == set(docs)

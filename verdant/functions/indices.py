@@ -26,8 +26,10 @@ def ndvi(b8a: str | Column = "b8a", b04: str | Column = "b04") -> Column:
 
 def evi(b02: str | Column = "b02", b04: str | Column = "b04", b8a: str | Column = "b8a") -> Column:
     """2.5 (n - r) / (n + 6 r - 7.5 b + 1) on reflectance (DN / 10000)."""
-    n, r, b = _c(b8a) / 10000.0, _c(b04) / 10000.0, _c(b02) / 10000.0
-    return _ratio(2.5 * (n - r), n + 6.0 * r - 7.5 * b + 1.0)
+    n, r, b = _c(b8a), _c(b04), _c(b02)
+    # Scaled to whole numbers, a zero denominator is exactly zero.
+    scaled = 2 * n + 12 * r - 15 * b + 20000
+    return _ratio(5.0 * (n - r), scaled)
 
 
 def psri2(b03: str | Column = "b03", b05: str | Column = "b05", b07: str | Column = "b07") -> Column:

@@ -448,8 +448,8 @@ def location_rewrite(spark: SparkSession, d: str, old_prefix: str = datasets.OLD
 
 
 def dataset_search(spark: SparkSession, d: str, year_month: str | None = None, region: str | None = None,
-                   product: str = datasets.PRODUCT) -> DataFrame:
-    """Live datasets of a product; month and region narrow the search when given."""
+                   product: str | None = None) -> DataFrame:
+    """Live datasets; product, month and region narrow the search when given."""
     return datasets.dataset_search(_index(spark, d), year_month, region, product)
 
 
@@ -589,8 +589,6 @@ def incremental_backfill(spark: SparkSession, d: str, months_per_batch: int = 12
     run's attempt folder, registered once their files are complete, and appended to the
     ledger; layer extents are then refreshed.
     """
-    import datetime as dt
-
     from verdant.plans import backfill as bf
 
     state = state_root(spark, d)
@@ -615,7 +613,7 @@ def incremental_backfill(spark: SparkSession, d: str, months_per_batch: int = 12
         blocks_out = store.to_tile_blocks(comp_)
         (blocks_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("year_month", "tile_id").parquet(attempt))
-        rows = bf.register_rows(batch, lineage, time_range, attempt, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+        rows = bf.register_rows(batch, lineage, time_range, attempt, F.current_timestamp())
         rows.write.mode("append").parquet(f"{state}/registrations")
         bf.ledger_lines(batch, f"{state}/tasks").write.mode("append").text(f"{state}/ledger")
     live = index.unionByName(bf.registrations(spark, state))

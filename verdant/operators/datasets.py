@@ -85,13 +85,13 @@ def location_rewrite(index: DataFrame, old_prefix: str = OLD_PREFIX, new_prefix:
 
 
 def dataset_search(index: DataFrame, year_month: str | None = None, region: str | None = None,
-                   product: str = PRODUCT) -> DataFrame:
+                   product: str | None = PRODUCT) -> DataFrame:
     """Live datasets of a product, month and region code (exact, case-sensitive).
 
-    With ``year_month`` or ``region`` left as None that condition is dropped, which gives
-    the union of the searches over every value present.
+    A condition given as None is dropped, which gives the union of the searches over every
+    value present.
     """
-    cond = F.col("product") == product
+    cond = F.lit(True) if product is None else F.col("product") == product
     if year_month is not None:
         cond = cond & (F.col("year_month") == year_month)
     if region is not None:
@@ -272,7 +272,10 @@ def stac_items(documents: DataFrame, tiles: DataFrame, collection_root: str = ""
     properties, one asset per measurement and links to itself and its collection."""
     from verdant.functions import geometry as geo
 
-    d = F.from_json("document", "struct<id:string, properties:map<string,string>, "
+    props = ("struct<datetime:string, `dtr:start_datetime`:string, `dtr:end_datetime`:string, `odc:region_code`:string, "
+             "`odc:file_format`:string, `odc:product_family`:string, `odc:dataset_version`:string, "
+             "`dea:dataset_maturity`:string, `gri:refinement`:string, `composite:input`:array<string>, `eo:gsd`:double>")
+    d = F.from_json("document", f"struct<id:string, properties:{props}, "
                                 "measurements:map<string,struct<path:string>>, "
                                 "grids:struct<default:struct<shape:array<int>, transform:array<double>>>>")
     env = geo.envelope("geometry")
@@ -290,10 +293,13 @@ def stac_items(documents: DataFrame, tiles: DataFrame, collection_root: str = ""
         F.col("dataset_id").alias("id"), F.col("product").alias("collection"),
         F.struct(F.lit("Polygon").alias("type"), coords.alias("coordinates")).alias("geometry"),
         F.array("_xmin", "_ymin", "_xmax", "_ymax").alias("bbox"),
-        F.map_concat("_d.properties", F.create_map(
-            F.lit("proj:epsg"), F.lit("3035"),
-            F.lit("proj:shape"), F.to_json("_d.grids.default.shape"),
-            F.lit("proj:transform"), F.to_json("_d.grids.default.transform"))).alias("properties"),
+        F.struct("_d.properties.datetime", F.col("_d.properties.`dtr:start_datetime`").alias("start_datetime"),
+                 F.col("_d.properties.`dtr:end_datetime`").alias("end_datetime"),
+                 *[F.col(f"_d.properties.`{k}`").alias(k) for k in (
+                     "odc:region_code", "odc:file_format", "odc:product_family", "odc:dataset_version",
+                     "dea:dataset_maturity", "gri:refinement", "composite:input", "eo:gsd")],
+                 F.lit(3035).alias("proj:epsg"), F.col("_d.grids.default.shape").alias("proj:shape"),
+                 F.col("_d.grids.default.transform").alias("proj:transform")).alias("properties"),
         assets.alias("assets"),
         F.array(F.struct(F.lit("self").alias("rel"), href.alias("href")),
                 F.struct(F.lit("collection").alias("rel"),

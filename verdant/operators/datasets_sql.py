@@ -8,7 +8,7 @@ LOCATION_REWRITE_SQL = """WITH r AS (SELECT dataset_id, uri,
 SELECT dataset_id, uri, CASE WHEN ends_with(m, ':1') THEN substr(m, 1, length(m) - 2) ELSE m END AS new_uri FROM r"""
 
 DATASET_SEARCH_SQL = f"""SELECT dataset_id, product, year_month, region_code, uri FROM dataset_index
-WHERE archived_at IS NULL AND uri IS NOT NULL AND product = {PRODUCT}"""
+WHERE archived_at IS NULL AND uri IS NOT NULL"""
 
 PRODUCT_MEASUREMENTS_SQL = """WITH m AS (SELECT * FROM product_bands
            QUALIFY row_number() OVER (PARTITION BY product, name ORDER BY name) = 1)

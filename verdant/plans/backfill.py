@@ -14,9 +14,7 @@ rerun recomputes exactly the tasks without a registration.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.operators import datasets as ds
@@ -47,7 +45,7 @@ def task_status(tasks: DataFrame, registered: DataFrame, pairs: DataFrame, chose
 
 
 def register_rows(written: DataFrame, lineage: DataFrame, time_range: DataFrame, uri_root: str,
-                  indexed_at: dt.datetime) -> DataFrame:
+                  indexed_at: Column) -> DataFrame:
     """Index rows of written tasks: deterministic id, derived region code, dates, inputs
     and the location of the attempt's files."""
     uri = F.concat(F.lit(uri_root), F.lit("/year_month="), F.col("year_month"), F.lit("/tile_id="), F.col("tile_id"))
@@ -55,7 +53,7 @@ def register_rows(written: DataFrame, lineage: DataFrame, time_range: DataFrame,
             .join(time_range.select(*TASK, "start_date", "end_date"), TASK)
             .select(ds.dataset_id(F.lit(ds.PRODUCT)).alias("dataset_id"), F.lit(ds.PRODUCT).alias("product"),
                     "tile_id", "year_month", ds.region_code().alias("region_code"), "start_date", "end_date",
-                    "input_scenes", uri.alias("uri"), F.lit(indexed_at).cast("timestamp").alias("indexed_at"),
+                    "input_scenes", uri.alias("uri"), indexed_at.alias("indexed_at"),
                     F.lit(None).cast("timestamp").alias("archived_at")))
 
 

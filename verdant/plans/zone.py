@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from verdant.functions.joins import small_side
 from verdant.operators import raster
 from verdant.operators.composite import composite
-from verdant.sources.blocks import BAND_RES, CELL_KEYS, decode, scene_blocks, well_formed_blocks
+from verdant.sources.blocks import BAND_RES, CELL_KEYS, decode, scene_blocks
 
 
 def with_fuse_rank(scenes: DataFrame, keys: list[str]) -> DataFrame:
@@ -28,24 +28,22 @@ def cube_from_selection(blocks: DataFrame, selected: DataFrame, keys: list[str]
     """Masked six-band 20 m cube of the selected scenes, one row per (keys, epsg, time, pixel).
 
     Steps: fuse same-time scenes per band at native resolution, average 10 m bands to
-    20 m, clip both band groups to their common extent, merge bands, apply the SCL mask.
+    20 m, merge the band groups where both have the pixel, apply the SCL mask.
     ``selected`` holds scene_id, acquired_at and ``keys``; ``n_selected`` bounds its size.
     ``windows`` limits each (keys, epsg) to a window of the 20 m lattice.
 
     The steps run on 320 m cell rasters (arrays) inside the partitions of the one block
-    shuffle, and pixels are exploded once, seven bands per row. Layer extents come from
-    block positions alone (the pixel arrays are pruned from that scan). Output keeps the
-    cell columns so later per-pixel work needs no new shuffle.
+    shuffle, and pixels are exploded once, seven bands per row. A pixel of both band groups
+    lies within both extents, so no clipping is needed and the blocks are read once. Output
+    keeps the cell columns so later per-pixel work needs no new shuffle.
     """
     keys = keys or []
     layer = [*keys, "epsg", "acquired_at"]
     sel = _selection(selected, keys, n_selected)
     win = None if windows is None else small_side(windows, n_selected)
-    meta = well_formed_blocks(blocks, sel, tuple(BAND_RES), keys, win)
-    clip = small_side(raster.block_extents(meta, layer), n_selected)
     blk = scene_blocks(blocks, sel, tuple(BAND_RES), keys, win, dedupe=False)
     cells = raster.cell_rasters(blk, layer)
-    return raster.scl_mask(raster.extent_clip(raster.explode_cells(cells, layer), clip, layer))
+    return raster.scl_mask(raster.explode_cells(cells, layer))
 
 
 def cube_from_pixels(blocks: DataFrame, selected: DataFrame, keys: list[str] | None = None,

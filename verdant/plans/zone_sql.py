@@ -47,7 +47,7 @@ INDEXED = """ix0 AS (SELECT *, b8a / 10000.0 AS n_, b04 / 10000.0 AS r_, b02 / 1
 ix1 AS (SELECT *,
   CASE WHEN CAST(b8a AS DOUBLE) + CAST(b04 AS DOUBLE) <> 0
        THEN (CAST(b8a AS DOUBLE) - CAST(b04 AS DOUBLE)) / (CAST(b8a AS DOUBLE) + CAST(b04 AS DOUBLE)) END AS ndvi0,
-  CASE WHEN n_ + 6.0 * r_ - 7.5 * b_ + 1.0 <> 0 THEN 2.5 * (n_ - r_) / (n_ + 6.0 * r_ - 7.5 * b_ + 1.0) END AS evi0,
+  CASE WHEN 2 * b8a + 12 * b04 - 15 * b02 + 20000 <> 0 THEN 2.5 * (n_ - r_) / (n_ + 6.0 * r_ - 7.5 * b_ + 1.0) END AS evi0,
   CASE WHEN CAST(b07 AS DOUBLE) <> 0 THEN CAST(b05 - b03 AS DOUBLE) / CAST(b07 AS DOUBLE) END AS psri0 FROM ix0),
 obs AS (SELECT epsg, acquired_at, year_month, row, col, b02, b03, b04, b05, b07, b8a,
   CASE WHEN ndvi0 BETWEEN -1 AND 1 THEN ndvi0 END AS ndvi, CASE WHEN evi0 BETWEEN -1 AND 1 THEN evi0 END AS evi,

@@ -64,7 +64,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def _base(spark: SparkSession, tables_dir: str) -> str:
-    base = spark.conf.get("verdant.output.dir", None) or os.path.join(checkpoint_dir(spark), "outputs")
+    # The configured folder itself: Spark's checkpoint folder within it is new for each application.
+    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    base = spark.conf.get("verdant.output.dir", None) or f"{shared.rstrip('/')}/outputs"
     digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
     return f"{base.rstrip('/')}/{digest}"
 

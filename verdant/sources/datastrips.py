@@ -13,18 +13,24 @@ FETCH_FAILED = "Fetch Failed"
 NOT_FOUND = "Not Found"
 REFINED = "REFINED"
 
+_OUTER = "outer_element"
 _FIRST_REFINING = "(//Geometric_Info/Image_Refining)[1]"
 
 
 def document_flags(docs: DataFrame) -> DataFrame:
     """Per document href: whether it is well-formed and its first refining flag.
 
-    Well-formedness is tested with a permissive ``from_xml`` parse so that a truncated
-    document becomes a value, not a failed job; XPath only runs on well-formed text.
+    Well-formedness is tested with a permissive ``from_xml`` parse so that a broken
+    document becomes a value, not a failed job; XPath only runs on well-formed text. The
+    parser stops after the first element, so the text is wrapped in an outer one, which must
+    then hold a single element and no text of its own.
     """
+    body = F.regexp_replace(F.regexp_replace("xml", r"^\uFEFF", ""), r"^<\?xml[^>]*\?>", "")
+    docs = docs.select("href", F.when(~body.contains(_OUTER), F.concat(F.lit(f"<{_OUTER}>"), body, F.lit(f"</{_OUTER}>"))).alias("xml"))
     parsed = F.from_xml("xml", "_corrupt string",
                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    well_formed = parsed["_corrupt"].isNull()
+    alone = F.expr(f"xpath_boolean(xml, 'count(/{_OUTER}/*) = 1 and not(/{_OUTER}/text()[normalize-space()])')")
+    well_formed = F.when(F.col("xml").isNull() | parsed["_corrupt"].isNotNull(), False).otherwise(alone)
     has_flag = F.expr(f"xpath_boolean(xml, 'boolean({_FIRST_REFINING}/@flag)')")
     flag = F.expr(f"xpath_string(xml, '{_FIRST_REFINING}/@flag')")
     return docs.select(

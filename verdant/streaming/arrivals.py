@@ -1,8 +1,8 @@
 """Streaming count of eligible scene arrivals per MGRS square and acquisition month.
 
-The catalogue is read as a stream of files in arrival order. Repeated deliveries of a
-scene (byte-identical rows, hence the same ``published_at``) are dropped within an
-event-time watermark on ``published_at``, so the deduplication state stays bounded. The
+The catalogue is read as a stream of files, which may arrive in any order. Repeated
+deliveries of a scene are dropped by its id, however late they come. The ids seen are kept
+in the state store on disk, so that state grows with the catalogue but not in memory. The
 counts per (square, month) are kept in streaming state and every micro-batch writes the
 complete table as a new numbered snapshot; the checkpoint makes a restart resume without
 counting any file twice.
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from verdant.functions.timeutil import next_month_start, year_month
 from verdant.operators.selection import eligible
 
-DEDUP_DELAY = "30 days"
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 KEYS = ["mgrs_tile", "year_month"]
 
 
@@ -29,11 +29,6 @@ def arrival_counts(entries: DataFrame) -> DataFrame:
                                 F.max("published_at").alias("last_published"))
 
 
-def dedup_stream(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop repeated deliveries of a scene_id that arrive within ``delay`` of each other."""
-    return stream.withWatermark("published_at", delay).dropDuplicatesWithinWatermark(["scene_id"])
-
-
 def run_monitor(spark: SparkSession, stream: DataFrame, checkpoint: str, snapshots: str) -> DataFrame:
     """Process every file available now and return the latest complete snapshot.
 
@@ -42,7 +37,8 @@ def run_monitor(spark: SparkSession, stream: DataFrame, checkpoint: str, snapsho
     newest complete snapshot is the result. A rerun with the same checkpoint finds no new
     files and leaves the counts as they were.
     """
-    counts = arrival_counts(dedup_stream(stream))
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    counts = arrival_counts(stream.dropDuplicates(["scene_id"]))
     run = spark.sparkContext.applicationId
 
     def write(batch: DataFrame, batch_id: int) -> None:
