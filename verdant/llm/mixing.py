@@ -70,7 +70,7 @@ def block_quotas(streams: DataFrame, block_tokens: int) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, *, id_col="doc_id", text_col="text", source_col="source", seed=17, block_tokens=64,
-                shard_tokens=4_000_000, weights=WEIGHTS, total_share=TOTAL_SHARE, max_repeats=MAX_REPEATS) -> DataFrame:
+                shard_tokens=250_000, weights=WEIGHTS, total_share=TOTAL_SHARE, max_repeats=MAX_REPEATS) -> DataFrame:
     """How many words of each document the mix takes, repeats counted.
 
     Returns one row per input row: ``doc_id, size, source, source_size, target, taken``. A
