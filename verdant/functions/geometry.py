@@ -3,7 +3,7 @@
 A polygon is ``array<array<struct<lon, lat>>>``: closed rings, outer ring first, holes
 after. Every test treats edges as straight lines in the plane of the coordinates and
 rings by the even-odd rule, so holes are excluded and boundaries are included. The
-tests run inside whole-stage code generation; callers first reduce candidate pairs with
+tests are array functions that run in the JVM; callers first reduce candidate pairs with
 an envelope join (see :mod:`verdant.functions.joins`).
 """
 
