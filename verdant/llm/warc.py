@@ -47,7 +47,8 @@ def write_archives(captures: DataFrame, folder: str, *, id_col: str, url_col: st
     rows = captures.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(url_col), F.lit("")).alias("url"),
                            F.coalesce(F.col(payload_col).cast("string"), F.lit("")).alias("payload"))
     heads = resolve_duplicates(rows, min_bytes)
-    files = max(1, -(-(heads.agg(F.sum("payload_bytes")).first()[0] or 0) // ARCHIVE_BYTES))
+    size = heads.agg(F.count(F.lit(1)).alias("records"), F.coalesce(F.sum("payload_bytes"), F.lit(0)).alias("bytes")).first()
+    per_file = max(1, size["records"] * ARCHIVE_BYTES // max(size["bytes"], ARCHIVE_BYTES))
     digest = F.sha2("payload", 256)
     links = heads.where("refers_to is not null").select("id", F.col("payload_digest").alias("digest"), "refers_to").distinct()
     placed = rows.withColumn("digest", digest).join(links, ["id", "digest"], "left")
@@ -62,8 +63,8 @@ def write_archives(captures: DataFrame, folder: str, *, id_col: str, url_col: st
              F.lit("Content-Type: application/http; msgtype=response"),
              F.concat(F.lit("Content-Length: "), F.octet_length(block))]
     record = F.concat(F.concat_ws("\r\n", *lines), F.lit(END), block)
-    placed.select("id", record.alias("value")).repartition(int(files), F.xxhash64("id", "value")).select("value").write.option(
-        "lineSep", END).option("compression", "gzip").text(folder)
+    placed.select(record.alias("value")).write.option("maxRecordsPerFile", per_file).option("lineSep", END).option(
+        "compression", "gzip").text(folder)
 
 
 def _records(content: pa.BinaryScalar):
