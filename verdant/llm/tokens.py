@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import re
 import zlib
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -116,57 +117,42 @@ def write_training_order(docs: DataFrame, folder: str, ranks: str, *, id_col: st
     The index has ``slot, shard, n_tokens, doc_ids``: the place in the training order, the folder
     ``shard=<n>`` whose one file holds it, how many ids are not filling, and the documents it was
     packed from. Null and empty texts have no tokens; without any text no shard is written.
-    ``docs`` must be a stored table: it is read twice, first to count each task's sequences.
-    Tokenising again costs less than storing all tokens once more. ``ranks`` is the content of
-    the vocabulary file.
+    Sequences are stored once, as each task packed them, so a task that runs again cannot change
+    their number. ``ranks`` is the content of the vocabulary file.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     shared = spark.sparkContext.broadcast(ranks)
+    kinds = {"part": pa.int64(), "place": pa.int64(), "n_tokens": pa.int64(), "doc_ids": pa.list_(pa.int64()), "ids": pa.binary()}
 
-    def count(batches):
-        part = TaskContext.get().partitionId()
-        rows = [(part, i, n, ids) for i, (_, n, ids) in enumerate(_sequences(batches, shared, length))]
-        for start in range(0, len(rows), 10_000):
-            columns = zip(*rows[start:start + 10_000])
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())))],
-                                             ["part", "place", "n_tokens", "doc_ids"])
+    def pack(batches):
+        part, found = TaskContext.get().partitionId(), enumerate(_sequences(batches, shared, length))
+        while rows := [(part, i, n, doc_ids, ids.tobytes()) for i, (ids, n, doc_ids) in islice(found, 1000)]:
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds.values())], list(kinds))
 
-    packed = stored(texts.mapInArrow(count, "part long, place long, n_tokens long, doc_ids array<long>"), "sequences")
+    packed = stored(texts.mapInArrow(pack, "part long, place long, n_tokens long, doc_ids array<long>, ids binary"), "sequences", "zstd")
     # One number for each task that read the documents.
     starts, total = {}, 0
     for r in packed.groupBy("part").count().orderBy("part").collect():
-        starts[r["part"]] = (total, r["count"])
+        starts[r["part"]] = total
         total += r["count"]
 
-    def slots(part: int) -> np.ndarray:
-        start, n = starts.get(part, (0, 0))
-        return training_slots(np.arange(start, start + n), total, key)
-
-    def write(batches):
-        part = TaskContext.get().partitionId()
-        own, rows = slots(part), []
-        for i, (ids, _, _) in enumerate(_sequences(batches, shared, length)):
-            if i >= len(own):
-                raise ValueError("the documents changed between two reads; store them first")
-            rows.append((int(own[i]), ids.tobytes()))
-            if len(rows) == 1000 or i + 1 == len(own):
-                yield pa.RecordBatch.from_arrays([pa.array([s for s, _ in rows], pa.int64()), pa.array([b for _, b in rows], pa.binary())], ["slot", "ids"])
-                rows = []
-
     def place(batches):
         for batch in batches:
             parts, places = (batch.column(i).to_numpy() for i in (0, 1))
-            begin = np.array([starts[p][0] for p in parts.tolist()], np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(training_slots(begin + places, total, key)), batch.column(2), batch.column(3)],
-                                             ["slot", "n_tokens", "doc_ids"])
+            begin = np.array([starts[p] for p in parts.tolist()], np.int64)
+            slots = pa.array(training_slots(begin + places, total, key))
+            yield pa.RecordBatch.from_arrays([slots, *batch.columns[2:]], ["slot", *batch.schema.names[2:]])
 
     shard = F.floor(F.col("slot") / shard_sequences).alias("shard")
     width = 2 if len(ranks.splitlines()) < 2**16 else 4
-    (texts.mapInArrow(write, "slot long, ids binary").select("slot", F.col("ids").cast("string").alias("value"), shard)
-     .repartition(max(1, -(-total // shard_sequences)), "shard").sortWithinPartitions("shard", "slot").drop("slot")
+    # Shard n goes to task n: slots are dealt by range, and no task gets two shards.
+    (packed.select("part", "place", "ids").mapInArrow(place, "slot long, ids binary")
+     .select("slot", F.col("ids").cast("string").alias("value"), shard)
+     .repartitionById(max(1, -(-total // shard_sequences)), F.col("shard").cast("int")).sortWithinPartitions("shard", "slot").drop("slot")
      .write.partitionBy("shard").option("lineSep", MARKS[width]).text(folder))
-    return packed.mapInArrow(place, "slot long, n_tokens long, doc_ids array<long>").select("slot", shard, "n_tokens", "doc_ids")
+    return packed.select("part", "place", "n_tokens", "doc_ids").mapInArrow(place, "slot long, n_tokens long, doc_ids array<long>").select(
+        "slot", shard, "n_tokens", "doc_ids")
 
 
 def read_shards(spark, folder: str, length: int = 1024, shard_sequences: int = 4096, width: int = 2) -> DataFrame:
