@@ -82,11 +82,11 @@ def training_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def written_sequences(docs: DataFrame) -> DataFrame:
-    """Write the shards of a stored table of documents, read them, and add each sequence's digest to the index."""
+    """Write documents to shards, read these back, and add a hash of each sequence's ids to the index."""
     spark = docs.sparkSession
     folder = scratch_path(spark, "shards")
     index = tokens.write_training_order(docs, folder, vocabulary())
-    read = tokens.read_shards(spark, folder).select("slot", F.sha2("ids", 256).alias("ids_sha256"))
+    read = tokens.read_shards(spark, folder).select("slot", F.xxhash64("ids").alias("ids_hash"))
     return index.join(read, "slot")
 
 

@@ -29,7 +29,7 @@ from verdant.llm.wordhash import mixed
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _WIDE_SPACE = re.compile(r"\s \s|  ")
 MARKS = {2: "\r\n", 4: "\r\n\r\n"}
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000
 
 
 class Tokenizer:
@@ -75,10 +75,10 @@ def _sequences(batches, ranks, length: int):
     tokenizer = _tokenizers.get(key) or _tokenizers.setdefault(key, Tokenizer(ranks.value))
     held, count, docs = [], 0, []
     for batch in batches:
-        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            if not text:
+        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            if not text.is_valid or not len(text.as_buffer()):
                 continue
-            ids = np.append(tokenizer.encode(text), tokenizer.kind.type(tokenizer.end))
+            ids = np.append(tokenizer.encode(text.as_py()), tokenizer.kind.type(tokenizer.end))
             while len(ids):
                 part, ids = ids[:length - count], ids[length - count:]
                 held.append(part)
@@ -157,16 +157,10 @@ def write_training_order(docs: DataFrame, folder: str, ranks: str, *, id_col: st
 
 def read_shards(spark, folder: str, length: int = 1024, shard_sequences: int = 4096, width: int = 2) -> DataFrame:
     """``slot, ids`` of every sequence in the shards; ``ids`` are the raw little-endian bytes."""
-    def records(batches):
-        stride = (length + 1) * width
-        for batch in batches:
-            for shard, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-                data = np.frombuffer(content.as_buffer(), np.uint8).reshape(-1, stride)
-                for at in range(0, len(data), 1000):
-                    rows = data[at:at + 1000, :length * width]
-                    slots = np.arange(at, at + len(rows)) + shard * shard_sequences
-                    yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array([r.tobytes() for r in rows], pa.binary())], ["slot", "ids"])
-
+    stride = (length + 1) * width
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    starts = F.sequence(F.lit(0), (F.length("content") / stride).cast("int") - 1)
+    records = F.transform(starts, lambda i: F.substring("content", i * stride + 1, F.lit(length * width)))
     shard = F.regexp_extract("path", r"/shard=(\d+)/", 1).cast("long").alias("shard")
-    return files.select(shard, "content").mapInArrow(records, "slot long, ids binary")
+    return files.select(shard, F.posexplode(records).alias("place", "ids")).select(
+        (F.col("shard") * shard_sequences + F.col("place")).alias("slot"), "ids")
