@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdant.llm.common import stored
+from verdant.llm.common import stored, with_value
 from verdant.llm.wordhash import mixed
 
 # Split pattern of the byte-level vocabularies, and where spaces stand next to other white space.
@@ -160,7 +160,8 @@ def read_shards(spark, folder: str, length: int = 1024, shard_sequences: int = 4
     stride = (length + 1) * width
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     starts = F.sequence(F.lit(0), (F.length("content") / stride).cast("int") - 1)
-    records = F.transform(starts, lambda i: F.substring("content", i * stride + 1, F.lit(length * width)))
+    # As a lambda's value the content is fetched once, not copied for each record.
+    records = with_value(F.col("content"), lambda data: F.transform(starts, lambda i: F.substring(data, i * stride + 1, F.lit(length * width))))
     shard = F.regexp_extract("path", r"/shard=(\d+)/", 1).cast("long").alias("shard")
     return files.select(shard, F.posexplode(records).alias("place", "ids")).select(
         (F.col("shard") * shard_sequences + F.col("place")).alias("slot"), "ids")
