@@ -280,6 +280,11 @@ def ndvi_monthly_anomaly(spark: SparkSession, d: str) -> DataFrame:
     return stats.ndvi_monthly_anomaly(_zone_composite(spark, d))
 
 
+def gap_filled_series(spark: SparkSession, d: str) -> DataFrame:
+    """Every pixel's months from its first to its last composite, missing values interpolated."""
+    return stats.gap_filled_series(_zone_composite(spark, d))
+
+
 def rgb_stretch(spark: SparkSession, d: str) -> DataFrame:
     return render.rgb_stretch(_zone_composite(spark, d))
 
@@ -558,10 +563,10 @@ def stac_export(spark: SparkSession, d: str) -> DataFrame:
 
 
 def map_tile_pyramid(spark: SparkSession, d: str) -> DataFrame:
-    """Map pixels of every level coarser than 20 m, averaged straight from the composites."""
+    """Map tiles of the composites at all thirteen scales; the composites are computed once."""
     comp_ = monthly_composite(spark, d).join(
         small_side(_tiles(spark, d).select("tile_id", "tile_x", "tile_y")), "tile_id")
-    return pyramid.pyramid(comp_)
+    return pyramid.all_levels(_checkpointed(spark, comp_)[0])
 
 
 def scene_arrival_monitor(spark: SparkSession, d: str) -> DataFrame:

@@ -89,6 +89,15 @@ DATASET_INDEX = StructType([
 
 TASK_LEDGER = StructType([StructField("line_no", LongType()), StructField("line", StringType())])
 
+XY = StructType([StructField("x", DoubleType()), StructField("y", DoubleType())])
+
+SITE_AREAS = StructType([
+    StructField("site_id", LongType()),
+    StructField("name", StringType()),
+    StructField("epsg", IntegerType()),
+    StructField("geometry", ArrayType(ArrayType(XY))),
+])
+
 TABLES = {
     "scene_items": SCENE_ITEMS,
     "datastrip_docs": DATASTRIP_DOCS,
@@ -98,4 +107,9 @@ TABLES = {
     "product_bands": PRODUCT_BANDS,
     "dataset_index": DATASET_INDEX,
     "task_ledger": TASK_LEDGER,
+    "border_scenes": SCENE_ITEMS,
+    "border_docs": DATASTRIP_DOCS,
+    "border_blocks": BAND_BLOCKS,
+    "border_tiles": GRID_TILES,
+    "site_areas": SITE_AREAS,
 }
