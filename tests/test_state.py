@@ -31,7 +31,7 @@ def test_backfill_rerun_skips_everything_written(spark, tables):
     assert all(second[k] == "skipped" for k in written) and "written" not in second.values()
     assert registrations(spark, state_root(spark, d)).count() == len(written)
     # Every registration points into one attempt folder; a task whose scenes have no pixels
-    # inside its tile stores no blocks, and reading it gives nodata everywhere.
+    # inside its tile stores a block of nodata for each variable.
     roots = {r.uri.split("/year_month=")[0] for r in regs.collect()}
     assert len(roots) == 1
     stored = spark.read.parquet(roots.pop())

@@ -8,13 +8,15 @@ shared checkpoint folder so lost executors never force the selection to be recom
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.functions.joins import small_side
 from verdant.operators import composite as comp
 from verdant.operators import datasets, grid, ledger, pyramid, raster, render, selection, stats
-from verdant.plans import store, tile, zone
+from verdant.plans import backfill, lineage, recompute, store, tile, zone
 from verdant.session import checkpoint_dir, output_root, prepare, state_root
 from verdant.sources import blocks as blk
 from verdant.sources import catalog, datastrips
@@ -542,8 +544,9 @@ def _lineage(spark: SparkSession, d: str) -> DataFrame:
 def _documents(spark: SparkSession, d: str) -> DataFrame:
     chosen = _chosen(spark, d)
     refinement = chosen.select("tile_id", "year_month", "refinement").distinct()
-    return datasets.dataset_documents(_lineage(spark, d), selection.composite_time_range(chosen), refinement,
-                                      _tiles(spark, d), _t(spark, d, "product_bands"))
+    lineage_ = _lineage(spark, d)
+    return datasets.dataset_documents(lineage_, selection.composite_time_range(chosen), refinement,
+                                      lineage.platforms(lineage_, _entries(spark, d)), _tiles(spark, d), _t(spark, d, "product_bands"))
 
 
 def dataset_documents(spark: SparkSession, d: str) -> DataFrame:
@@ -551,6 +554,17 @@ def dataset_documents(spark: SparkSession, d: str) -> DataFrame:
     return _documents(spark, d)
 
 
+def lineage_files(spark: SparkSession, d: str) -> DataFrame:
+    """Write one text file per composite that lists its scenes; return the files as read back."""
+    scenes = _lineage(spark, d)
+    files, _ = _checkpointed(spark, lineage.scene_lists(scenes).join(
+        lineage.platforms(scenes, _entries(spark, d)), ["tile_id", "year_month"], "left"))
+    root = f"{output_root(spark, d)}/lineage"
+    lineage.write_text_files(files, root)
+    return files.drop("content").join(lineage.read_text_files(spark, root), "path").select(
+        "tile_id", "year_month", "path", "content", F.coalesce("platforms", F.array().cast("array<string>")).alias("platforms"))
+
+
 def stac_export(spark: SparkSession, d: str) -> DataFrame:
     """Each composite's record as a STAC item, written as JSON lines and read back."""
     items = datasets.stac_items(_documents(spark, d), _tiles(spark, d))
@@ -585,6 +599,46 @@ def scene_arrival_monitor(spark: SparkSession, d: str) -> DataFrame:
     return arrivals.run_monitor(spark, stream, f"{state}/arrivals/checkpoint", f"{state}/arrivals/snapshots")
 
 
+def _registrations(spark: SparkSession, d: str) -> DataFrame:
+    """The given index and what earlier runs registered and archived."""
+    state = state_root(spark, d)
+    return recompute.with_archived(_index(spark, d).unionByName(backfill.registrations(spark, state)), spark, state)
+
+
+def _write_composites(spark: SparkSession, d: str, tasks: DataFrame, chosen: DataFrame, n_chosen: int) -> str:
+    """Compute and store the composites of ``tasks`` in a new folder, and return its path."""
+    path = f"{state_root(spark, d)}/composites/attempt={spark.sparkContext.applicationId}-{uuid.uuid4().hex[:8]}"
+    used = chosen.join(tasks, ["tile_id", "year_month"], "left_semi")
+    cube, taps = tile.tile_cube_inputs(_t(spark, d, "band_blocks"), used, _tiles(spark, d), n_chosen)
+    store.write_tile_composites(tile.tile_composite(tile.zone_mean(tile.warp(cube, taps))), tasks, path)
+    return path
+
+
+def late_scene_recompute(spark: SparkSession, d: str) -> DataFrame:
+    """Recompute and register anew every composite whose chosen scenes have changed.
+
+    One row per registration with late scenes. What an earlier run has recomputed from the
+    same scenes is not computed again, but its row still says 'recomputed'.
+    """
+    state = state_root(spark, d)
+    chosen, n = _checkpointed(spark, _chosen(spark, d).select(
+        "tile_id", "year_month", "mgrs_tile", "scene_id", "epsg", "acquired_at", "cloud_cover", "refinement"))
+    scenes = selection.scene_lineage(_pairs(spark, d), _status(spark, d), chosen)
+    changes, _ = _checkpointed(spark, recompute.changed_inputs(late_scene_detection(spark, d), _index(spark, d), scenes))
+    wanted = changes.where(F.col("status") == "recomputed").select(
+        "tile_id", "year_month", "new_inputs", recompute.replacement_id().alias("dataset_id"))
+    todo, n_todo = _checkpointed(spark, wanted.join(backfill.registrations(spark, state), "dataset_id", "left_anti"))
+    if n_todo:
+        path = _write_composites(spark, d, todo.select("tile_id", "year_month"), chosen, n)
+        rows = backfill.register_rows(todo, scenes, selection.composite_time_range(chosen), path, F.current_timestamp())
+        (rows.drop("dataset_id").join(todo.select("tile_id", "year_month", "dataset_id"), ["tile_id", "year_month"])
+         .select(*rows.columns).write.mode("append").parquet(f"{state}/registrations"))
+    replaced, n_replaced = _checkpointed(spark, recompute.superseded(_registrations(spark, d), wanted))
+    if n_replaced:
+        replaced.write.mode("append").parquet(f"{state}/archived")
+    return changes
+
+
 def incremental_backfill(spark: SparkSession, d: str, months_per_batch: int = 12,
                          tasks: DataFrame | None = None) -> DataFrame:
     """Compute, store and register every task without a registration; report a status per task.
@@ -594,35 +648,25 @@ def incremental_backfill(spark: SparkSession, d: str, months_per_batch: int = 12
     run's attempt folder, registered once their files are complete, and appended to the
     ledger; layer extents are then refreshed.
     """
-    from verdant.plans import backfill as bf
-
     state = state_root(spark, d)
-    index = _index(spark, d)
-    registered = datasets.registered_tasks(index.unionByName(bf.registrations(spark, state)))
+    registered = datasets.registered_tasks(_registrations(spark, d))
     chosen, n = _checkpointed(spark, _chosen(spark, d).select(
         "tile_id", "year_month", "mgrs_tile", "scene_id", "epsg", "acquired_at", "cloud_cover", "refinement"))
     tasks = _tasks(spark, d) if tasks is None else tasks
-    status, _ = _checkpointed(spark, bf.task_status(tasks, registered, _pairs(spark, d), chosen))
+    status, _ = _checkpointed(spark, backfill.task_status(tasks, registered, _pairs(spark, d), chosen))
     todo = status.where(F.col("status") == "to_write").select("tile_id", "year_month")
     # Batches are planned on the driver from the distinct pending months (one row per month).
     months = sorted(r.year_month for r in todo.select("year_month").distinct().collect())
-    attempt = f"{state}/composites/attempt={spark.sparkContext.applicationId}"
-    lineage = selection.scene_lineage(_pairs(spark, d), _status(spark, d), chosen)
+    scenes = selection.scene_lineage(_pairs(spark, d), _status(spark, d), chosen)
     time_range = selection.composite_time_range(chosen)
-    blocks = _t(spark, d, "band_blocks")
     for i in range(0, len(months), months_per_batch):
         batch = todo.where(F.col("year_month").isin(months[i:i + months_per_batch]))
-        sel = chosen.join(batch, ["tile_id", "year_month"], "left_semi")
-        cube, taps = tile.tile_cube_inputs(blocks, sel, _tiles(spark, d), n)
-        comp_ = tile.tile_composite(tile.zone_mean(tile.warp(cube, taps)))
-        blocks_out = store.to_tile_blocks(comp_)
-        (blocks_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year_month", "tile_id").parquet(attempt))
-        rows = bf.register_rows(batch, lineage, time_range, attempt, F.current_timestamp())
+        attempt = _write_composites(spark, d, batch, chosen, n)
+        rows = backfill.register_rows(batch, scenes, time_range, attempt, F.current_timestamp())
         rows.write.mode("append").parquet(f"{state}/registrations")
-        bf.ledger_lines(batch, f"{state}/tasks").write.mode("append").text(f"{state}/ledger")
-    live = index.unionByName(bf.registrations(spark, state))
-    datasets.layer_extents(live, _tiles(spark, d)).write.mode("overwrite").parquet(f"{output_root(spark, d)}/layer_extents")
+        backfill.ledger_lines(batch, f"{state}/tasks").write.mode("append").text(f"{state}/ledger")
+    datasets.layer_extents(_registrations(spark, d), _tiles(spark, d)).write.mode("overwrite").parquet(
+        f"{output_root(spark, d)}/layer_extents")
     return status.select("tile_id", "year_month",
                          F.when(F.col("status") == "to_write", F.lit("written")).otherwise(F.col("status")).alias("status"),
                          "n_scenes")

@@ -54,6 +54,11 @@ def dataset_folder(tile_id: str | Column = "tile_id", ym: str | Column = "year_m
                        F.split_part(t, F.lit("_"), F.lit(2)), F.substring(y, 1, 4), F.substring(y, 6, 2), F.lit("01"))
 
 
+def lineage_file(tile_id: str | Column = "tile_id", ym: str | Column = "year_month") -> Column:
+    """Name of the text file that lists a composite's input scenes."""
+    return F.concat(dataset_name(tile_id, ym), F.lit("_IncludedScenes.txt"))
+
+
 def dataset_naming(tasks: DataFrame) -> DataFrame:
     """Folder, dataset name, region code and per-variable file names of each task."""
     name = dataset_name()
@@ -203,13 +208,13 @@ def dataset_id(product: str | Column, tile_id: str | Column = "tile_id", ym: str
                        F.substring(h, 17, 4), F.substring(h, 21, 12))
 
 
-def dataset_documents(lineage: DataFrame, time_range: DataFrame, refinement: DataFrame, tiles: DataFrame,
-                      product_bands: DataFrame, product: str = PRODUCT, set_range: bool = True) -> DataFrame:
+def dataset_documents(lineage: DataFrame, time_range: DataFrame, refinement: DataFrame, platforms: DataFrame,
+                      tiles: DataFrame, product_bands: DataFrame, product: str = PRODUCT, set_range: bool = True) -> DataFrame:
     """One metadata record per composite task, as columns and as a JSON document.
 
     The record carries product, family, maturity and version; the first of the month as
     its time and, with ``set_range``, the acquisition range from 00:00:00 on the first
-    day to 23:59:59 on the last; region code, refinement flag and input scene ids; the
+    day to 23:59:59 on the last; region code, refinement flag, satellites and input scene ids; the
     20 m pixel size, the tile's EPSG:3035 footprint and grid; and each measurement's
     file path relative to the dataset folder, bound by measurement name.
     """
@@ -222,6 +227,7 @@ def dataset_documents(lineage: DataFrame, time_range: DataFrame, refinement: Dat
     base = (lineage.select("tile_id", "year_month", "input_scenes", "mgrs_tiles", "epsgs")
             .join(time_range, ["tile_id", "year_month"])
             .join(refinement, ["tile_id", "year_month"])
+            .join(platforms, ["tile_id", "year_month"], "left")
             .join(tiles.select("tile_id", "tile_x", "tile_y"), "tile_id")
             .withColumn("product", F.lit(product))
             .join(F.broadcast(bands), "product"))
@@ -244,6 +250,8 @@ def dataset_documents(lineage: DataFrame, time_range: DataFrame, refinement: Dat
         F.lit(str(DATASET_VERSION)).alias("odc:dataset_version"),
         F.lit(PRODUCT_MATURITY).alias("dea:dataset_maturity"),
         F.col("refinement").alias("gri:refinement"),
+        # One satellite as its name, several joined by commas, none when the catalogue names none.
+        F.when(F.size("platforms") > 0, F.array_join("platforms", ",")).alias("eo:platform"),
         F.col("input_scenes").alias("composite:input"),
         F.lit(GSD).alias("eo:gsd"))
     doc = F.struct(
@@ -258,7 +266,7 @@ def dataset_documents(lineage: DataFrame, time_range: DataFrame, refinement: Dat
                  .alias("default")).alias("grids"),
         props.alias("properties"),
         meas.alias("measurements"),
-        F.struct(F.struct(F.concat(F.col("name"), F.lit("_lineage.json")).alias("path")).alias("lineage"))
+        F.struct(F.struct(lineage_file().alias("path")).alias("lineage"))
         .alias("accessories"))
     return grid_cols.select(
         dataset_id(F.lit(product)).alias("dataset_id"), F.lit(product).alias("product"), "tile_id", "year_month",

@@ -151,3 +151,22 @@ def to_tile_blocks(composites: DataFrame, block: int = BLOCK) -> DataFrame:
     values = F.transform(F.sequence(F.lit(0), F.lit(block * block - 1)),
                          lambda i: F.coalesce(F.element_at("_m", i), F.col("_nd")))
     return grouped.select("tile_id", "year_month", "variable", "row0", "col0", values.alias("values"))
+
+
+TILE_BLOCKS = "variable string, row0 int, col0 int, values array<int>, year_month string, tile_id string"
+
+
+def write_tile_composites(composites: DataFrame, tasks: DataFrame, path: str) -> None:
+    """Store the composites of ``tasks`` as blocks in the new folder ``path``, by month and tile.
+
+    A task whose scenes have no pixel in its tile gets one block of nodata for each variable, so
+    every task has a folder to register.
+    """
+    spark = composites.sparkSession
+    to_tile_blocks(composites).write.mode("errorifexists").partitionBy("year_month", "tile_id").parquet(path)
+    written = spark.read.schema(TILE_BLOCKS).parquet(path).select("year_month", "tile_id").distinct()
+    empty = F.array(*[F.struct(F.lit(v).alias("variable"), F.lit(0).alias("row0"), F.lit(0).alias("col0"),
+                               F.array_repeat(F.lit(nodata), BLOCK * BLOCK).alias("values")) for v, nodata in NODATA.items()])
+    (tasks.select("year_month", "tile_id").distinct().join(written, ["year_month", "tile_id"], "left_anti")
+     .select("year_month", "tile_id", F.inline(empty))
+     .write.mode("append").partitionBy("year_month", "tile_id").parquet(path))
