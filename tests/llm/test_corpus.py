@@ -3,10 +3,12 @@
 import hashlib
 import re
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from verdant.llm import decontaminate, jobs, licenses, mixing, pii, quality, similarity, tokens, urls, warc
 
 # Extra columns with names that the operators use themselves.
@@ -101,6 +103,36 @@ def test_similarity_compares_what_misses_the_pivot(spark, monkeypatch):
     assert {r.component_id for r in similarity.similar_groups(df).collect()} == {0}
 
 
+def test_unrelated_texts_share_no_parts():
+    """Neither empty parts nor a common line bring texts together that have nothing else in common."""
+    rng, line = np.random.default_rng(5), np.arange(1, 30, dtype=np.uint64) * np.uint64(2**58 + 12345)
+    sets = [np.unique(np.concatenate([line, rng.integers(0, 2**64, n, np.uint64)])) for n in rng.integers(100, 400, 500)]
+    dealing = np.sort(line), *similarity._bands(Fraction(4, 5))
+    shared = Counter(k for s in sets for k in set(similarity._keys(s, *dealing).tolist()))
+    assert sum(n > 1 for n in shared.values()) < 5
+
+
+def test_similar_texts_share_a_part():
+    """Sets at the limit of similarity, with and without common runs, small ones included."""
+    rng = np.random.default_rng(6)
+    for s in (Fraction(4, 5), Fraction(9, 10), Fraction(1, 2)):
+        bands = similarity._bands(s)
+        for n in [*range(1, 60), *rng.integers(60, 1500, 100).tolist()]:
+            runs = rng.integers(0, 2**64, 2 * n, np.uint64)
+            gone = int(n * (1 - s) / (1 + s))  # as many from each side
+            a, b = np.unique(runs[:n]), np.unique(runs[gone:n + gone])
+            assert similarity._linked(a, b, s)
+            for common in (runs[:0], np.sort(runs[::3]), np.sort(runs)):
+                assert np.intersect1d(similarity._keys(a, common, *bands), similarity._keys(b, common, *bands)).size, (s, n)
+
+
+def test_pipeline_drops_copies_with_scattered_edits(spark):
+    text = " ".join(f"w{k}" for k in range(200))
+    copy = _edited(_edited(_edited(_edited(text, 30), 70), 110), 150)
+    df = spark.createDataFrame([(1, text), (2, copy), (3, " ".join(f"v{k}" for k in range(200)))], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, df, "").collect()} == {1, 3}
+
+
 def test_benchmark_passages(spark, docs, texts, empty):
     items = [(1, " ".join(texts[7].split()[100:130])), (2, "one"), (3, ""), (4, None), (None, "two words"), (2, "one")]
     bench = spark.createDataFrame(items, "item_id long, text string")

@@ -3,8 +3,11 @@
 1. Documents of equal run sets form one class; only its smallest id goes on.
 2. Sizes are cut into bands so that two linked documents lie in one band or in neighbours. For
    each band the runs are dealt by hash into more parts than linked documents can have
-   differences, so linked documents have at least one part in common. Documents that share a
-   part, directly or through others, form a tile, and every link lies within a tile.
+   differences, so linked documents have at least one part in common. Spare parts make up for
+   empty ones, which any documents may share; a document with more empty parts than that is dealt
+   again by another hash. Runs that a sample shows to be common are left out at first, as they
+   would tie unrelated documents together. Documents that share a part, directly or through
+   others, form a tile, and every link lies within a tile.
 3. Each tile's documents are compared with its pivot. Links between those that match it add
    nothing; the rest is compared with the whole tile, in blocks.
 4. A comparison first counts the bits in which two bitmaps of hashed runs differ. That bounds
@@ -26,19 +29,26 @@ from verdant.llm.wordhash import SPACED, mixed, word_chunks
 
 BITMAP_WORDS = 16  # of 64 bits
 BLOCK = 1024       # documents compared with as many others at once
+DEALS = 8          # times that runs are dealt before empty parts count as shared
+SAMPLE = 20_000    # documents in which common runs are counted
+COMMON = 5         # documents of the sample that have a common run
+MOST_COMMON = 200_000
 SETS = "n long, set_a long, set_b long"
 
 
-def _bands(similarity: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    """First size of each band, and the number of parts for pairs whose larger set lies in it."""
+def _bands(similarity: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First size of each band, and the numbers of parts and of spare ones for pairs whose larger set lies in it."""
     edges = [1]
     while edges[-1] < 2**40:
         edges.append(-(-edges[-1] * similarity.denominator // similarity.numerator) if edges[-1] > 1 else 2)
         if edges[-1] == edges[-2]:
             edges[-1] += 1
     # Sets of at most m runs with a similarity s differ in at most 2m(1 - s) / (1 + s) runs.
-    parts = [int(2 * (b - 1) * (1 - similarity) / (1 + similarity)) + 1 for b in edges[1:]]
-    return np.array(edges, np.int64), np.array(parts, np.int64)
+    parts = np.array([int(2 * (b - 1) * (1 - similarity) / (1 + similarity)) + 1 for b in edges[1:]], np.int64)
+    # About as many as the smallest sets of such pairs leave empty.
+    empty = parts * np.exp(-float(similarity) ** 2 * np.array(edges[1:]) / parts)
+    spare = np.where(parts > 1, 1.3 * empty + np.sqrt(empty), 0).astype(np.int64)
+    return np.array(edges, np.int64), parts + spare, spare
 
 
 def _run_sets(batch: pa.RecordBatch, size: int):
@@ -63,19 +73,36 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat.view(np.int64)))
 
 
-def _keys(runs: np.ndarray, edges: np.ndarray, parts: np.ndarray) -> np.ndarray:
-    """One key for each part of the set, in its own band and as the smaller partner in the next."""
+def _keys(runs: np.ndarray, common: np.ndarray, edges: np.ndarray, parts: np.ndarray, spare: np.ndarray) -> np.ndarray:
+    """Keys for the parts of the set, in its own band and as the smaller partner in the next.
+
+    Linked sets have more parts in common than there are spare ones. So if either has no more
+    empty parts than that, they share a filled one; else both are dealt again. This holds without
+    the ``common`` runs (sorted) too, which would tie unrelated sets together, so they only take
+    part in the later deals, for sets that have little else.
+    """
     if not len(runs):
         return runs
     own = int(np.searchsorted(edges, len(runs), "right")) - 1
+    rare = runs[np.searchsorted(common, runs, "left") == np.searchsorted(common, runs, "right")]
     out = []
     for band in (own, own + 1):
         m = int(parts[band])
-        part = ((runs >> np.uint64(32)) * np.uint64(m)) >> np.uint64(32)
-        sums = np.zeros(m, np.uint64)
-        at = np.flatnonzero(np.diff(part, prepend=np.uint64(m + 1)))  # runs are sorted, so parts are too
-        sums[part[at].astype(np.int64)] = np.add.reduceat(mixed(runs), at)
-        out.append(mixed(sums + mixed(np.arange(m, dtype=np.uint64) + np.uint64(band << 40))))
+        for deal in range(DEALS):
+            dealt = rare if deal < DEALS // 2 else runs
+            if deal:
+                dealt = np.sort(mixed(dealt + np.uint64(deal)))
+            part = ((dealt >> np.uint64(32)) * np.uint64(m)) >> np.uint64(32)
+            at = np.flatnonzero(np.diff(part, prepend=np.uint64(m + 1)))  # runs are sorted, so parts are too
+            place = np.uint64((band * DEALS + deal) << 40)
+            if len(at):
+                out.append(mixed(np.add.reduceat(mixed(dealt), at) + mixed(part[at] + place)))
+            if m - len(at) <= spare[band]:
+                break
+        else:
+            # Of the empty parts that two sets share, the first has all spare ones after it.
+            empty = np.setdiff1d(np.arange(m, dtype=np.uint64), part[at])
+            out.append(mixed(mixed(empty[:len(empty) - int(spare[band])] + place)))
     return np.concatenate(out)
 
 
@@ -121,6 +148,18 @@ def _tile_links(rest: list, all_rows: list, similarity: Fraction):
                 yield a, b
 
 
+def _common_runs(rows: DataFrame, run_words: int) -> np.ndarray:
+    """Runs that several documents of a sample have, sorted. Which they are changes no result, only the work."""
+    def flat(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([_lists(list(_run_sets(batch, run_words))).flatten()], ["run"])
+
+    sample = rows.sample(min(1.0, SAMPLE / max(rows.count(), 1)), seed=1)
+    found = sample.mapInArrow(flat, "run long").groupBy("run").count().where(F.col("count") >= COMMON)
+    runs = found.orderBy(F.desc("count"), "run").limit(MOST_COMMON).select("run").toArrow()["run"]
+    return np.sort(runs.to_numpy().astype(np.int64).view(np.uint64))
+
+
 def similar_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", run_words: int = 3,
                    similarity: Fraction = Fraction(9, 10)) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``similarity``.
@@ -130,8 +169,8 @@ def similar_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     and empty texts have no runs and stay alone. Ids are whole numbers; rows of equal id are one
     document, linked by any of its texts, and a null id is linked with nothing.
     """
-    edges, parts = _bands(similarity)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    dealing = _common_runs(rows, run_words), *_bands(similarity)
 
     def describe(batches):
         for batch in batches:
@@ -139,7 +178,7 @@ def similar_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
             n = np.array([len(s) for s in sets], np.int64)
             a = np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
             b = np.array([mixed(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, (n, a, b)), _lists([_keys(s, edges, parts) for s in sets])],
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, (n, a, b)), _lists([_keys(s, *dealing) for s in sets])],
                                              ["id", "n", "set_a", "set_b", "keys"])
 
     sets = stored(rows.mapInArrow(describe, f"id long, {SETS}, keys array<long>"), "run-sets")
