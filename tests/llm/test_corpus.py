@@ -177,6 +177,12 @@ def test_personal_data(docs, texts, spark, empty):
     assert [(pii.KINDS[s.kind], t[s.start:s.end]) for s in got[17].formats] == [
         ("card", "4111 1111 1111 1111"), ("email", "a@b.c"), ("email", "_d@e.f"), ("ip", "1.2.3.4"), ("ip", "5.6.7.8"), ("phone", "+1 (555) 123-4567")]
     assert all(s in got[17].spans for s in got[17].formats) and got[0].spans == []
+    # Made-up numbers next to well-formed data, and next to each other.
+    lines = ["call +1 (826) 555-4081 190.137.223.204", "10.0.0.12 (555) 123-4567", "phone: (555) 123-4567 (555) 987-6543"]
+    near = {r.doc_id: [lines[r.doc_id][s.start:s.end] for s in r.spans] for r in pii.find_personal_data(
+        spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"), model).collect()}
+    assert near[0] == ["+1 (826) 555-4081", "190.137.223.204"] and near[1] == ["10.0.0.12", "(555) 123-4567"]
+    assert "".join(near[2]).replace(" ", "") == "(555)123-4567(555)987-6543"
     # Made-up examples that the model did not see.
     fresh = model.score(pii.example_spans(spark, 9000).where("id >= 6000"))
     right = fresh.selectExpr(f"avg(int((probability >= {model.threshold}) = (label = 1))) a").first().a

@@ -32,6 +32,8 @@ CANDIDATES = {
     "number": r"(?<![0-9])[+(]?[0-9][0-9()./\x20-]{5,}[0-9]",
     "secret": r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/=-]{16,}+",
 }
+# A stretch of digits may hold several numbers, so what looks like one telephone number is proposed too.
+SHORTER = {"number": r"(?<![0-9+(])(?:\+?[0-9]{1,3}[\x20.-]?)?(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![0-9])"}
 KINDS = [*FORMATS, *CANDIDATES]
 CONTEXT = 24  # characters before a span
 
@@ -74,6 +76,21 @@ def _valid(kind: str, match: Column) -> Column:
     }[kind]
 
 
+def _without_formats(text: Column) -> Column:
+    """The text with line ends in place of all well-formed data, so that every other character keeps its place."""
+    def blanked(kind: str, text: Column) -> Column:
+        return with_value(text, lambda t: F.when(t.rlike(FORMATS[kind]), blanks(kind, t)).otherwise(t))
+
+    def blanks(kind: str, text: Column) -> Column:
+        gaps, hits = F.split(text, FORMATS[kind]), F.regexp_extract_all(text, F.lit(FORMATS[kind]), F.lit(0))
+        blank = F.transform(hits, lambda h: F.when(_valid(kind, h), F.repeat(F.lit("\n"), F.length(h))).otherwise(h))
+        return F.array_join(F.flatten(F.zip_with(gaps, blank, lambda g, b: F.array(g, F.coalesce(b, F.lit(""))))), "")
+
+    for kind in ("phone", "card", "ip", "email"):  # the widest first
+        text = blanked(kind, text)
+    return text
+
+
 def _features(spans: DataFrame) -> DataFrame:
     """Format and context of each ``match, before`` as numbers."""
     m, before = F.col("match"), F.lower("before")
@@ -151,33 +168,38 @@ def find_personal_data(docs: DataFrame, model: SpanModel, *, id_col: str = "doc_
     text = F.col("t")
     hints = {"email": text.contains("@"), "phone": text.contains("+")}
 
-    def matches(kind: str, pattern: str) -> Column:
+    def matches(kind: str, pattern: str, text: Column = text) -> Column:
         empty = F.array().cast("array<struct<start: bigint, end: bigint, match: string, before: string>>")
         return F.when(hints.get(kind, text.rlike("[0-9]") if kind != "secret" else F.lit(True)), find_spans(text, pattern)).otherwise(empty)
 
-    def placed(kind: str) -> Column:
-        return F.transform(F.filter(kind, lambda s: _valid(kind, s["match"])),
+    none = F.array().cast("array<struct<start: bigint, kind: int, end: bigint>>")
+
+    def placed(kind: str, found: Column) -> Column:
+        return F.transform(F.filter(found, lambda s: _valid(kind, s["match"])),
                            lambda s: F.struct(s["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), s["end"].alias("end")))
 
     texts = stored(
         docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("t"))
-        .select("row", "doc_id", *[matches(k, p).alias(k) for k, p in {**FORMATS, **CANDIDATES}.items()])
-        .select("row", "doc_id", F.array_sort(F.concat(*[placed(k) for k in FORMATS])).alias("formats"), *CANDIDATES), "spans")
+        .select("row", "doc_id", "t", F.array_sort(F.concat(*[F.coalesce(placed(k, matches(k, p)), none) for k, p in FORMATS.items()])).alias("formats"))
+        .withColumn("rest", F.when(F.size("formats") > 0, _without_formats(text)).otherwise(text))
+        .select("row", "doc_id", "formats", *[matches(k, p, F.col("rest")).alias(k) for k, p in CANDIDATES.items()],
+                *[matches(k, p, F.col("rest")).alias(f"shorter_{k}") for k, p in SHORTER.items()]), "spans")
     proposed = None
-    for kind in CANDIDATES:
-        rows = texts.where(F.size(kind) > 0).select("row", F.lit(KINDS.index(kind)).alias("kind"), F.inline(kind))
+    for name, kind in [*((k, k) for k in CANDIDATES), *((f"shorter_{k}", k) for k in SHORTER)]:
+        rows = texts.where(F.size(name) > 0).select("row", F.lit(KINDS.index(kind)).alias("kind"), F.inline(name))
         proposed = rows if proposed is None else proposed.unionByName(rows)
     chosen = model.score(proposed).where(F.col("probability") >= model.threshold).select("row", "start", "kind", "end")
-    known = texts.where(F.size("formats") > 0).select("row", F.inline("formats"))
-
-    # A proposed span counts only where no well-formed one, and no chosen one before it, overlaps.
-    fixed = F.col("kind") < len(FORMATS)
-    before = W.partitionBy("row").orderBy("start", "kind", "end").rowsBetween(W.unboundedPreceding, -1)
-    after = W.partitionBy("row").orderBy(F.desc("start"), F.desc("kind"), F.desc("end")).rowsBetween(W.unboundedPreceding, -1)
-    free = (F.coalesce(F.max("end").over(before), F.lit(0)) <= F.col("start")) & (
-        F.coalesce(F.min(F.when(fixed, F.col("start"))).over(after), F.lit(2**62)) >= F.col("end"))
-    more = (known.unionByName(chosen).withColumn("free", free).where(~fixed & F.col("free")).groupBy("row")
-            .agg(F.collect_list(F.struct("start", "kind", "end")).alias("more")))
+
+    # Of chosen spans that overlap, the first counts, and then the next that it leaves free. Only
+    # spans that count block others, so each group of overlapping ones is gone through in order.
+    before = W.partitionBy("row").orderBy("start", "end", "kind").rowsBetween(W.unboundedPreceding, -1)
+    groups = (chosen.distinct().withColumn("apart", F.coalesce(F.max("end").over(before), F.lit(0)) <= F.col("start"))
+              .withColumn("group", F.sum(F.col("apart").cast("int")).over(before.rowsBetween(W.unboundedPreceding, W.currentRow)))
+              .groupBy("row", "group").agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind"))).alias("found")))
+    counted = F.aggregate("found", none, lambda out, s: F.when(
+        F.coalesce(F.try_element_at(out, F.lit(-1))["end"], F.lit(0)) <= s["start"],
+        F.concat(out, F.array(F.struct(s["start"], s["kind"], s["end"])))).otherwise(out))
+    more = groups.select("row", counted.alias("counted")).groupBy("row").agg(F.flatten(F.collect_list("counted")).alias("more"))
     return texts.join(more, "row", "left").select(
         "doc_id", "formats", F.when(F.col("more").isNull(), F.col("formats")).otherwise(F.array_sort(F.concat("formats", "more"))).alias("spans"))
 
