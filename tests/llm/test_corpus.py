@@ -243,4 +243,8 @@ def test_lists_apply_at_fetch_time(spark):
         (6, 'http://ok.example/forum/1', timestamp'2024-05-01'), (7, 'http://ok.example/', timestamp'2024-05-01'), (8, null, null), (8, 'nonsense', null) AS t(id, url, at)""")
     rows = urls.match_lists(captures, entries, id_col="id", url_col="url", time_col="at").collect()
     assert len(rows) == 9 and {r.id: r.lists for r in rows if r.lists} == {1: ["ads"], 4: ["ads"], 6: ["x"]}
+    deep = spark.sql("SELECT 'ads' list, 'h.example/a/b/c/d/e' pattern, true active, timestamp'2024-01-01' changed_at")
+    pages = spark.sql("""SELECT * FROM VALUES (1, 'http://h.example/a/b/c/d/e/f.html', timestamp'2024-05-01'),
+        (2, 'http://h.example/a/b/c/d', timestamp'2024-05-01') AS t(id, url, at)""")
+    assert {r.id: r.lists for r in urls.match_lists(pages, deep, id_col="id", url_col="url", time_col="at").collect()} == {1: ["ads"], 2: []}
     assert urls.match_lists(captures.limit(0), entries, id_col="id", url_col="url", time_col="at").count() == 0

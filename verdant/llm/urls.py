@@ -29,14 +29,18 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
             .select("list", "pattern", F.col("changed_at").alias("since"), "until"))
 
 
-def address_patterns(url: Column) -> Column:
-    """All patterns that cover an address: its host, each parent domain, and the host with each folder."""
+def address_patterns(url: Column, depths: list[int]) -> Column:
+    """All patterns that cover an address: its host, each parent domain, and the host with its first folders.
+
+    ``depths`` says how many folders patterns have.
+    """
     address = F.regexp_extract(F.lower(url), r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)(?::[0-9]*)?([^?#]*)", 1)
     path = F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)", 1)
     labels = F.split(F.regexp_replace(address, r"\.$", ""), r"\.")
     domains = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
     folders = F.filter(F.split(F.lower(path), "/"), lambda p, i: (i > 0) & (p != ""))
-    paths = F.transform(F.slice(folders, 1, 3), lambda _, i: F.concat_ws("/", F.get(domains, 0), F.array_join(F.slice(folders, 1, i + 1), "/")))
+    paths = F.transform(F.filter(F.array(*map(F.lit, depths)).cast("array<int>"), lambda d: d <= F.size(folders)),
+                        lambda d: F.concat_ws("/", F.get(domains, 0), F.array_join(F.slice(folders, 1, d), "/")))
     return F.when(address == "", F.array().cast("array<string>")).otherwise(F.array_distinct(F.concat(domains, paths)))
 
 
@@ -45,13 +49,15 @@ def match_lists(captures: DataFrame, entries: DataFrame, *, id_col: str, url_col
 
     One row per input row; both arrays are sorted, and empty where nothing matches or the
     address or time is null. All intervals of a pattern travel as one row, so a busy host joins
-    each capture with one row, however often its entry changed. Folders count up to depth three.
+    each capture with one row, however often its entry changed.
     """
     intervals = stored(validity_intervals(entries).groupBy("pattern").agg(
         F.collect_list(F.struct("list", "since", "until")).alias("periods")), "list-intervals")
     rows = stored(captures.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(url_col).alias("url"),
                                   F.col(time_col).alias("fetched_at")), "captures")
-    keys = rows.select("row", "fetched_at", F.explode(address_patterns(F.col("url"))).alias("pattern"))
+    folders = intervals.select(F.regexp_count("pattern", F.lit("/")).alias("n")).where("n > 0").distinct()
+    depths = sorted(r.n for r in folders.collect())
+    keys = rows.select("row", "fetched_at", F.explode(address_patterns(F.col("url"), depths)).alias("pattern"))
     active = F.filter("periods", lambda p: (p["since"] <= F.col("fetched_at")) & (p["until"].isNull() | (F.col("fetched_at") < p["until"])))
     found = (keys.join(small_side(intervals), "pattern").withColumn("periods", active).where(F.size("periods") > 0)
              .groupBy("row").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("periods.list")))).alias("lists"),
