@@ -133,6 +133,21 @@ def test_pipeline_drops_copies_with_scattered_edits(spark):
     assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, df, "").collect()} == {1, 3}
 
 
+def test_pipeline_keeps_documents_without_id(spark):
+    good = [_text(k, 120) for k in (41, 42)]
+    df = spark.createDataFrame([(None, good[0], "a"), (None, good[1], "a"), (None, good[1], "a"), (2**63 - 1, "short", "a")],
+                               "doc_id long, text string, source string")
+    seen = []
+
+    def first_of_each(spark, docs, tables_dir):
+        seen.extend(r.doc_id for r in docs.collect())
+        return similarity.one_of_each_group(docs)
+
+    kept = corpus_pipeline.with_ids(first_of_each)(spark, df, "")
+    assert kept.columns == df.columns and len(set(seen)) == 4 and None not in seen
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(0, good[0]), (0, good[1]), (2**63 - 1, "short")])
+
+
 def test_benchmark_passages(spark, docs, texts, empty):
     items = [(1, " ".join(texts[7].split()[100:130])), (2, "one"), (3, ""), (4, None), (None, "two words"), (2, "one")]
     bench = spark.createDataFrame(items, "item_id long, text string")
