@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.llm import chat, decontaminate, licenses, mixing, pii, quality, similarity, tokens, urls, warc
+from verdant.llm import chat, decontaminate, licenses, manifest, mixing, phrases, pii, quality, similarity, tokens, urls, warc
 from verdant.llm.common import scratch_path
 
 
@@ -107,3 +107,14 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [count(kind, name) for kind, name in enumerate(pii.FORMATS)]
     return found.select("doc_id", *counts, F.sha2(pii.span_list(F.col("formats")), 256).alias("base_sha256"),
                         pii.span_list(F.col("spans")).alias("spans"))
+
+
+def checked_documents(docs: DataFrame) -> DataFrame:
+    """Manifest of all documents by language, and whether each ``received_text`` still fits its root."""
+    return manifest.check_documents(docs, ["doc_id", "source", "lang", "n_chars", "text"], tree_col="lang", id_col="doc_id",
+                                    received={"text": "received_text"})
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language in all documents."""
+    return phrases.find_phrases(_table(spark, tables_dir, "documents"))

@@ -15,16 +15,18 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
-def _table(separators: list[int]) -> np.ndarray:
+def separator_table(separators: list[int], zero: int = 0) -> np.ndarray:
+    """A table of bytes that makes ``separators`` zero; a zero character becomes ``zero``."""
     table = _LOWER.copy()
+    table[0] = zero
     table[separators] = 0
     return table
 
 
 # Words between ASCII white space, and words of letters, digits and non-ASCII characters.
-SPACED = _table([0x20, *range(0x09, 0x0E)])
-SPACED[0] = 1  # a zero character belongs to a word
-ALNUM = _table([b for b in range(128) if not chr(b).isalnum()])
+# A zero character belongs to a word between white space; it becomes 255, which UTF-8 never uses.
+SPACED = separator_table([0x20, *range(0x09, 0x0E)], zero=255)
+ALNUM = separator_table([b for b in range(128) if not chr(b).isalnum()])
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(int(_STEP), -1, 2**64))
@@ -51,10 +53,10 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 class Words:
     """Words of a few texts: ``hashes``, byte spans ``starts`` and ``ends`` in ``data``, and
-    ``first``, where text i has the words ``first[i]`` to ``first[i + 1]``."""
+    ``first``, where text i has the words ``first[i]`` to ``first[i + 1]``. ``raw`` are the texts as they came."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, table: np.ndarray):
-        self.data = table[data]
+        self.raw, self.data = data, table[data]
         inside = self.data != 0
         begins, finishes = inside.copy(), inside.copy()
         begins[1:] &= ~inside[:-1]
