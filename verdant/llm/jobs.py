@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.llm import chat, decontaminate, licenses, manifest, mixing, phrases, pii, quality, similarity, tokens, urls, warc
+from verdant.llm import chat, decontaminate, licenses, manifest, mixing, neighbours, phrases, pii, quality, similarity, tokens, urls, warc
 from verdant.llm.common import scratch_path
 
 
@@ -118,3 +118,9 @@ def checked_documents(docs: DataFrame) -> DataFrame:
 def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2,000 strongest phrases of each language in all documents."""
     return phrases.find_phrases(_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding among all embeddings."""
+    rows = _table(spark, tables_dir, "embeddings")
+    return neighbours.nearest(rows, rows.where(F.col("vec_id") % 100 == 0))
