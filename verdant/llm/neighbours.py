@@ -66,12 +66,12 @@ def _distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
 class _Hashing:
     """Random lines and bucket widths of all tables, the same for equal seeds."""
 
-    def __init__(self, dims: int, lines: int, width: float, distance: float, seed: int):
+    def __init__(self, dims: int, lines: int, width: float, distance: float, seed: int, max_probes: int):
         rng = np.random.default_rng(seed)
         self.lines = rng.normal(size=(TABLES, dims, lines))
         self.shift = rng.uniform(0, width, (TABLES, lines))
         self.odd = rng.integers(1, 2**63, lines, np.int64) | 1
-        self.width, self.distance = width, distance
+        self.width, self.distance, self.max_probes = width, distance, max_probes
 
     def places(self, vectors: np.ndarray, table: int) -> np.ndarray:
         return (vectors @ self.lines[table] + self.shift[table]) / self.width
@@ -92,7 +92,7 @@ class _Hashing:
             # The best ways over all lines begin with the best ways over the first ones.
             both = (best[:, None] * chance).ravel()
             ways = (bucket[:, None] + (own[line].astype(np.int64) + steps) * self.odd[line]).ravel()
-            order = np.argsort(-both, kind="stable")[:MAX_PROBES]
+            order = np.argsort(-both, kind="stable")[:self.max_probes]
             best, bucket = both[order], ways[order]
         enough = int(np.searchsorted(np.cumsum(best), wanted)) + 1
         return bucket[:enough] if enough <= len(best) else None
@@ -148,7 +148,7 @@ def nearest(rows: DataFrame, queries: DataFrame, *, id_col: str = "vec_id", vect
     # Projections of vectors that far apart fill about so many buckets of a line.
     filled = max(usual / math.sqrt(2) * math.sqrt(2 * math.pi * math.e) / width, 1.5)
     lines = max(0, round(math.log(max(total / BUCKET_ROWS, 1)) / math.log(filled)))
-    hashing = _Hashing(dims, lines, width, distance, seed)
+    hashing = _Hashing(dims, lines, width, distance, seed, MAX_PROBES)
     wanted = 1 - (1 - RECALL) ** (1 / TABLES)
 
     def place(batches):
