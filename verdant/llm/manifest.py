@@ -128,9 +128,9 @@ def check_documents(docs: DataFrame, fields: list[str], *, tree_col: str, id_col
     tops = stored(ranked(subroots.select(F.lit("").alias("tree"), F.col("tree").alias("name"), F.col("n").alias("leaves"), "digest"), "name"), "subroots")
     top_levels, root = build_tree(tops)
     no_path = F.array().cast("array<struct<before:string,after:string>>")
-    found = prove(tops, root.withColumn("path", no_path), top_levels).select(
-        F.col("name").alias("tree"), F.col("leaves").alias("n"), "digest", "path")
-    proven = prove(leaves, found, levels).join(small_side(subroots.select("tree", F.col("digest").alias("subroot"))), "tree").join(
+    found = stored(prove(tops, root.withColumn("path", no_path), top_levels).select(
+        F.col("name").alias("tree"), F.col("leaves").alias("n"), "digest", "path"), "subroot-paths")
+    proven = prove(leaves, found, levels).join(small_side(found.select("tree", F.col("digest").alias("subroot"))), "tree").join(
         F.broadcast(root.select(F.col("digest").alias("root"))))  # one row
     siblings = F.array_join(F.transform(F.reverse("path"), lambda s: F.concat(s["before"], s["after"])), "")
     return proven.select("doc_id", F.col("digest").alias("leaf"), "subroot", "root", digest(siblings).alias("proof_sha256"),
