@@ -7,8 +7,8 @@
 3. A neighbour's projections differ from the query's by known odds. So a query visits its own bucket and
    perturbed ones in the order of their odds of holding a neighbour, until these add up to what the
    table has to contribute. A query that would have to visit too many is compared with all vectors.
-4. Queries and vectors meet in their buckets, large ones in blocks. The candidates of all tables are
-   merged by exact distance.
+4. Queries and vectors meet in regions of several buckets, where a query sees those that it visits. The
+   candidates of all regions and tables are merged by exact distance.
 """
 
 from __future__ import annotations
@@ -26,7 +26,9 @@ TABLES = 2
 RECALL = 0.97          # odds of a neighbour to lie in one of the visited buckets
 SAMPLE = 64            # queries that tell how far neighbours lie
 BUCKET_ROWS = 256      # vectors in a bucket, on average
-BLOCK_ROWS = 4096      # of a bucket, compared at once
+BLOCK_ROWS = 4096      # of a bucket, and queries that see it at once
+QUERIES = 64           # whose distances are computed together
+REGION_ROWS = 65_536   # vectors of several buckets that one task holds
 MAX_PROBES = 4096      # buckets that a query visits in one table
 REACH = 2              # buckets to either side of the query's own, on each line
 SHARES = 64            # parts of a group of equal vectors when its smallest ids are found
@@ -92,8 +94,12 @@ class _Hashing:
             # The best ways over all lines begin with the best ways over the first ones.
             both = (best[:, None] * chance).ravel()
             ways = (bucket[:, None] + (own[line].astype(np.int64) + steps) * self.odd[line]).ravel()
-            order = np.argsort(-both, kind="stable")[:self.max_probes]
-            best, bucket = both[order], ways[order]
+            if len(both) > self.max_probes:
+                top = np.argpartition(-both, self.max_probes)[:self.max_probes]
+                both, ways = both[top], ways[top]
+            best, bucket = both, ways
+        order = np.argsort(-best, kind="stable")
+        best, bucket = best[order], bucket[order]
         enough = int(np.searchsorted(np.cumsum(best), wanted)) + 1
         return bucket[:enough] if enough <= len(best) else None
 
@@ -170,37 +176,53 @@ def nearest(rows: DataFrame, queries: DataFrame, *, id_col: str = "vec_id", vect
 
     bucket = ["table", "bucket"]
     placed = vectors.select("v", "first", "vec").mapInArrow(place, f"table long, bucket long, v long, first long, vec {vectors.schema['vec'].dataType.simpleString()}")
-    sizes = stored(placed.groupBy(*bucket).count(), "buckets")
+    sizes = stored(placed.groupBy(*bucket).agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks")), "buckets")
     probes = stored(ask.select("q", "vec").mapInArrow(probe, "q long, table long, bucket long"), "probes")
     # A query that would visit too many buckets gets all of the first table, dealt over many tasks.
     share = F.pmod(F.xxhash64("bucket"), F.lit(SHARES))
     every = probes.where("table is null").select("q", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SHARES - 1).cast("long"))).alias("share")).join(
         sizes.where("table = 0").withColumn("share", share), "share").select("q", *bucket)
     visits = probes.where("table is not null").unionByName(every)
-    # Large buckets and many visits to one are cut into blocks, and every block of one meets every one of the other.
-    grid = sizes.join(visits.groupBy(*bucket).agg(F.count(F.lit(1)).alias("visits")), bucket).select(
-        *bucket, F.ceil(F.col("count") / BLOCK_ROWS).alias("blocks"), F.ceil(F.col("visits") / BLOCK_ROWS).alias("rounds"))
+
+    # Regions hold many buckets, so a query gets one list of candidates from each; a large bucket is
+    # cut into blocks that lie in several regions. Many queries of one region are cut into rounds.
+    regions = max(spark.sparkContext.defaultParallelism, -(-total // REGION_ROWS))
+    region = F.pmod(F.xxhash64("bucket", "block"), F.lit(regions)).alias("region")
+    code = F.xxhash64(F.lit(2), "bucket", "block").alias("code")
 
     def all_of(n: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
 
-    here = placed.join(grid, bucket).select(*bucket, F.pmod(F.xxhash64("v"), "blocks").alias("block"), all_of("rounds").alias("round"), "v", "first", "vec")
-    there = visits.join(grid, bucket).select(*bucket, all_of("blocks").alias("block"), F.pmod(F.xxhash64("q"), "rounds").alias("round"), "q").join(
+    calls = stored(visits.join(sizes, bucket).select("q", *bucket, all_of("blocks").alias("block")).select("q", "table", region, code)
+                   .groupBy("q", "table", "region").agg(F.collect_list("code").alias("codes")), "visits")
+    rounds = calls.groupBy("table", "region").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("rounds"))
+    here = placed.join(sizes, bucket).withColumn("block", F.pmod(F.xxhash64("v"), "blocks")).select("table", region, code, "v", "first", "vec").join(
+        rounds, ["table", "region"]).select("table", "region", all_of("rounds").alias("round"), "code", "v", "first", "vec")
+    there = calls.join(rounds, ["table", "region"]).select("table", "region", F.pmod(F.xxhash64("q"), "rounds").alias("round"), "q", "codes").join(
         ask.select("q", "vec"), "q")
 
     def compare(rows: pa.Table, visitors: pa.Table) -> pa.Table:
         out = []
         if len(rows) and len(visitors):
-            ids, firsts, vecs = rows["v"].to_numpy(), rows["first"].to_numpy(), _matrix(rows["vec"])
-            for q, vec in zip(visitors["q"].to_pylist(), _matrix(visitors["vec"])):
-                found = _distances(vecs, vec)
-                # All that tie with the last one stay: ids decide later.
-                at = np.flatnonzero(found <= np.partition(found, k)[k]) if len(found) > k + 1 else np.arange(len(found))
-                out.append((np.full(len(at), q), ids[at], firsts[at], found[at]))
+            rows = rows.sort_by("code")
+            codes, ids, firsts, vecs = rows["code"].to_numpy(), rows["v"].to_numpy(), rows["first"].to_numpy(), _matrix(rows["vec"])
+            asked, squares = _matrix(visitors["vec"]), np.square(vecs).sum(axis=1)
+            for i, (q, wanted) in enumerate(zip(visitors["q"].to_pylist(), visitors["codes"])):
+                if i % QUERIES == 0:
+                    # Distances by a matrix product are fast but rounded, so they only choose what is measured.
+                    rough = squares - 2 * asked[i:i + QUERIES] @ vecs.T
+                wanted = wanted.values.to_numpy()
+                begin, end = np.searchsorted(codes, wanted, "left"), np.searchsorted(codes, wanted, "right")
+                seen = np.concatenate([np.arange(a, b) for a, b in zip(begin.tolist(), end.tolist())])
+                if len(seen) > k + 1:
+                    near = rough[i % QUERIES][seen]
+                    seen = seen[near <= np.partition(near, k)[k] + 1e-9 * (squares.max() + np.square(asked[i]).sum())]
+                found = _distances(vecs[seen], asked[i])
+                out.append((np.full(len(seen), q), ids[seen], firsts[seen], found))
         columns = [np.concatenate(c) for c in zip(*out)] if out else [*np.zeros((3, 0), np.int64), np.zeros(0)]
         return pa.table(dict(zip(("q", "v", "first", "score"), columns)))
 
-    keys = [*bucket, "block", "round"]
+    keys = ["table", "region", "round"]
     met = here.groupBy(*keys).cogroup(there.groupBy(*keys)).applyInArrow(compare, "q long, v long, first long, score double")
     best = F.row_number().over(W.partitionBy("q").orderBy("score", "first", "v"))
     near = met.dropDuplicates(["q", "v"]).withColumn("r", best).where(F.col("r") <= k + 1).join(vectors.select("v", "ids"), "v")
