@@ -2,8 +2,10 @@
 
 import re
 from collections import Counter, defaultdict
+from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from verdant.llm import phrases
@@ -59,10 +61,14 @@ def test_phrases(spark, monkeypatch, held):
     assert phrases.find_phrases(df.limit(0)).count() == 0
 
 
-def test_words_of_equal_hash_stay_apart():
-    """Made up for the test: all words of the text get the same hash."""
-    import pyarrow as pa
-    (_, words), = word_chunks(pa.array(["b a b ccc"]), SPACED)
-    words.hashes[:] = 5
-    number, texts = phrases._word_numbers(words)
-    assert [texts[i].as_py() for i in number] == [b"b", b"a", b"b", b"ccc"]
+def test_runs_of_equal_fingerprint_stay_apart():
+    runs = np.array([5, 5, 5, 9, 5], np.uint64)
+    merged = phrases._merged(runs, np.array([2, 1, 2, 1, 1], np.uint32), None, np.arange(5, dtype=np.uint64)[::-1])
+    assert [x.tolist() for x in merged] == [[5, 5, 9], [1, 2, 1], [2, 2, 1], [0, 2, 1]]
+
+
+def test_words_have_two_fingerprints():
+    """Both tell words apart, wherever these stand."""
+    (_, words), = word_chunks(pa.array(["b a b ccc", "ccc b cc"]), SPACED)
+    for hashes in (words.hashes, phrases._second(words)):
+        assert np.unique(hashes, return_inverse=True)[1].tolist() in [list(map(dict(zip("bacd", p)).get, "babccbd")) for p in permutations(range(4))]

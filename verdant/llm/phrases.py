@@ -2,24 +2,27 @@
 
 1. Texts are read once for each length of phrase, up to the last two. Prefix polynomials give every run of
    words a 64-bit fingerprint. A task counts its fingerprints before it passes them on, as sorted
-   arrays that are dealt by range, and keeps those that are frequent.
+   arrays that are dealt by range, each with a pointer to one occurrence. The frequent ones are kept.
 2. A phrase is only as frequent as its parts. So a run is counted only if both runs one word shorter
    passed the round before. They are looked up in a bitmap of bounded size; where it errs, a run is
    counted in vain, and none is lost.
-3. A last reading cuts frequent runs out of the texts. Within a piece of text, equal fingerprints share a
-   pointer to their first place, where the words are cut; each word is compared with the one it
-   stands for. The phrases are counted anew by their text, so a collision of fingerprints has no effect.
+3. Runs of equal fingerprint are told apart by a second one, made from the bytes of their words in another
+   way. Pointers prefer the same texts, so the phrases are cut out of a small part of the corpus. What
+   is cut must have both fingerprints again.
 4. What is left, frequent phrases only, is scored and ranked with joins.
 """
 
 from __future__ import annotations
 
+import zlib
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window as W
 from pyspark.sql import functions as F
 
+from verdant.functions.joins import small_side
 from verdant.llm.common import stored
 from verdant.llm.wordhash import Words, mixed, separator_table, word_chunks
 
@@ -31,11 +34,13 @@ LONGEST = 5
 MIN_COUNT = 100
 TOP = 2000
 ABSORBED = 100                 # percent of a phrase's places that a longer one must cover to replace it
-HELD_RUNS = 4_000_000          # fingerprints that a task counts at once
+HELD_RUNS = 2_000_000          # fingerprints that a task counts at once
 PART_BYTES = 16 * 1024**2      # text whose fingerprints form one part of the count
 FILTER_BITS = 2**29            # of the bitmap, at most
 SLICE_BITS = 2**20
 NO_LANG = "und"
+PLACE_BITS = 30                # of a pointer: which word of the text; the others are the first bits of the text's hash
+_BYTE_CODES = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
 def _piece(words: Words) -> np.ndarray:
@@ -87,129 +92,128 @@ def _bitmap(frequent: DataFrame) -> np.ndarray:
     return out
 
 
+def _seeded(words: Words, seed: np.ndarray, size: int) -> np.ndarray:
+    runs = words.runs(size)
+    return mixed(runs ^ seed[:len(runs)])
+
+
+def _second(words: Words) -> np.ndarray:
+    """Another hash of each word, from sums instead of polynomials of its bytes."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_CODES[words.data], dtype=np.uint64)])
+    return mixed(sums[words.ends] - sums[words.starts])
+
+
+def _second_of_runs(second: np.ndarray, size: int) -> np.ndarray:
+    n = max(len(second) - size + 1, 0)
+    return (mixed(sum(second[k:k + n] * np.uint64(2 * k + 1) for k in range(size))) >> np.uint64(32)).astype(np.uint32)
+
+
+def _merged(runs: np.ndarray, second: np.ndarray, counts: np.ndarray | None, pointers: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each different run once: with its second fingerprint, how often it occurs, and its smallest pointer."""
+    order = np.argsort(runs)
+    new = np.diff(runs[order], prepend=~runs[order[:1]]) != 0
+    if ((np.diff(second[order], prepend=np.uint32(0)) != 0) & ~new).any():
+        order = np.lexsort((second, runs))  # different runs share a fingerprint
+        new |= np.diff(second[order], prepend=np.uint32(0)) != 0
+    first = np.flatnonzero(new)
+    total = np.diff(first, append=len(runs)) if counts is None else np.add.reduceat(counts[order].astype(np.int64), first)
+    return runs[order][first], second[order][first], total, np.minimum.reduceat(pointers[order], first)
+
+
 def _frequent_runs(docs: DataFrame, sizes: tuple[int, ...], known, parts: int, min_count: int) -> DataFrame:
-    """Fingerprints ``run`` of all runs of these sizes that occur often enough.
+    """``size, run, second, f, pointer`` of all runs of these sizes that occur often enough.
 
-    ``known`` is the broadcast filter of the runs one word shorter than the smallest size, or none.
+    ``known`` is the broadcast filter of the runs one word shorter than the smallest size. Without it,
+    there is also a row of size 0 for each ``lang``, with its number of words.
     """
     width = max(parts.bit_length() - 1, 1)
+    kinds = {"size": pa.int64(), "part": pa.int64(), "runs": pa.binary(), "second": pa.binary(), "counts": pa.binary(), "pointers": pa.binary()}
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds.values())], list(kinds))
 
-    def packed(held: list[np.ndarray]):
-        runs, counts = np.unique(np.concatenate(held), return_counts=True)
-        edges = np.searchsorted(runs, np.arange(1 << width, dtype=np.uint64) << np.uint64(64 - width)).tolist() + [len(runs)]
-        rows = [(p, runs[a:b].tobytes(), counts[a:b].astype(np.uint32).tobytes()) for p, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
-        part, run, count = zip(*rows)
-        return pa.RecordBatch.from_arrays([pa.array(part, pa.int64()), pa.array(run, pa.binary()), pa.array(count, pa.binary())], ["part", "runs", "counts"])
+    def packed(held: dict[int, list]):
+        for size, found in held.items():
+            if found:
+                runs, second, counts, pointers = _merged(*(np.concatenate(x) if i != 2 else None for i, x in enumerate(zip(*found))))
+                edges = np.searchsorted(runs, np.arange(1 << width, dtype=np.uint64) << np.uint64(64 - width)).tolist() + [len(runs)]
+                yield batch_of([(size, p, runs[a:b].tobytes(), second[a:b].tobytes(), counts[a:b].astype(np.uint32).tobytes(), pointers[a:b].tobytes())
+                                for p, (a, b) in enumerate(zip(edges, edges[1:])) if a < b])
 
     def count(batches):
         passes = known and _Filter(known.value)
-        held, n = [], 0
+        held, n, of_lang = {size: [] for size in sizes}, 0, {}
         for batch in batches:
-            seeds = _lang_seeds(batch.column(0).to_pylist())
+            langs = batch.column(0).to_pylist()
+            seeds, keys = _lang_seeds(langs), batch.column(2).to_numpy().view(np.uint64) >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS)
             for row, words in word_chunks(batch.column(1), PHRASE_WORDS):
-                piece = _piece(words)
-                seed = np.repeat(seeds[row:row + len(words.first) - 1], np.diff(words.first))
+                piece, second, lengths = _piece(words), _second(words), np.diff(words.first)
+                seed, pointer = (np.repeat(x[row:row + len(lengths)], lengths) for x in (seeds, keys))
+                pointer += (np.arange(len(pointer)) - np.repeat(words.first[:-1], lengths)).astype(np.uint64)
+                if not passes:
+                    for lang, length in zip(langs[row:], lengths.tolist()):
+                        of_lang[lang] = of_lang.get(lang, 0) + length
                 shorter = passes and passes(_seeded(words, seed, sizes[0] - 1))
                 for size in sizes:
                     keep = _within(piece, size)
                     for k in range(size - sizes[0] + 2 if passes else 0):
                         keep &= shorter[k:k + len(keep)]
                     if keep.any():
-                        held.append(_seeded(words, seed, size)[keep])
-                        n += len(held[-1])
+                        held[size].append((_seeded(words, seed, size)[keep], _second_of_runs(second, size)[keep], None, pointer[:len(keep)][keep]))
+                        n += int(keep.sum())
                 if n > HELD_RUNS:
-                    yield packed(held)
-                    held, n = [], 0
-        if held:
-            yield packed(held)
+                    yield from packed(held)
+                    held, n = {size: [] for size in sizes}, 0
+        yield from packed(held)
+        if of_lang:
+            yield batch_of([(0, zlib.crc32(lang.encode()), lang.encode(), b"", np.int64(length).tobytes(), b"") for lang, length in of_lang.items()])
 
     def add(table: pa.Table) -> pa.Table:
-        runs = np.frombuffer(b"".join(table["runs"].to_pylist()), np.uint64)
-        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32)
-        order = np.argsort(runs, kind="stable")
-        runs = runs[order]
-        first = np.flatnonzero(np.diff(runs, prepend=~runs[:1]))
-        total = np.add.reduceat(counts[order].astype(np.int64), first)
-        return pa.table({"run": runs[first][total >= min_count].view(np.int64)})
-
-    counted = docs.mapInArrow(count, "part long, runs binary, counts binary")
-    return stored(counted.groupBy("part").applyInArrow(add, "run long"), "frequent-runs")
-
-
-def _seeded(words: Words, seed: np.ndarray, size: int) -> np.ndarray:
-    runs = words.runs(size)
-    return mixed(runs ^ seed[:len(runs)])
-
-
-def _bytes_of(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The bytes of several spans, one after the other."""
-    ends = np.cumsum(sizes)
-    return data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)]
-
-
-def _word_numbers(words: Words) -> tuple[np.ndarray, pa.Array]:
-    """A number for each word, equal only for equal words, and the words by number."""
-    sizes = words.ends - words.starts
-    _, first, number = np.unique(words.hashes, return_index=True, return_inverse=True)
-    same = first[number]
-    if not np.array_equal(sizes[same], sizes) or not np.array_equal(
-            _bytes_of(words.data, words.starts[same], sizes), _bytes_of(words.data, words.starts, sizes)):
-        texts = [words.text(i, 1) for i in range(len(sizes))]  # two words share a hash
-        _, first, number = np.unique(np.array(texts, object), return_index=True, return_inverse=True)
-    ends = np.concatenate([[0], np.cumsum(sizes[first])]).astype(np.int32)
-    data = _bytes_of(words.data, words.starts[first], sizes[first])
-    data = np.where(data == 255, 0, data).astype(np.uint8)  # zero characters were read as 255
-    return number, pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(data)])
-
-
-def _phrase_counts(docs: DataFrame, filters: list, min_count: int) -> DataFrame:
-    """``lang, size, phrase, f`` of all frequent runs of words, and as size 0 the number of words of each language."""
-    names = ["lang", "size", "phrase", "f"]
-
-    def summed(tables: list[pa.Table]) -> pa.Table:
-        out = pa.concat_tables(tables).group_by(names[:3]).aggregate([("f", "sum")])
-        return out.select([*names[:3], "f_sum"]).rename_columns(names)
+        size = table["size"][0].as_py()
+        if size == 0:
+            totals: dict[str, int] = {}
+            for lang, n in zip(table["runs"].to_pylist(), table["counts"].to_pylist()):
+                totals[lang.decode()] = totals.get(lang.decode(), 0) + int(np.frombuffer(n, np.int64)[0])
+            zeros = np.zeros(len(totals), np.int64)
+            return pa.table({"size": zeros, "run": zeros, "second": zeros, "f": np.array(list(totals.values()), np.int64), "pointer": zeros, "lang": list(totals)})
+        runs, second, counts, pointers = _merged(*(np.frombuffer(b"".join(table[c].to_pylist()), k) for c, k in (
+            ("runs", np.uint64), ("second", np.uint32), ("counts", np.uint32), ("pointers", np.uint64))))
+        often = counts >= min_count
+        return pa.table({"size": np.full(often.sum(), size), "run": runs[often].view(np.int64), "second": second[often].astype(np.int64), "f": counts[often],
+                         "pointer": pointers[often].view(np.int64), "lang": pa.nulls(int(often.sum()), pa.string())})
+
+    counted = docs.select("lang", "text", "key").mapInArrow(count, "size long, part long, runs binary, second binary, counts binary, pointers binary")
+    return stored(counted.groupBy("size", "part").applyInArrow(add, "size long, run long, second long, f long, pointer long, lang string"), "frequent-runs")
+
+
+def _cut(docs: DataFrame, frequent: DataFrame) -> DataFrame:
+    """``lang, size, phrase, f`` of the frequent runs, with the words that their pointers lead to."""
+    of_text = F.shiftrightunsigned("pointer", PLACE_BITS).alias("prefix")
+    places = stored(frequent.select(of_text, F.struct("size", "run", "second", "f", F.col("pointer").bitwiseAND(F.lit(2**PLACE_BITS - 1)).alias("at")).alias("run"))
+                    .groupBy("prefix").agg(F.collect_list("run").alias("runs")), "phrase-places")
+    texts = docs.withColumn("prefix", F.shiftrightunsigned("key", PLACE_BITS)).join(small_side(places.select("prefix")), "prefix", "left_semi")
 
     def cut(batches):
-        known = [_Filter(f.value) for f in filters]
-        held, rows = [], 0
         for batch in batches:
-            langs = batch.column(0).to_pylist()
-            seeds, ids = _lang_seeds(langs), np.unique(langs, return_inverse=True)
+            langs, found = batch.column(0).to_pylist(), []
+            seeds, runs = _lang_seeds(langs), batch.column(2)
             for row, words in word_chunks(batch.column(1), PHRASE_WORDS):
-                if not len(words.starts):
-                    continue
-                of_text = slice(row, row + len(words.first) - 1)
-                seed, lang = (np.repeat(x[of_text], np.diff(words.first)) for x in (seeds, ids[1].reshape(-1)))
-                piece, (number, texts) = _piece(words), _word_numbers(words)
-                found, n = np.unique(lang, return_counts=True)
-                held.append(pa.table({"lang": ids[0][found].astype(object), "size": np.zeros(len(n), np.int64), "phrase": pa.array([b""] * len(n), pa.binary()), "f": n.astype(np.int64)}))
-                run = lang  # a number for the words so far
-                for size in range(1, LONGEST + 1):
-                    inside = _within(piece, size)
-                    run = np.unique(run[:len(inside)] * len(texts) + number[size - 1:], return_inverse=True)[1].reshape(-1)
-                    at = np.flatnonzero(inside)
-                    _, first, n = np.unique(run[at], return_index=True, return_counts=True)
-                    at = at[first]
-                    keep = known[min(size, len(known)) - 1](_seeded(words, seed, size)[at])
-                    at, n = at[keep], n[keep]
-                    if len(at):
-                        parts = [texts.take(pa.array(number[at + k])) for k in range(size)]
-                        phrase = pc.binary_join_element_wise(*parts, b" ") if size > 1 else parts[0]
-                        held.append(pa.table({"lang": ids[0][lang[at]].astype(object), "size": np.full(len(at), size), "phrase": phrase, "f": n.astype(np.int64)}))
-                        rows += len(at)
-                if rows > HELD_RUNS // 4:
-                    held = [summed(held)]
-                    rows = held[0].num_rows
-                    if rows > HELD_RUNS // 8:
-                        yield from held[0].to_batches()
-                        held, rows = [], 0
-        if held:
-            yield from summed(held).to_batches()
-
-    counted = docs.mapInArrow(cut, "lang string, size long, phrase binary, f long")
-    return counted.groupBy("lang", "size", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("f").alias("f")).where(
-        (F.col("size") == 0) | (F.col("f") >= min_count))
+                second = _second(words)
+                for i, (first, end) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist())):
+                    wanted = runs[row + i].values.flatten()
+                    size, run, check, f, at = (x.to_numpy() for x in wanted)
+                    for s in np.unique(size).tolist():
+                        # Another text may have a hash that begins alike, but not these words.
+                        here = np.flatnonzero((size == s) & (at + s <= end - first))
+                        places = at[here] + first
+                        same = mixed(words.runs(s)[places] ^ seeds[row + i]).view(np.int64) == run[here]
+                        same &= _second_of_runs(second, s)[places] == check[here]
+                        found += [(langs[row + i], s, words.text(p, s).replace(b"\xff", b"\0").decode(), n) for p, n in zip(places[same].tolist(), f[here][same].tolist())]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["lang", "size", "phrase", "f"])
+
+    # Copies of a text give the same phrases.
+    return texts.join(places, "prefix").select("lang", "text", "runs").mapInArrow(cut, "lang string, size long, phrase string, f long").distinct()
 
 
 def find_phrases(docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang", min_count: int = MIN_COUNT, top: int = TOP,
@@ -224,17 +228,19 @@ def find_phrases(docs: DataFrame, *, text_col: str = "text", lang_col: str = "la
     Words stand between spaces and tabs, phrases within punctuation and lines; A to Z count as lower
     case. Null and empty texts have no words; a null language counts as ``und``. Equal rows count each.
     """
-    texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(NO_LANG)).alias("lang"), F.col(text_col).cast("string").alias("text")).where("text is not null")
+    lang = F.coalesce(F.col(lang_col).cast("string"), F.lit(NO_LANG))
+    texts = docs.select(lang.alias("lang"), F.col(text_col).cast("string").alias("text")).where("text is not null").withColumn("key", F.xxhash64("lang", "text"))
     spark = docs.sparkSession
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts, filters = -(-size // PART_BYTES) * 2, []
+    parts, known, found = -(-size // PART_BYTES) * 2, None, []
     for sizes in ((1,), (2,), (3,), (LONGEST - 1, LONGEST)):
-        frequent = _frequent_runs(texts, sizes, filters[-1] if filters else None, parts, min_count)
-        filters.append(spark.sparkContext.broadcast(_bitmap(frequent)))
-    counts = stored(_phrase_counts(texts, filters, min_count), "phrases")
+        found.append(_frequent_runs(texts, sizes, known, parts, min_count))
+        if sizes[-1] < LONGEST:
+            known = spark.sparkContext.broadcast(_bitmap(found[-1].where("size > 0")))
+    totals = small_side(found[0].where("size = 0").select("lang", F.col("f").alias("n")))
+    counts = stored(_cut(texts, reduce(DataFrame.unionByName, found).where("size > 0").drop("lang")), "phrases")
 
-    known = counts.where("size > 0").select("lang", "phrase", "f")
-    totals = counts.where("size = 0").select("lang", F.col("f").alias("n"))
+    known = counts.select("lang", "phrase", "f")
     phrases = counts.where("size > 1").select("lang", "size", "phrase", F.col("f").alias("a"))
     cuts = phrases.withColumn("k", F.explode(F.sequence(F.lit(1).cast("long"), F.col("size") - 1))).withColumn(
         "head", F.expr("substring_index(phrase, ' ', cast(k as int))")).withColumn("tail", F.expr("substring(phrase, length(head) + 2)"))
