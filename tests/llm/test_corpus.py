@@ -7,6 +7,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from verdant.llm import decontaminate, jobs, licenses, mixing, pii, quality, similarity, tokens, urls, warc
@@ -133,19 +134,24 @@ def test_pipeline_drops_copies_with_scattered_edits(spark):
     assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, df, "").collect()} == {1, 3}
 
 
-def test_pipeline_keeps_documents_without_id(spark):
-    good = [_text(k, 120) for k in (41, 42)]
-    df = spark.createDataFrame([(None, good[0], "a"), (None, good[1], "a"), (None, good[1], "a"), (2**63 - 1, "short", "a")],
-                               "doc_id long, text string, source string")
-    seen = []
-
-    def first_of_each(spark, docs, tables_dir):
-        seen.extend(r.doc_id for r in docs.collect())
-        return similarity.one_of_each_group(docs)
-
-    kept = corpus_pipeline.with_ids(first_of_each)(spark, df, "")
-    assert kept.columns == df.columns and len(set(seen)) == 4 and None not in seen
-    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(0, good[0]), (0, good[1]), (2**63 - 1, "short")])
+def test_pipeline_with_repeated_rows_and_missing_ids(spark, tmp_path, monkeypatch):
+    """Repeated rows count as copies of each other, whatever their ids; no row is lost or multiplied otherwise."""
+    good = [_text(k, 400) for k in range(41, 45)]
+    passage = " ".join(f"p{k}" for k in range(15))
+    rows = [(None, good[0]), (None, good[1]), (None, good[1]), (5, good[2]), (5, good[2]), (5, f"{good[3]} {passage}")]
+    df = spark.createDataFrame([(i, t, "a", k, "o", "r", "t") for k, (i, t) in enumerate(rows)],
+                               "doc_id long, text string, source string, size int, own_id string, ranges string, taken string")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    monkeypatch.setattr(corpus_pipeline.quality, "judge_quality", lambda docs: docs.select("doc_id", (F.col("size") >= 0).alias("kept")))
+    kept = corpus_pipeline.keep_good_text(spark, df, "")
+    assert kept.columns == df.columns and sorted(map(repr, kept.collect())) == sorted(map(repr, df.collect()))
+    single = corpus_pipeline.drop_near_duplicates(spark, kept, "")
+    assert sorted((r.doc_id or 0, r.text) for r in single.collect()) == sorted((i or 0, t) for i, t in set(rows))
+    clean = corpus_pipeline.remove_benchmarks(spark, single, str(tmp_path))
+    assert sorted((r.doc_id or 0, r.text.strip()) for r in clean.collect()) == sorted([(0, good[0]), (0, good[1]), (5, good[2]), (5, good[3])])
+    for docs in (clean, df):
+        times = Counter(r["size"] for r in corpus_pipeline.mix(spark, docs, "").collect())
+        assert times and max(times.values()) <= 2
 
 
 def test_benchmark_passages(spark, docs, texts, empty):

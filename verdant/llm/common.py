@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +62,21 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/corpus/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def freed_shuffles(spark: SparkSession):
+    """Within this block, a query's shuffle files go when it ends. For writes, which no one runs again."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)  # tables that ``only_result`` will remove
+
+
 def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` as Parquet in shared storage and read it back.
 
@@ -67,5 +84,23 @@ def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path, compression=compression)
+    with freed_shuffles(spark):
+        df.write.parquet(path, compression=compression)
+    if _made.get() is not None:
+        _made.get().append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def only_result(spark: SparkSession, job, name: str) -> DataFrame:
+    """Store what ``job()`` returns, and remove the tables that it stored on the way."""
+    paths: list[str] = []
+    outer = _made.set(paths)
+    try:
+        result = stored(job(), name)
+    finally:
+        _made.reset(outer)
+    fs = spark.sparkContext._jvm.org.apache.hadoop.fs
+    for path in paths[:-1]:
+        folder = fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    return result

@@ -133,15 +133,15 @@ def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     the separators after each of its words.
     """
     found = find_passages(docs, benchmark).where(F.size("ranges") > 0).select(
-        F.col("doc_id").alias("_id"), F.col("ranges").alias("_ranges"), is_contaminated(hit_words(F.col("ranges")), F.col("n_words")).alias("_out"))
+        "doc_id", "ranges", is_contaminated(hit_words(F.col("ranges")), F.col("n_words")).alias("out"))
     # Pieces start where a word does; a piece before the first word belongs to none.
-    pieces = F.split("text", r"(?<=[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])(?=[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])")
+    pieces = F.split("doc.text", r"(?<=[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])(?=[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])")
 
     def without_passages(pieces: Column) -> Column:
         lead = F.when(F.get(pieces, 0).rlike(r"^[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"), 1).otherwise(0)
         return with_value(lead, lambda skip: F.filter(
-            pieces, lambda _, i: ~F.exists("_ranges", lambda r: (i - skip >= r["start"]) & (i - skip < r["end"]))))
+            pieces, lambda _, i: ~F.exists("ranges", lambda r: (i - skip >= r["start"]) & (i - skip < r["end"]))))
 
-    return (docs.join(found, F.col("doc_id") == F.col("_id"), "left").where(~F.coalesce("_out", F.lit(False)))
-            .withColumn("text", F.when(F.col("_ranges").isNull(), F.col("text")).otherwise(F.array_join(with_value(pieces, without_passages), "")))
-            .select(*docs.columns))
+    rows = docs.select(F.struct("*").alias("doc")).join(found, F.col("doc.doc_id") == F.col("doc_id"), "left").where(~F.coalesce("out", F.lit(False)))
+    text = F.when(F.col("ranges").isNull(), F.col("doc.text")).otherwise(F.array_join(with_value(pieces, without_passages), ""))
+    return rows.select(*[text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])

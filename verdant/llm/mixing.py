@@ -111,12 +111,11 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     ``docs`` has unique ``doc_id`` values and a ``text``; its columns are returned unchanged, but
     for the text of a part, which ends after the last word taken.
     """
-    taken = mix_sources(docs, **options).where("taken > 0").select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-    times = F.ceil(F.col("_taken") / F.col("_size")).cast("int")
-    rows = (docs.join(taken, F.col("doc_id") == F.col("_id"))
-            .withColumn("_time", F.explode(F.sequence(F.lit(1), times))))
-    left = (F.col("_taken") - (F.col("_time") - 1) * F.col("_size")).cast("int")
+    taken = mix_sources(docs, **options).where("taken > 0").select("doc_id", "size", "taken")
+    rows = docs.select(F.struct("*").alias("doc")).join(taken, F.col("doc.doc_id") == F.col("doc_id")).withColumn(
+        "time", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
+    left = (F.col("taken") - (F.col("time") - 1) * F.col("size")).cast("int")
     # Splitting before white space keeps every character, so a part is an exact prefix.
-    pieces = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    part = F.array_join(F.slice(pieces, 1, left), "")
-    return rows.withColumn("text", F.when(left >= F.col("_size"), F.col("text")).otherwise(part)).select(*docs.columns)
+    pieces = F.split("doc.text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    text = F.when(left >= F.col("size"), F.col("doc.text")).otherwise(F.array_join(F.slice(pieces, 1, left), ""))
+    return rows.select(*[text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdant.llm.common import stored, with_value
+from verdant.llm.common import freed_shuffles, stored, with_value
 from verdant.llm.wordhash import mixed
 
 # Split pattern of the byte-level vocabularies, and where spaces stand next to other white space.
@@ -30,6 +30,7 @@ PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 _WIDE_SPACE = re.compile(r"\s \s|  ")
 MARKS = {2: "\r\n", 4: "\r\n\r\n"}
 CACHED_WORDS = 200_000
+ROUNDS = 4  # in which shards are written
 
 
 class Tokenizer:
@@ -137,20 +138,28 @@ def write_training_order(docs: DataFrame, folder: str, ranks: str, *, id_col: st
         starts[r["part"]] = total
         total += r["count"]
 
-    def place(batches):
+    def place(batches, first: int = 0, end: int = total):
         for batch in batches:
             parts, places = (batch.column(i).to_numpy() for i in (0, 1))
             begin = np.array([starts[p] for p in parts.tolist()], np.int64)
-            slots = pa.array(training_slots(begin + places, total, key))
-            yield pa.RecordBatch.from_arrays([slots, *batch.columns[2:]], ["slot", *batch.schema.names[2:]])
+            slots = training_slots(begin + places, total, key)
+            here = pa.array((slots >= first) & (slots < end))
+            yield pa.RecordBatch.from_arrays([pa.array(slots), *batch.columns[2:]], ["slot", *batch.schema.names[2:]]).filter(here)
 
     shard = F.floor(F.col("slot") / shard_sequences).alias("shard")
     width = 2 if len(ranks.splitlines()) < 2**16 else 4
-    # Shard n goes to task n: slots are dealt by range, and no task gets two shards.
-    (packed.select("part", "place", "ids").mapInArrow(place, "slot long, ids binary")
-     .select("slot", F.col("ids").cast("string").alias("value"), shard)
-     .repartitionById(max(1, -(-total // shard_sequences)), F.col("shard").cast("int")).sortWithinPartitions("shard", "slot").drop("slot")
-     .write.partitionBy("shard").option("lineSep", MARKS[width]).text(folder))
+    # Shards are written in a few rounds, so that only a part of the sequences is in the shuffle at once.
+    per_round = max(1, -(-total // (shard_sequences * ROUNDS)))
+    for first in range(0, max(total, 1), per_round * shard_sequences):
+        def place_some(batches, first=first):
+            yield from place(batches, first, first + per_round * shard_sequences)
+
+        # Shard n goes to one task: slots are dealt by range, and no task gets two shards.
+        with freed_shuffles(spark):
+            (packed.select("part", "place", "ids").mapInArrow(place_some, "slot long, ids binary")
+             .select("slot", F.col("ids").cast("string").alias("value"), shard)
+             .repartitionById(per_round, F.col("shard").cast("int") % per_round).sortWithinPartitions("shard", "slot").drop("slot")
+             .write.mode("append").partitionBy("shard").option("lineSep", MARKS[width]).text(folder))
     return packed.select("part", "place", "n_tokens", "doc_ids").mapInArrow(place, "slot long, n_tokens long, doc_ids array<long>").select(
         "slot", shard, "n_tokens", "doc_ids")
 
