@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verdant.llm.common import with_value
+from verdant.llm.common import stored, with_value
 from verdant.llm.wordhash import ALNUM, word_chunks
 
 WINDOW = 13                      # words; a shorter item is one run of its own length
@@ -132,8 +132,9 @@ def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` has a ``doc_id`` and a ``text``; all columns are returned. A removed passage goes with
     the separators after each of its words.
     """
-    found = find_passages(docs, benchmark).where(F.size("ranges") > 0).select(
-        "doc_id", "ranges", is_contaminated(hit_words(F.col("ranges")), F.col("n_words")).alias("out"))
+    # Few documents hold any passage. Stored, their number is known, and the others need no shuffle to learn of them.
+    found = stored(find_passages(docs, benchmark).where(F.size("ranges") > 0).select(
+        "doc_id", "ranges", is_contaminated(hit_words(F.col("ranges")), F.col("n_words")).alias("out")), "passages")
     # Pieces start where a word does; a piece before the first word belongs to none.
     pieces = F.split("doc.text", r"(?<=[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])(?=[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])")
 

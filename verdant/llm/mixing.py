@@ -111,7 +111,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     ``docs`` has unique ``doc_id`` values and a ``text``; its columns are returned unchanged, but
     for the text of a part, which ends after the last word taken.
     """
-    taken = mix_sources(docs, **options).where("taken > 0").select("doc_id", "size", "taken")
+    taken = stored(mix_sources(docs, **options).where("taken > 0").select("doc_id", "size", "taken"), "taken")
     rows = docs.select(F.struct("*").alias("doc")).join(taken, F.col("doc.doc_id") == F.col("doc_id")).withColumn(
         "time", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
     left = (F.col("taken") - (F.col("time") - 1) * F.col("size")).cast("int")
