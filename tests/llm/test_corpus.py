@@ -142,7 +142,7 @@ def test_pipeline_with_repeated_rows_and_missing_ids(spark, tmp_path, monkeypatc
     df = spark.createDataFrame([(i, t, "a", k, "o", "r", "t") for k, (i, t) in enumerate(rows)],
                                "doc_id long, text string, source string, size int, own_id string, ranges string, taken string")
     spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
-    monkeypatch.setattr(corpus_pipeline.quality, "judge_quality", lambda docs: docs.select("doc_id", (F.col("size") >= 0).alias("kept")))
+    monkeypatch.setattr(corpus_pipeline.quality, "judge_quality", lambda docs, id_col: docs.select(F.col(id_col).alias("doc_id"), F.lit(True).alias("kept")))
     kept = corpus_pipeline.keep_good_text(spark, df, "")
     assert kept.columns == df.columns and sorted(map(repr, kept.collect())) == sorted(map(repr, df.collect()))
     single = corpus_pipeline.drop_near_duplicates(spark, kept, "")

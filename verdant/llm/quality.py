@@ -114,7 +114,7 @@ def fit_label_model(voted: DataFrame, rules=RULES, max_rounds: int = 20, toleran
     apart. Without any vote the model keeps its first guess.
     """
     names = [r.name for r in rules]
-    patterns = stored(voted.groupBy(*[f"vote_{n}" for n in names]).count().coalesce(1), "vote-patterns")
+    patterns = stored(voted.groupBy(*[f"vote_{n}" for n in names]).count().repartition(1), "vote-patterns")
     model = LabelModel(0.8, dict.fromkeys(names, 0.97), dict.fromkeys(names, 0.35))
     good, bad = F.col("count") * F.col("p"), F.col("count") * (1 - F.col("p"))
     for _ in range(max_rounds):
