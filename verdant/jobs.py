@@ -186,9 +186,13 @@ def scene_cloud_check(spark: SparkSession, d: str) -> DataFrame:
 
 # ---------------------------------------------------------------- zone cube and composites
 
-def _zone_cube(spark: SparkSession, d: str) -> DataFrame:
+def _selected(spark: SparkSession, d: str) -> tuple[DataFrame, int]:
     sel = selection.square_scene_selection(_entries(spark, d), _status(spark, d))
-    sel, n = _checkpointed(spark, sel.select("scene_id", "acquired_at"))
+    return _checkpointed(spark, sel.select("scene_id", "acquired_at"))
+
+
+def _zone_cube(spark: SparkSession, d: str) -> DataFrame:
+    sel, n = _selected(spark, d)
     return zone.cube_from_selection(_t(spark, d, "band_blocks"), sel, n_selected=n)
 
 
@@ -236,8 +240,8 @@ def index_range(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _medians(spark: SparkSession, d: str) -> DataFrame:
-    obs = comp.with_indices(_ranged(spark, d))
-    return comp.temporal_median(obs, ["epsg", *blk.CELL_KEYS, "row", "col"])
+    sel, n = _selected(spark, d)
+    return zone.medians_from_selection(_t(spark, d, "band_blocks"), sel, n)
 
 
 def temporal_median(spark: SparkSession, d: str) -> DataFrame:
@@ -253,7 +257,7 @@ def quantize_indices(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _zone_composite(spark: SparkSession, d: str) -> DataFrame:
-    return zone.zone_composite(_zone_cube(spark, d))
+    return comp.quantize(_medians(spark, d))
 
 
 def zone_monthly_composite(spark: SparkSession, d: str) -> DataFrame:

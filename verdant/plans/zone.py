@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from verdant.functions.joins import small_side
 from verdant.operators import raster
 from verdant.operators.composite import composite
+from verdant.plans import stack
 from verdant.sources.blocks import BAND_RES, CELL_KEYS, decode, scene_blocks
 
 
@@ -46,6 +47,11 @@ def cube_from_selection(blocks: DataFrame, selected: DataFrame, keys: list[str]
     return raster.scl_mask(raster.explode_cells(cells, layer))
 
 
+def medians_from_selection(blocks: DataFrame, selected: DataFrame, n_selected: int | None = None) -> DataFrame:
+    """Monthly medians of all variables over the cube of the selected scenes, without forming its rows."""
+    return stack.monthly_medians(scene_blocks(blocks, _selection(selected, [], n_selected), tuple(BAND_RES), dedupe=False))
+
+
 def cube_from_pixels(blocks: DataFrame, selected: DataFrame, keys: list[str] | None = None,
                      n_selected: int | None = None, windows: DataFrame | None = None) -> DataFrame:
     """The same cube computed on one row per native pixel and band (the per-scene raster
