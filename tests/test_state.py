@@ -139,3 +139,51 @@ def test_documents_and_stac_items(spark, tables):
         assert i["links"][0]["rel"] == "self" and i["links"][0]["href"].endswith(".stac-item.json")
     again = {r.dataset_id for r in jobs.dataset_documents(spark, d).collect()}
     assert again == set(docs)
+
+
+def test_backfill_stopped_before_the_ledger_loses_no_line(spark, tables, monkeypatch):
+    import pytest
+
+    from verdant.plans import backfill as bf
+    from verdant.session import state_root
+    d = tables("sf0.001")
+    tasks = jobs.scene_tile_join(spark, d).select("tile_id", "year_month").distinct()
+    calls = []
+
+    def stop(spark, state):
+        calls.append(state)
+        if len(calls) > 1:  # the first call mends what an earlier run left
+            raise RuntimeError("stopped after registration")
+
+    with monkeypatch.context() as m:
+        m.setattr(bf, "append_ledger", stop)
+        with pytest.raises(RuntimeError):
+            jobs.incremental_backfill(spark, d, tasks=tasks)
+    state = state_root(spark, d)
+    assert bf.registrations(spark, state).count() > 0
+    jobs.incremental_backfill(spark, d, tasks=tasks)
+    jobs.incremental_backfill(spark, d, tasks=tasks)
+    lines = sorted(r.value for r in spark.read.text(f"{state}/ledger").collect())
+    assert lines == sorted(r.value for r in bf.ledger_lines(bf.registrations(spark, state), f"{state}/tasks").collect())
+
+
+def test_a_new_version_leaves_earlier_readers_and_other_partitions_alone(spark, tmp_path):
+    from verdant.plans import store
+    path = str(tmp_path / "blocks")
+
+    def blocks(*rows):
+        return spark.createDataFrame([(e, m, "ndvi", 0, 0, [v]) for e, m, v in rows],
+                                     "epsg int, year_month string, variable string, row0 int, col0 int, values array<int>")
+
+    def values(df):
+        return {(r.epsg, r.year_month): r["values"][0] for r in df.collect()}
+
+    assert values(store.read_blocks(spark, path)) == {}
+    store.write_version(spark, blocks((32634, "2020-01", 1), (32634, "2020-02", 2)), path)
+    first = store.read_blocks(spark, path)
+    kept = set(first.where("year_month = '2020-02'").inputFiles())
+    store.write_version(spark, blocks((32634, "2020-01", 3), (32635, "2020-01", 4)), path)
+    assert values(first) == {(32634, "2020-01"): 1, (32634, "2020-02"): 2}
+    second = store.read_blocks(spark, path)
+    assert values(second) == {(32634, "2020-01"): 3, (32634, "2020-02"): 2, (32635, "2020-01"): 4}
+    assert kept <= set(second.inputFiles())

@@ -320,14 +320,14 @@ def align_times(spark: SparkSession, d: str) -> DataFrame:
 def composite_write(spark: SparkSession, d: str) -> DataFrame:
     """Zone composite stored as 16 x 16 blocks per variable; returns the rows read back."""
     path = f"{output_root(spark, d)}/composite_blocks"
-    store.write_blocks(store.to_blocks(_zone_composite(spark, d)), path)
+    store.write_version(spark, store.to_blocks(_zone_composite(spark, d)), path)
     return store.read_blocks(spark, path)
 
 
 def composite_load(spark: SparkSession, d: str) -> DataFrame:
     """Stored composite values of every zone, month and variable, nodata as NULL."""
     path = f"{output_root(spark, d)}/composite_blocks"
-    store.write_blocks(store.to_blocks(_zone_composite(spark, d)), path)
+    store.write_version(spark, store.to_blocks(_zone_composite(spark, d)), path)
     return store.load(spark, path)
 
 
@@ -649,8 +649,8 @@ def incremental_backfill(spark: SparkSession, d: str, months_per_batch: int = 12
 
     Tasks default to the tile-months of the areas of interest (``tile_month_tasks``);
     ``tasks`` (tile_id, year_month) replaces them. Batches of months are written to this
-    run's attempt folder, registered once their files are complete, and appended to the
-    ledger; layer extents are then refreshed.
+    run's attempt folder and registered once their files are complete. The ledger follows from the
+    registrations, whenever a run stops; layer extents are refreshed last.
     """
     state = state_root(spark, d)
     registered = datasets.registered_tasks(_registrations(spark, d))
@@ -663,12 +663,13 @@ def incremental_backfill(spark: SparkSession, d: str, months_per_batch: int = 12
     months = sorted(r.year_month for r in todo.select("year_month").distinct().collect())
     scenes = selection.scene_lineage(_pairs(spark, d), _status(spark, d), chosen)
     time_range = selection.composite_time_range(chosen)
+    backfill.append_ledger(spark, state)  # what a stopped run has registered and not yet listed
     for i in range(0, len(months), months_per_batch):
         batch = todo.where(F.col("year_month").isin(months[i:i + months_per_batch]))
         attempt = _write_composites(spark, d, batch, chosen, n)
         rows = backfill.register_rows(batch, scenes, time_range, attempt, F.current_timestamp())
-        rows.write.mode("append").parquet(f"{state}/registrations")
-        backfill.ledger_lines(batch, f"{state}/tasks").write.mode("append").text(f"{state}/ledger")
+        backfill.register(rows, state)
+        backfill.append_ledger(spark, state)
     datasets.layer_extents(_registrations(spark, d), _tiles(spark, d)).write.mode("overwrite").parquet(
         f"{output_root(spark, d)}/layer_extents")
     return status.select("tile_id", "year_month",

@@ -4,9 +4,10 @@ State lives under one folder and is only ever added to:
 
 - ``composites/attempt=<run>``: composite blocks written by one run, partitioned by
   month and tile. A run that stops leaves its attempt folder unregistered and unread.
-- ``registrations``: appended after a batch's files are complete. A task counts as
-  registered if the given dataset index or this table holds a live row for it.
-- ``ledger``: finished task paths, appended after registration.
+- ``registrations``: the journal. Each batch adds one file when its composites are complete. A task
+  counts as registered if the given dataset index or this table holds a live row for it.
+- ``ledger``: finished task paths. They follow from the journal: whatever it has and the ledger
+  lacks is appended, after each batch and before the first, so a stop between the two loses no line.
 
 Tasks are processed in batches of months, so a stop loses at most one batch, and a
 rerun recomputes exactly the tasks without a registration.
@@ -57,8 +58,23 @@ def register_rows(written: DataFrame, lineage: DataFrame, time_range: DataFrame,
                     F.lit(None).cast("timestamp").alias("archived_at")))
 
 
+def register(rows: DataFrame, state: str) -> None:
+    """Add a finished batch to the journal, as one file, so that it appears whole or not at all."""
+    rows.coalesce(1).write.mode("append").parquet(f"{state}/registrations")
+
+
 def ledger_lines(written: DataFrame, tasks_folder: str) -> DataFrame:
     """Task file paths of finished tasks, one line each."""
     fname = F.concat(F.lit("compgen_"), F.replace("year_month", F.lit("-"), F.lit("")), F.lit("_"),
                      F.col("tile_id"), F.lit(".geojson"))
     return written.select(F.concat(F.lit(tasks_folder.rstrip("/") + "/"), fname).alias("value"))
+
+
+def append_ledger(spark: SparkSession, state: str) -> None:
+    """Append the lines of all tasks that the backfill has registered and the ledger lacks."""
+    # Composites that were recomputed for late scenes have ids of their own, and their tasks were finished before.
+    done = registrations(spark, state).where(F.col("dataset_id") == ds.dataset_id(F.col("product"))).select(*TASK).distinct()
+    lines = ledger_lines(done, f"{state}/tasks")
+    if store._hadoop_exists(spark, f"{state}/ledger"):
+        lines = lines.join(spark.read.text(f"{state}/ledger"), "value", "left_anti")
+    lines.write.mode("append").text(f"{state}/ledger")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
@@ -22,6 +24,11 @@ STORED = StructType([
     StructField("epsg", IntegerType()),
 ])
 
+REGION = 4096  # pixels along each side of what one task writes
+PARTITION = ["year_month", "epsg"]
+POINTER = "year_month string, epsg int, call string"
+BLOCK_COLUMNS = ["epsg", "year_month", "variable", "row0", "col0", "values"]
+
 
 def to_blocks(composites: DataFrame) -> DataFrame:
     """16 x 16 row-major blocks per variable; pixels without a composite row hold nodata.
@@ -44,15 +51,34 @@ def to_blocks(composites: DataFrame) -> DataFrame:
     return grouped.select("epsg", "year_month", "variable", "row0", "col0", values.alias("values"))
 
 
-def write_blocks(blocks: DataFrame, path: str) -> None:
-    """Write partitioned by year_month and epsg; only the partitions written are replaced."""
-    (blocks.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year_month", "epsg").parquet(path))
+def write_version(spark: SparkSession, blocks: DataFrame, path: str) -> None:
+    """Store blocks by month and zone in a new folder, then let the pointer lead to its partitions.
+
+    Partitions that this call does not write stay as they are, under the folder of an earlier call. Nothing
+    is overwritten, so readers of an earlier version are not disturbed, and a call that stops
+    leaves the pointer where it was. Blocks of a region are brought together, for few files.
+    """
+    call = uuid.uuid4().hex
+    region = [F.floor(F.col(c) / REGION) for c in ("row0", "col0")]
+    (blocks.repartition(*PARTITION, *region).write.mode("errorifexists").partitionBy("year_month", "epsg")
+     .parquet(f"{path}/blocks/call={call}"))
+    written = spark.read.schema(STORED).parquet(f"{path}/blocks/call={call}").select(*PARTITION).distinct().withColumn("call", F.lit(call))
+    latest, highest = _versions(spark, f"{path}/pointer")
+    if latest is not None:
+        earlier = spark.read.schema(POINTER).parquet(f"{path}/pointer/v={latest}")
+        written = written.unionByName(earlier.join(written, PARTITION, "left_anti"))
+    written.coalesce(1).write.mode("errorifexists").parquet(f"{path}/pointer/v={0 if highest is None else highest + 1}")
 
 
 def read_blocks(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(STORED).parquet(path).select(
-        "epsg", "year_month", "variable", "row0", "col0", "values")
+    """The blocks that the pointer leads to now; later calls do not change what is read."""
+    latest, _ = _versions(spark, f"{path}/pointer")
+    if latest is None:
+        return spark.createDataFrame([], STORED).select(*BLOCK_COLUMNS)
+    # One row for each month and zone. As a condition on partition columns, it prunes the folders to read.
+    current = [f"{r.year_month}/{r.epsg}/{r.call}" for r in spark.read.schema(POINTER).parquet(f"{path}/pointer/v={latest}").collect()]
+    stored = spark.read.schema(StructType([*STORED, StructField("call", StringType())])).parquet(f"{path}/blocks")
+    return stored.where(F.concat_ws("/", *PARTITION, "call").isin(current)).select(*BLOCK_COLUMNS)
 
 
 def load(spark: SparkSession, path: str, epsg: int | None = None, rows: tuple[int, int] | None = None,
