@@ -30,7 +30,7 @@ PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 _WIDE_SPACE = re.compile(r"\s \s|  ")
 MARKS = {2: "\r\n", 4: "\r\n\r\n"}
 CACHED_WORDS = 200_000
-ROUNDS = 4  # in which shards are written
+ROUNDS = 2  # in which shards are written
 
 
 class Tokenizer:
