@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import re
+import struct
 import zlib
 from itertools import islice
 
@@ -33,6 +34,17 @@ CACHED_WORDS = 200_000
 ROUNDS = 2  # in which shards are written
 
 
+class _Known(dict):
+    """Words and their ids as bytes; new words are encoded when they are first asked for."""
+
+    def __init__(self, encode):
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self.encode(" " + word)
+        return ids
+
+
 class Tokenizer:
     """Byte-level BPE from the contents of a rank file (lines of base64 piece and rank).
 
@@ -46,25 +58,20 @@ class Tokenizer:
         self.encoding = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=pieces, special_tokens={})
         self.end = max(pieces.values()) + 1
         self.kind = np.dtype("<u2" if self.end < 2**16 else "<u4")
-        self.after_space: dict[str, bytes] = {}
+        self.after_space = _Known(self._bytes)
 
     def _bytes(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), self.kind).tobytes()
+        ids = self.encoding.encode_ordinary(text)
+        return struct.pack(f"<{len(ids)}{'H' if self.kind.itemsize == 2 else 'I'}", *ids)
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text. A single space always begins a new piece, so words are looked up one by one."""
         if _WIDE_SPACE.search(text):
             return np.frombuffer(self._bytes(text), self.kind)
         first, *words = text.split(" ")
-        known, out = self.after_space, [self._bytes(first)]
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        for word in words:
-            ids = known.get(word)
-            if ids is None:
-                ids = known[word] = self._bytes(" " + word)
-            out.append(ids)
-        return np.frombuffer(b"".join(out), self.kind)
+        if len(self.after_space) > CACHED_WORDS:
+            self.after_space.clear()
+        return np.frombuffer(self._bytes(first) + b"".join(map(self.after_space.__getitem__, words)), self.kind)
 
 
 _tokenizers: dict[int, Tokenizer] = {}
