@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from verdant.functions.joins import small_side
 from verdant.operators import raster
-from verdant.operators.composite import composite
 from verdant.plans import stack
-from verdant.sources.blocks import BAND_RES, CELL_KEYS, decode, scene_blocks
+from verdant.sources.blocks import BAND_RES, decode, scene_blocks
 
 
 def with_fuse_rank(scenes: DataFrame, keys: list[str]) -> DataFrame:
@@ -67,12 +66,5 @@ def cube_from_pixels(blocks: DataFrame, selected: DataFrame, keys: list[str] | N
     return raster.scl_mask(raster.band_merge(raster.extent_clip(rows20, extents, layer), layer))
 
 
-def zone_composite(cube: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Quantised monthly median of every pixel of the cube, all-NULL pixels included."""
-    keys = keys or []
-    out = composite(cube, [*keys, "epsg", *CELL_KEYS, "row", "col"])
-    return out
-
-
 CUBE_COLUMNS = ["epsg", "acquired_at", "year_month", "row", "col", *raster.BANDS]
 COMPOSITE_COLUMNS = ["epsg", "year_month", "row", "col", *raster.BANDS, "ndvi", "evi", "psri2"]
