@@ -522,23 +522,20 @@ def ledger_reconcile(spark: SparkSession, d: str) -> DataFrame:
 
 # ---------------------------------------------------------------- composites on the output grid
 
-def _tile_inputs(spark: SparkSession, d: str) -> tuple[DataFrame, DataFrame]:
+def _tile_pieces(spark: SparkSession, d: str) -> DataFrame:
     chosen, n = _checkpointed(spark, _chosen(spark, d).select("tile_id", "year_month", "scene_id", "epsg",
                                                               "acquired_at"))
-    return tile.tile_cube_inputs(_t(spark, d, "band_blocks"), chosen, _tiles(spark, d), n)
+    return tile.target_block_pieces(_t(spark, d, "band_blocks"), chosen, _tiles(spark, d), n)
 
 
 def reproject_bilinear(spark: SparkSession, d: str) -> DataFrame:
     """Each task's zone cubes warped onto its tile grid: one row per zone, time and pixel."""
-    cube, taps = _tile_inputs(spark, d)
-    return tile.warp(cube, taps).select("tile_id", "year_month", "epsg", "acquired_at",
-                                        F.col("trow").alias("row"), F.col("tcol").alias("col"), *raster.BANDS)
+    return tile.warp(_tile_pieces(spark, d))
 
 
 def monthly_composite(spark: SparkSession, d: str) -> DataFrame:
     """Quantised monthly median composite of every task on its tile's 20 m grid."""
-    cube, taps = _tile_inputs(spark, d)
-    return tile.tile_composite(tile.zone_mean(tile.warp(cube, taps)))
+    return tile.tile_composite(_tile_pieces(spark, d))
 
 
 def _lineage(spark: SparkSession, d: str) -> DataFrame:
@@ -613,8 +610,8 @@ def _write_composites(spark: SparkSession, d: str, tasks: DataFrame, chosen: Dat
     """Compute and store the composites of ``tasks`` in a new folder, and return its path."""
     path = f"{state_root(spark, d)}/composites/attempt={spark.sparkContext.applicationId}-{uuid.uuid4().hex[:8]}"
     used = chosen.join(tasks, ["tile_id", "year_month"], "left_semi")
-    cube, taps = tile.tile_cube_inputs(_t(spark, d, "band_blocks"), used, _tiles(spark, d), n_chosen)
-    store.write_tile_composites(tile.tile_composite(tile.zone_mean(tile.warp(cube, taps))), tasks, path)
+    pieces = tile.target_block_pieces(_t(spark, d, "band_blocks"), used, _tiles(spark, d), n_chosen)
+    store.write_tile_composites(tile.tile_composite(pieces), tasks, path)
     return path
 
 

@@ -27,52 +27,68 @@ ROWS = ("epsg int, year_month string, cell_r int, cell_c int, row int, col int,
         + ", ".join(f"{v} double" for v in VARIABLES))
 
 
-def _rasters(cell: dict, pixels: np.ndarray, starts: np.ndarray, time: np.ndarray, n_times: int, codes: tuple[str, ...], res: int) -> np.ndarray:
-    """Fused rasters (time, band, side, side): the first value that is not 0 in ``fuse_rank`` order, 0 where a
-    block has none, and ABSENT where there is no block."""
+def rasters(cell: dict, pixels: np.ndarray, starts: np.ndarray, time: np.ndarray, n_times: int, codes: tuple[str, ...], res: int,
+            corner: tuple[int, int], shape: tuple[int, int] = (1, 1)) -> np.ndarray:
+    """Fused rasters (time, band, row, column): the first value that is not 0 in ``fuse_rank`` order, 0 where a
+    block has none, and ABSENT where there is no block. Of several cells, ``corner`` is the first and ``shape``
+    the number of rows and columns of cells."""
     side = CELL_M // res
-    out = np.full((n_times, len(codes), side, side), ABSENT, np.int32)
+    out = np.full((n_times * len(codes) * shape[0] * shape[1], side, side), ABSENT, np.int32)
     band = np.full(len(time), -1)
     for i, code in enumerate(codes):
         band[(cell["band"] == code) & (cell["res"] == res)] = i
     used = np.flatnonzero(band >= 0)
-    place = time[used] * len(codes) + band[used]
-    alone = np.bincount(place, minlength=n_times * len(codes))[place] == 1
+    place = ((time * len(codes) + band) * shape[0] + cell["cell_r"] - corner[0]) * shape[1] + cell["cell_c"] - corner[1]
+    alone = np.bincount(place[used], minlength=len(out))[place[used]] == 1
     whole = used[alone & (cell["height"][used] == side) & (cell["width"][used] == side)]
     if len(whole):
-        out[time[whole], band[whole]] = pixels[starts[whole, None] + np.arange(side * side)].reshape(-1, side, side)
+        out[place[whole]] = pixels[starts[whole, None] + np.arange(side * side)].reshape(-1, side, side)
     rest = np.setdiff1d(used, whole)
     for i in rest[np.argsort(cell["fuse_rank"][rest], kind="stable")].tolist():
         height, width = int(cell["height"][i]), int(cell["width"][i])
         r, c = int(cell["row0"][i]) % side, int(cell["col0"][i]) % side
-        seen = out[time[i], band[i], r:r + height, c:c + width]
+        seen = out[place[i], r:r + height, c:c + width]
         seen[:] = np.where(seen > 0, seen, pixels[starts[i]:starts[i] + height * width].reshape(height, width))
-    return out
+    grid = out.reshape(n_times, len(codes), *shape, side, side).swapaxes(3, 4)
+    return grid.reshape(n_times, len(codes), shape[0] * side, shape[1] * side)
 
 
-def _average(ten: np.ndarray) -> np.ndarray:
+def average(ten: np.ndarray) -> np.ndarray:
     """2 x 2 groups: the mean of their values rounded down, 0 without any, ABSENT where none is covered."""
-    quads = ten.reshape(*ten.shape[:2], CELL20, 2, CELL20, 2)
+    quads = ten.reshape(*ten.shape[:2], ten.shape[2] // 2, 2, ten.shape[3] // 2, 2)
     n = (quads > 0).sum(axis=(3, 5))
     total = np.where(quads > 0, quads, 0).sum(axis=(3, 5))
     return np.where((quads == ABSENT).all(axis=(3, 5)), ABSENT, total // np.maximum(n, 1))
 
 
+def observations(cell: dict, pixels: np.ndarray, starts: np.ndarray, time: np.ndarray, n_times: int, corner: tuple[int, int],
+                 shape: tuple[int, int] = (1, 1)) -> tuple[np.ndarray, np.ndarray]:
+    """Masked 20 m bands (band, time, row, column), 0 where missing, and where blocks of both resolutions lie."""
+    ten = average(rasters(cell, pixels, starts, time, n_times, TEN_M, 10, corner, shape))
+    twenty = rasters(cell, pixels, starts, time, n_times, TWENTY_M, 20, corner, shape)
+    covered = (ten != ABSENT).any(axis=1) & (twenty != ABSENT).any(axis=1)
+    clear = covered & ~np.isin(twenty[:, TWENTY_M.index("SCL")], MASKED_CLASSES)
+    source = {c.lower(): raster[:, i] for raster, codes in ((ten, TEN_M), (twenty, TWENTY_M)) for i, c in enumerate(codes)}
+    return np.stack([np.where(clear, np.maximum(source[b], 0), 0) for b in BANDS]), covered
+
+
 def _ratio(top: np.ndarray, bottom: np.ndarray, limits: tuple[float, float]) -> np.ndarray:
     value = np.divide(top, bottom, out=np.full_like(top, np.nan), where=bottom != 0)
     return np.where((value >= limits[0]) & (value <= limits[1]), value, np.nan)
 
 
-def _variables(bands: dict[str, np.ndarray]) -> np.ndarray:
-    """Bands and indices of every observation, as (variable, time, row, column)."""
-    b02, b03, b04, b05, b07, b8a = (bands[b] for b in BANDS)
+def variables(observed: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Valid reflectances and indices of ``observed`` (band, time, ...), taken at ``times``; NaN where missing."""
+    values = observed - np.where(times > CUTOVER, OFFSET_DN, 0)
+    values = np.where((observed > 0) & (values > 0) & (values <= REFLECTANCE_MAX), values, np.nan)
+    b02, b03, b04, b05, b07, b8a = values
     indices = {"ndvi": _ratio(b8a - b04, b8a + b04, RANGES["ndvi"]),
                "evi": _ratio(5.0 * (b8a - b04), 2 * b8a + 12 * b04 - 15 * b02 + 20000, RANGES["evi"]),
                "psri2": _ratio(b05 - b03, b07, RANGES["psri2"])}
-    return np.stack([{**bands, **indices}[v] for v in VARIABLES])
+    return np.stack([{**dict(zip(BANDS, values)), **indices}[v] for v in VARIABLES])
 
 
-def _median(values: np.ndarray) -> np.ndarray:
+def median(values: np.ndarray) -> np.ndarray:
     """Exact median over axis 1 without missing values; missing if there are none."""
     ordered = np.sort(values, axis=1)  # missing values go last
     n = (~np.isnan(ordered)).sum(axis=1, keepdims=True)
@@ -86,21 +102,12 @@ def _cell_medians(table: pa.Table) -> pa.Table:
     pixels, starts = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()[:-1]
     cell = {c: table[c].to_numpy() for c in ("epsg", "cell_r", "cell_c", "taken", "year_month", "fuse_rank", "band", "res", "row0", "col0", "height", "width")}
     times, first, time = np.unique(cell["taken"], return_index=True, return_inverse=True)
-    ten = _average(_rasters(cell, pixels, starts, time, len(times), TEN_M, 10))
-    twenty = _rasters(cell, pixels, starts, time, len(times), TWENTY_M, 20)
-    covered = (ten != ABSENT).any(axis=1) & (twenty != ABSENT).any(axis=1)
-    clear = covered & ~np.isin(twenty[:, TWENTY_M.index("SCL")], MASKED_CLASSES)
-    shift = np.where(times > CUTOVER, OFFSET_DN, 0)[:, None, None]
-    bands = {}
-    for source, codes in ((ten, TEN_M), (twenty, TWENTY_M)):
-        for i, code in enumerate(codes):
-            value = source[:, i] - shift
-            bands[code.lower()] = np.where(clear & (value > 0) & (value <= REFLECTANCE_MAX), value, np.nan)
-    values, months, found = _variables(bands), cell["year_month"][first], []
+    observed, covered = observations(cell, pixels, starts, time, len(times), (cell["cell_r"][0], cell["cell_c"][0]))
+    values, months, found = variables(observed, times[:, None, None]), cell["year_month"][first], []
     for month in sorted(set(months.tolist())):
         at = months == month
         row, col = np.nonzero(covered[at].any(axis=0))
-        medians = _median(values[:, at])[:, row, col]
+        medians = median(values[:, at])[:, row, col]
         keys = {"epsg": cell["epsg"][0], "year_month": month, "cell_r": cell["cell_r"][0], "cell_c": cell["cell_c"][0]}
         found.append(pa.table({
             **{k: pa.repeat(pa.scalar(v.item() if hasattr(v, "item") else v, pa.string() if k == "year_month" else pa.int32()), len(row)) for k, v in keys.items()},

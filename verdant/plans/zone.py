@@ -17,7 +17,8 @@ def with_fuse_rank(scenes: DataFrame, keys: list[str]) -> DataFrame:
     return scenes.withColumn("fuse_rank", F.dense_rank().over(order))
 
 
-def _selection(selected: DataFrame, keys: list[str], n_selected: int | None) -> DataFrame:
+def scene_selection(selected: DataFrame, keys: list[str], n_selected: int | None) -> DataFrame:
+    """The scenes with their month and fusing order, marked for broadcast if they are few."""
     sel = with_fuse_rank(selected.select(*keys, "scene_id", "acquired_at"), keys)
     sel = sel.withColumn("year_month", F.date_format("acquired_at", "yyyy-MM"))
     return small_side(sel, n_selected)
@@ -39,7 +40,7 @@ def cube_from_selection(blocks: DataFrame, selected: DataFrame, keys: list[str]
     """
     keys = keys or []
     layer = [*keys, "epsg", "acquired_at"]
-    sel = _selection(selected, keys, n_selected)
+    sel = scene_selection(selected, keys, n_selected)
     win = None if windows is None else small_side(windows, n_selected)
     blk = scene_blocks(blocks, sel, tuple(BAND_RES), keys, win, dedupe=False)
     cells = raster.cell_rasters(blk, layer)
@@ -48,7 +49,7 @@ def cube_from_selection(blocks: DataFrame, selected: DataFrame, keys: list[str]
 
 def medians_from_selection(blocks: DataFrame, selected: DataFrame, n_selected: int | None = None) -> DataFrame:
     """Monthly medians of all variables over the cube of the selected scenes, without forming its rows."""
-    return stack.monthly_medians(scene_blocks(blocks, _selection(selected, [], n_selected), tuple(BAND_RES), dedupe=False))
+    return stack.monthly_medians(scene_blocks(blocks, scene_selection(selected, [], n_selected), tuple(BAND_RES), dedupe=False))
 
 
 def cube_from_pixels(blocks: DataFrame, selected: DataFrame, keys: list[str] | None = None,
@@ -57,7 +58,7 @@ def cube_from_pixels(blocks: DataFrame, selected: DataFrame, keys: list[str] | N
     operators in sequence); it states the steps plainly and checks the cell version."""
     keys = keys or []
     layer = [*keys, "epsg", "acquired_at"]
-    sel = _selection(selected, keys, n_selected)
+    sel = scene_selection(selected, keys, n_selected)
     win = None if windows is None else small_side(windows, n_selected)
     blk = scene_blocks(blocks, sel, tuple(BAND_RES), keys, win)
     extents = small_side(raster.block_extents(blk, layer), n_selected)

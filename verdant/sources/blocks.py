@@ -7,8 +7,7 @@ Partitioning: every block is assigned to a 320 m *cell* (16 x 16 pixels at 20 m,
 32 x 32 at 10 m) of its zone. Block rows are shuffled once, while still compact arrays,
 by (keys, epsg, cell) - all months of a cell together; every later per-pixel
 aggregation groups by keys that include those columns, so Spark plans no further
-exchange for fusing, resampling, merging bands or the monthly median, and a join keyed
-by the source cell (the tile warp) reuses the same partitioning. A block that straddles
+exchange for fusing, resampling, merging bands or the monthly median. A block that straddles
 cells is cut into single-pixel blocks first, so every pixel is keyed by its cell.
 """
 
@@ -99,7 +98,13 @@ def scene_blocks(blocks: DataFrame, scenes: DataFrame, bands: tuple[str, ...] |
     scenes per pixel give the same values either way and may skip it.
     """
     keys = keys or []
-    b = well_formed_blocks(blocks, scenes, bands, keys, windows)
+    out = cell_pieces(well_formed_blocks(blocks, scenes, bands, keys, windows)).repartition(*keys, "epsg", "cell_r", "cell_c")
+    # The distinct runs inside the partitions made by the single shuffle of block rows.
+    return out.distinct() if dedupe else out
+
+
+def cell_pieces(b: DataFrame) -> DataFrame:
+    """Blocks cut at cell edges, each piece with its ``cell_r`` and ``cell_c``."""
     # A block is cut at cell edges into one sub-rectangle per cell it overlaps (a block
     # inside one cell stays whole), so every piece is keyed by the cell that holds it.
     side = (F.lit(CELL_M) / F.col("res")).cast("int")
@@ -117,14 +122,10 @@ def scene_blocks(blocks: DataFrame, scenes: DataFrame, bands: tuple[str, ...] |
     cut = F.transform(F.sequence(F.lit(0), F.col("_h") * F.col("_w") - 1), lambda j: F.get(
         "pixels", (F.col("_r") - F.col("row0") + (j / F.col("_w")).cast("int")) * F.col("width")
         + (F.col("_c") - F.col("col0") + j % F.col("_w"))))
-    out = (b.withColumn("pixels", F.when(inside, F.col("pixels")).otherwise(cut))
-           .withColumn("row0", F.col("_r")).withColumn("col0", F.col("_c"))
-           .withColumn("height", F.col("_h")).withColumn("width", F.col("_w"))
-           .drop("_r", "_c", "_h", "_w"))
-    parts = [*keys, "epsg", "cell_r", "cell_c"]
-    out = out.repartition(*parts)
-    # The distinct runs inside the partitions made by the single shuffle of block rows.
-    return out.distinct() if dedupe else out
+    return (b.withColumn("pixels", F.when(inside, F.col("pixels")).otherwise(cut))
+            .withColumn("row0", F.col("_r")).withColumn("col0", F.col("_c"))
+            .withColumn("height", F.col("_h")).withColumn("width", F.col("_w"))
+            .drop("_r", "_c", "_h", "_w"))
 
 
 def decode(block_rows: DataFrame) -> DataFrame:
