@@ -1,9 +1,11 @@
 """Corpus operators against plain Python on small made-up rows, odd ones included."""
 
+import gzip
 import hashlib
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import product
 
 import numpy as np
 import pytest
@@ -189,6 +191,11 @@ def test_license_scan(docs, empty, spark):
     found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert all(r.labels[-1:] == ["mit"] and r.score >= 0.9 for r in found)
     assert licenses.scan_licenses(empty).count() == 0
+    # A template of 150 words is found wherever it begins.
+    notice = " ".join(f"term{i}" for i in range(150))
+    long_texts = spark.createDataFrame([(i, "other " * i + notice + " other" * 40) for i in range(0, 400, 37)] + [(999, notice[:600])], "doc_id long, text string")
+    labels = {r.doc_id: r.labels for r in licenses.scan_licenses(long_texts, templates=(("own", notice), ("mit", "released under the mit license"))).collect()}
+    assert labels == {**{i: ["own"] for i in range(0, 400, 37)}, 999: []}
 
 
 def test_personal_data(docs, texts, spark, empty):
@@ -238,6 +245,30 @@ def test_archives_share_payloads(spark, tmp_path):
     assert warc.read_archives(spark, str(tmp_path / "b")).count() == 0
 
 
+def test_archives_of_other_writers(spark, tmp_path):
+    """Records made up for the test, each compressed on its own, as most archives have them."""
+    def record(kind, fields, block):
+        lines = ["WARC/1.0", f"WARC-Type: {kind}", "WARC-Record-ID: <urn:uuid:0>", *fields, f"content-length: {len(block)}"]
+        return gzip.compress("\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+    http = ["Content-Type: application/http; msgtype=response", "WARC-Target-URI: http://a/", "WARC-Payload-Digest: sha1:ABC"]
+    bodies = [b"x" * n for n in (0, 5, 200_000)] + [b"a\r\n\r\nb"] * 500
+    parts = [record("warcinfo", [], b"software: x")] + [record("response", http, b"HTTP/1.1 200 OK\r\n\r\n" + b) for b in bodies]
+    (tmp_path / "whole").mkdir()
+    (tmp_path / "whole" / "a.warc.gz").write_bytes(b"".join(parts) + record("revisit", http, b"HTTP/1.1 200 OK\r\n\r\n"))
+    (tmp_path / "whole" / "none.warc.gz").write_bytes(b"")
+    rows = warc.read_archives(spark, str(tmp_path / "whole")).collect()
+    assert [bytes(r.payload) for r in rows if r.record_type == "response"] == bodies
+    assert [(r.id, r.url, r.digest, r.payload) for r in rows if r.record_type == "revisit"] == [(None, "http://a/", "sha1:ABC", None)]
+    whole = b"".join(parts)
+    short = gzip.compress(gzip.decompress(parts[2])[:-6])
+    for i, content in enumerate((whole[:len(whole) - 20], parts[1] + short, gzip.compress(b"WARC/1.0\r\nWARC-Type: response"))):
+        (tmp_path / f"cut{i}").mkdir()
+        (tmp_path / f"cut{i}" / "a.warc.gz").write_bytes(content)
+        with pytest.raises(Exception, match="the archive ends within"):
+            warc.read_archives(spark, str(tmp_path / f"cut{i}")).collect()
+
+
 def test_training_order_round_trip(spark, docs, texts, empty, tmp_path):
     for total in (1, 2, 3, 17, 1000, 4097):
         slots = tokens.training_slots(np.arange(total), total, 5)
@@ -269,3 +300,32 @@ def test_lists_apply_at_fetch_time(spark):
         (2, 'http://h.example/a/b/c/d', timestamp'2024-05-01') AS t(id, url, at)""")
     assert {r.id: r.lists for r in urls.match_lists(pages, deep, id_col="id", url_col="url", time_col="at").collect()} == {1: ["ads"], 2: []}
     assert urls.match_lists(captures.limit(0), entries, id_col="id", url_col="url", time_col="at").count() == 0
+
+
+def test_list_entries_against_plain_python(spark):
+    """Hosts, parent domains and folders in many spellings; a capture matches if an entry's host and folders begin its own."""
+    hosts = ["com", "a.com", "www.a.com", "x.www.a.com", "ba.com", "1.2.3.4"]
+    paths = ["", "/", "/p", "/p/", "/p/q", "/P/q/r.html", "/pq"]
+    written = ["{}{}", "http://{}{}", "HTTPS://u:p@{}:8080{}", "*.{}{}", "//{}.{}", " {}{} "]
+    entries = [(f"l{i}", form.format(h, p), True) for i, (h, p, form) in enumerate(product(hosts[1:4] + hosts[5:], paths, written))]
+    unusable = [("bad", e, True) for e in ("", "/p", "a.com/p?x=1", "a.com#top", "a b.com", "http://", None)]
+    changed = F.lit("2024-01-01").cast("timestamp").alias("changed_at")
+    lists = spark.createDataFrame(entries + unusable, "list string, pattern string, active boolean").select("*", changed)
+    urls_in = [f"http://{h}{p}{q}" for h in hosts for p in paths for q in ("", "?z=/p")]
+    captures = spark.createDataFrame(list(enumerate(urls_in)), "id long, url string").withColumn("at", F.lit("2024-02-01").cast("timestamp"))
+
+    def parts(host, path):
+        return host.split("."), [p for p in path.lower().split("/") if p]
+
+    expected = {}
+    for i, (host, path, _) in enumerate(product(hosts, paths, (0, 1))):
+        own, folders = parts(host, path)
+        covers = set()
+        for n, (h, p, _) in enumerate(product(hosts[1:4] + hosts[5:], paths, written)):
+            labels, first = parts(h, p)
+            if own[-len(labels):] == labels and folders[:len(first)] == first:
+                covers.add(f"l{n}")
+        expected[i] = sorted(covers)
+    got = {r.id: r.lists for r in urls.match_lists(captures, lists, id_col="id", url_col="url", time_col="at").collect()}
+    assert got == expected
+    assert sorted(str(r.pattern) for r in urls.unusable_entries(lists).collect()) == sorted(str(e) for _, e, _ in unusable)

@@ -35,7 +35,7 @@ TEMPLATES = (
     ("mpl", "this source code form is subject to the terms of the mozilla public license"),
 )
 
-HALF_BLOCK = 64  # words; every text of up to so many words lies within one block of twice the length
+HALF_BLOCK = 64  # words, or those of the longest template; a text of up to so many lies within one block of twice the length
 
 
 def _phrase_at(words: Column, word: Column, i: Column, phrase: str) -> Column:
@@ -64,13 +64,14 @@ def scan_licenses(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
 
     Returns ``doc_id, n_words, places`` (word positions of the phrases, from 0), ``phrase_labels``,
     ``labels`` (those and the templates', sorted) and ``score``, the largest share of a template's
-    words found in one block, 1 for a phrase. Null text counts as empty. Templates are parameters
-    of at most 64 words; their number bounds the table that the join broadcasts.
+    words found in one block, 1 for a phrase. Null text counts as empty. Templates are parameters, whose
+    words bound the table that the join broadcasts.
     """
+    half = max(HALF_BLOCK, *(len(text.split()) for _, text in templates))
     vocabulary = sorted({w for _, text in templates for w in text.split()})
     words = F.col("words")
-    halves = F.transform(F.sequence(F.lit(0), F.size(words), F.lit(HALF_BLOCK)),
-                         lambda s: F.array_distinct(F.filter(F.slice(words, s + 1, HALF_BLOCK), lambda w: w.isin(*vocabulary))))
+    halves = F.transform(F.sequence(F.lit(0), F.size(words), F.lit(half)),
+                         lambda s: F.array_distinct(F.filter(F.slice(words, s + 1, half), lambda w: w.isin(*vocabulary))))
     found = F.filter(F.transform(words, lambda w, i: F.when(w.isin(*[p.split()[0] for p, _ in phrases]), F.coalesce(*[
         F.when(_phrase_at(words, w, i, p), F.struct(i.cast("bigint").alias("start"), F.lit(label).alias("label")))
         for p, label in phrases]))), lambda x: x.isNotNull())

@@ -13,15 +13,32 @@ from verdant.functions.joins import small_side
 from verdant.llm.common import stored
 
 
+def entry_pattern(entry: Column) -> Column:
+    """``host`` or ``host/folder/...`` of a list entry as people write them; null if it can't be used.
+
+    Case, scheme, user, port, a leading ``*.`` and slashes at the end make no difference. Entries without
+    a host and those with a query or fragment, which no folder can express, are unusable.
+    """
+    text = F.regexp_replace(F.lower(F.trim(entry)), r"^([a-z][a-z0-9+.-]*:)?//", "")
+    host = F.regexp_extract(text, r"^(?:[^/?#@]*@)?(?:\*?\.)?([^/?#:@*\s]+?)\.?(?::[0-9]*)?(?:/[^?#]*)?$", 1)
+    folders = F.array_remove(F.split(F.regexp_extract(text, r"^[^/]*(.*)$", 1), "/"), "")
+    return F.when(host != "", F.concat_ws("/", host, folders))
+
+
+def unusable_entries(entries: DataFrame) -> DataFrame:
+    """The list entries that match no address whatever, as they came."""
+    return entries.where(entry_pattern(F.col("pattern")).isNull() | F.col("changed_at").isNull() | F.col("active").isNull())
+
+
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """``list, pattern, since, until`` from dated changes ``list, pattern, active, changed_at``.
 
     ``until`` is excluded, and null while the entry stays active. Of changes at one time the
-    removal counts. Repeated changes alter nothing; those without pattern or time are ignored.
-    Patterns are hosts, domains or host and folder, in any case.
+    removal counts. Repeated changes alter nothing; :func:`unusable_entries` lists those that are ignored.
+    Patterns are hosts, domains or host and folder (:func:`entry_pattern`).
     """
     same = W.partitionBy("list", "pattern").orderBy("changed_at")
-    changes = (entries.select("list", F.lower(F.trim("pattern")).alias("pattern"), "active", "changed_at")
+    changes = (entries.select("list", entry_pattern(F.col("pattern")).alias("pattern"), "active", "changed_at")
                .where("pattern is not null and changed_at is not null and active is not null")
                .groupBy("list", "pattern", "changed_at").agg(F.min("active").alias("active")))
     turns = changes.withColumn("was", F.lag("active", 1, False).over(same)).where("active != was")
@@ -29,19 +46,22 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
             .select("list", "pattern", F.col("changed_at").alias("since"), "until"))
 
 
-def address_patterns(url: Column, depths: list[int]) -> Column:
-    """All patterns that cover an address: its host, each parent domain, and the host with its first folders.
+def address_patterns(url: Column, shapes: list[tuple[int, int]]) -> Column:
+    """All patterns that cover an address: its host or a parent domain, alone or with its first folders.
 
-    ``depths`` says how many folders patterns have.
+    ``shapes`` says how many labels and folders patterns have; others are left out, so that a key
+    such as ``com``, which nearly all addresses share, appears only if a list has an entry of one label.
     """
     address = F.regexp_extract(F.lower(url), r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)(?::[0-9]*)?([^?#]*)", 1)
     path = F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)", 1)
     labels = F.split(F.regexp_replace(address, r"\.$", ""), r"\.")
-    domains = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
-    folders = F.filter(F.split(F.lower(path), "/"), lambda p, i: (i > 0) & (p != ""))
-    paths = F.transform(F.filter(F.array(*map(F.lit, depths)).cast("array<int>"), lambda d: d <= F.size(folders)),
-                        lambda d: F.concat_ws("/", F.get(domains, 0), F.array_join(F.slice(folders, 1, d), "/")))
-    return F.when(address == "", F.array().cast("array<string>")).otherwise(F.array_distinct(F.concat(domains, paths)))
+    folders = F.array_remove(F.split(F.lower(path), "/"), "")
+    kinds = F.array(*[F.struct(F.lit(n).alias("labels"), F.lit(depth).alias("folders")) for n, depth in shapes]) if shapes else (
+        F.array().cast("array<struct<labels:int,folders:int>>"))
+    fitting = F.filter(kinds, lambda k: (k["labels"] <= F.size(labels)) & (k["folders"] <= F.size(folders)))
+    patterns = F.transform(fitting, lambda k: F.concat_ws(
+        "/", F.array_join(F.slice(labels, F.size(labels) - k["labels"] + 1, k["labels"]), "."), F.slice(folders, F.lit(1), k["folders"])))
+    return F.when(address == "", F.array().cast("array<string>")).otherwise(patterns)
 
 
 def match_lists(captures: DataFrame, entries: DataFrame, *, id_col: str, url_col: str, time_col: str) -> DataFrame:
@@ -55,9 +75,11 @@ def match_lists(captures: DataFrame, entries: DataFrame, *, id_col: str, url_col
         F.collect_list(F.struct("list", "since", "until")).alias("periods")), "list-intervals")
     rows = stored(captures.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(url_col).alias("url"),
                                   F.col(time_col).alias("fetched_at")), "captures")
-    folders = intervals.select(F.regexp_count("pattern", F.lit("/")).alias("n")).where("n > 0").distinct()
-    depths = sorted(r.n for r in folders.collect())
-    keys = rows.select("row", "fetched_at", F.explode(address_patterns(F.col("url"), depths)).alias("pattern"))
+    # A few numbers, however many entries there are: a host has at most 127 labels, and most paths few folders.
+    counts = intervals.select(F.size(F.split(F.substring_index("pattern", "/", 1), r"\.")).alias("labels"),
+                              F.regexp_count("pattern", F.lit("/")).alias("folders"))
+    shapes = sorted(tuple(r) for r in counts.distinct().collect())
+    keys = rows.select("row", "fetched_at", F.explode(address_patterns(F.col("url"), shapes)).alias("pattern"))
     active = F.filter("periods", lambda p: (p["since"] <= F.col("fetched_at")) & (p["until"].isNull() | (F.col("fetched_at") < p["until"])))
     found = (keys.join(small_side(intervals), "pattern").withColumn("periods", active).where(F.size("periods") > 0)
              .groupBy("row").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("periods.list")))).alias("lists"),

@@ -68,31 +68,49 @@ def write_archives(captures: DataFrame, folder: str, *, id_col: str, url_col: st
 
 
 def _records(content: pa.BinaryScalar):
-    """Headers and payload of each record of one compressed archive, without holding it whole."""
-    source, inflate, data = pa.BufferReader(content.as_buffer()), zlib.decompressobj(31), bytearray()
+    """Headers (names in lower case) and block of each record of one archive, without holding it whole.
+
+    Records may be compressed together or each on its own.
+    """
+    source, inflate, packed, data = pa.BufferReader(content.as_buffer()), None, b"", bytearray()
 
     def fill(n: int) -> bool:
+        nonlocal inflate, packed
         while len(data) < n:
-            more = source.read(1 << 20)
-            if not more:
+            packed = packed or source.read(1 << 16)
+            if not packed:
+                if inflate and not inflate.eof:
+                    raise ValueError("the archive ends within its compressed data")
                 return False
-            data.extend(inflate.decompress(more))
+            if inflate is None or inflate.eof:
+                inflate = zlib.decompressobj(31)
+            data.extend(inflate.decompress(packed))
+            packed = inflate.unused_data
         return True
 
     while fill(1):
         while (end := data.find(b"\r\n\r\n")) < 0:
-            fill(len(data) + 1)
-        fields = dict(re.findall(r"(?m)^([\w-]+): (.*?)\r?$", data[:end].decode()))
-        start, size = end + 4, int(fields["Content-Length"])
+            if not fill(len(data) + 1):
+                raise ValueError("the archive ends within the headers of a record")
+        fields = {k.lower(): v for k, v in re.findall(r"(?m)^([\w-]+):[ \t]*(.*?)\r?$", data[:end].decode(errors="replace"))}
+        start, size = end + 4, int(fields["content-length"])
+        if not fill(start + size):
+            raise ValueError("the archive ends within a record")
         fill(start + size + 4)
-        yield fields, bytes(data[start:start + size]).partition(b"\r\n\r\n")[2]
+        yield fields, bytes(data[start:start + size])
         del data[:start + size + 4]
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """``id, url, record_type, digest, refers_to, payload`` of every record; revisits have no payload."""
+    """``id, url, record_type, digest, refers_to, payload`` of every response and revisit; revisits have no payload.
+
+    Archives from other writers can be read too: their records have no ``id`` or ``refers_to``, as these are
+    the numbers that :func:`write_archives` gives, and digests other than SHA-256 keep their prefix. Records
+    of other types are passed over. An archive that ends too early fails the read.
+    """
     def number(urn: str | None) -> int | None:
-        return int(urn[13:-1]) if urn and urn[13:-1] else None
+        found = re.fullmatch(r"<urn:capture:(-?\d+)>", urn or "")
+        return int(found[1]) if found else None
 
     kinds = [pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.binary()]
     names = ["id", "url", "record_type", "digest", "refers_to", "payload"]
@@ -101,9 +119,14 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for content in batch.column(0):
                 rows, held = [], 0
-                for f, payload in _records(content):
-                    rows.append((number(f["WARC-Record-ID"]), f["WARC-Target-URI"], f["WARC-Type"], f["WARC-Payload-Digest"][7:],
-                                 number(f.get("WARC-Refers-To")), None if f["WARC-Type"] == "revisit" else payload))
+                for f, block in _records(content):
+                    kind = f["warc-type"]
+                    if kind not in ("response", "revisit"):
+                        continue
+                    payload = block.partition(b"\r\n\r\n")[2] if f.get("content-type", "").startswith("application/http") else block
+                    rows.append((number(f.get("warc-record-id")), f.get("warc-target-uri"), kind,
+                                 f.get("warc-payload-digest", "").removeprefix("sha256:") or None,
+                                 number(f.get("warc-refers-to")), None if kind == "revisit" else payload))
                     held += len(payload)
                     if held > 4_000_000 or len(rows) == 5000:
                         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
