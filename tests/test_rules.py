@@ -204,3 +204,14 @@ def test_broken_datastrip_documents_become_labels(spark):
     got = {r.href: r.doc_status for r in document_flags(spark.createDataFrame(list(docs.items()), "href string, xml string")).collect()}
     assert (got.pop("plain"), got.pop("declared"), got.pop("none")) == ("REFINED", "REFINED", "Not Found")
     assert set(got.values()) == {"Fetch Failed"}
+
+
+def test_refinement_of_documents_with_a_type_declaration(spark):
+    from verdant.sources.datastrips import document_flags
+
+    info = '<d><Geometric_Info><Image_Refining flag="REFINED">{}</Image_Refining></Geometric_Info></d>'
+    docs = {"plain": f"<!DOCTYPE d>{info}", "after": f'<?xml version="1.0"?>\n<!-- a -->\n<!DOCTYPE d SYSTEM "d.dtd">\n{info}',
+            "inner": f"<!DOCTYPE d [<!ELEMENT d ANY>]>{info}", "word": info.format("outer_element"),
+            "twice": f"<!DOCTYPE d><!DOCTYPE d>{info}", "escape": f"{info}</outer_element><outer_element>"}
+    got = {r.href: r.doc_status for r in document_flags(spark.createDataFrame(list(docs.items()), "href string, xml string")).collect()}
+    assert got == {**dict.fromkeys(["plain", "after", "inner", "word"], "REFINED"), **dict.fromkeys(["twice", "escape"], "Fetch Failed")}

@@ -23,10 +23,12 @@ def document_flags(docs: DataFrame) -> DataFrame:
     Well-formedness is tested with a permissive ``from_xml`` parse so that a broken
     document becomes a value, not a failed job; XPath only runs on well-formed text. The
     parser stops after the first element, so the text is wrapped in an outer one, which must
-    then hold a single element and no text of its own.
+    then hold a single element and no text of its own. A document type declaration can't stand
+    inside an element, so it is taken out first.
     """
     body = F.regexp_replace(F.regexp_replace("xml", r"^\uFEFF", ""), r"^<\?xml[^>]*\?>", "")
-    docs = docs.select("href", F.when(~body.contains(_OUTER), F.concat(F.lit(f"<{_OUTER}>"), body, F.lit(f"</{_OUTER}>"))).alias("xml"))
+    body = F.regexp_replace(body, r"^((?:\s|<!--(?s:.*?)-->)*)<!DOCTYPE[^>\[]*(?:\[[^\]]*\]\s*)?>", "$1")
+    docs = docs.select("href", F.when(~body.rlike(f"</?{_OUTER}"), F.concat(F.lit(f"<{_OUTER}>"), body, F.lit(f"</{_OUTER}>"))).alias("xml"))
     parsed = F.from_xml("xml", "_corrupt string",
                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
     alone = F.expr(f"xpath_boolean(xml, 'count(/{_OUTER}/*) = 1 and not(/{_OUTER}/text()[normalize-space()])')")
