@@ -163,6 +163,23 @@ def test_stretch_applies_bounds(spark):
     assert got[0.0] == 0.0 and got[50.0] == 0.5 and got[100.0] == 1.0 and got[None] is None
 
 
+def test_display_bounds_match_sorted_values(spark, tables):
+    import numpy as np
+
+    from verdant import jobs
+    from verdant.operators.stats import preview_stretch
+    rows = [(1, f"{n}", (i * 7919) % 997) for n in (1, 2, 7, 50, 333) for i in range(n)]
+    rows += [(1, "50", None), (2, "none", None), (3, "same", 5), (3, "same", 5)]
+    got = {(r.epsg, r.year_month): r for r in preview_stretch(spark.createDataFrame(rows, "epsg int, year_month string, b04 int")).collect()}
+    for key in {r[:2] for r in rows}:
+        values = [v for *k, v in rows if tuple(k) == key and v is not None]
+        want = [*np.percentile(values, [2, 98])] if values else [None, None]
+        assert [got[key].p02, got[key].p98, got[key].n_values] == pytest.approx([*want, len(values)])
+    layers = jobs.preview_layers(spark, tables("sf0.001"))
+    assert layers.count() == jobs.zone_cube(spark, tables("sf0.001")).count()
+    assert not layers.where("(value is null) != (stretched is null) or stretched not between 0 and 1").count()
+
+
 def test_approx_quartiles_within_rank_error(spark):
     from verdant.operators.stats import approx_band_quantiles
     vals = [(i * 7919) % 10007 + 1 for i in range(20000)]

@@ -141,6 +141,32 @@ def test_documents_and_stac_items(spark, tables):
     assert again == set(docs)
 
 
+def test_every_link_of_the_catalogue_leads_to_its_file(spark, tables):
+    import json
+    d = tables("sf0.01")
+    items = {r.dataset_id: json.loads(r.item) for r in jobs.stac_export(spark, d).collect()}
+    seen, todo = {}, [next(link["href"] for link in next(iter(items.values()))["links"] if link["rel"] == "root")]
+    while todo:
+        href = todo.pop()
+        if href not in seen:
+            with open(href.removeprefix("file:")) as f:
+                seen[href] = json.load(f)
+            links = seen[href]["links"]
+            assert [link["href"] for link in links if link["rel"] == "self"] == [href]
+            todo += [link["href"] for link in links]
+    found = {f["id"]: f for f in seen.values() if f["type"] == "Feature"}
+    assert found == items
+    # Each item names the satellites of its input scenes, and the collection names them all.
+    platform = {r.scene_id: r.platform for r in spark.read.parquet(f"{d}/scene_items.parquet").collect()}
+    for i in items.values():
+        used = sorted({platform[s] for s in i["properties"]["composite:input"]} - {None})
+        assert i["properties"].get("platform") == (",".join(used) or None)
+    (whole,) = [f for f in seen.values() if f["type"] == "Collection"]
+    assert set(whole["summaries"]["platform"]) == {p for i in items.values() for p in i["properties"].get("platform", "").split(",") if p}
+    assert {f["id"] for f in seen.values() if f["type"] == "Catalog"} == {
+        f"{i['collection']}-{i['properties']['datetime'][:7]}" for i in items.values()}
+
+
 def test_backfill_stopped_before_the_ledger_loses_no_line(spark, tables, monkeypatch):
     import pytest
 

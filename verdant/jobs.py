@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from verdant.functions.joins import small_side
 from verdant.operators import composite as comp
 from verdant.operators import datasets, grid, ledger, pyramid, raster, render, selection, stats
-from verdant.plans import backfill, lineage, recompute, store, tile, zone
+from verdant.plans import backfill, catalogue, lineage, recompute, store, tile, zone
 from verdant.session import checkpoint_dir, output_root, prepare, state_root
 from verdant.sources import blocks as blk
 from verdant.sources import catalog, datastrips
@@ -278,6 +278,12 @@ def preview_stretch(spark: SparkSession, d: str, band: str = "b04") -> DataFrame
     return stats.preview_stretch(_offset(spark, d), band)
 
 
+def preview_layers(spark: SparkSession, d: str, band: str = "b04") -> DataFrame:
+    """Every observation of a band scaled to 0 to 1 between its zone and month's display bounds."""
+    obs, _ = _checkpointed(spark, _offset(spark, d).select("epsg", "year_month", "acquired_at", "row", "col", band))
+    return stats.apply_stretch(obs, stats.preview_stretch(obs, band), band).withColumnRenamed(band, "value")
+
+
 def approx_band_quantiles(spark: SparkSession, d: str) -> DataFrame:
     return stats.approx_band_quantiles(_ranged(spark, d))
 
@@ -566,15 +572,18 @@ def lineage_files(spark: SparkSession, d: str) -> DataFrame:
         "tile_id", "year_month", "path", "content", F.coalesce("platforms", F.array().cast("array<string>")).alias("platforms"))
 
 
-def stac_export(spark: SparkSession, d: str) -> DataFrame:
-    """Each composite's record as a STAC item, written as JSON lines and read back."""
-    items = datasets.stac_items(_documents(spark, d), _tiles(spark, d))
-    path = f"{output_root(spark, d)}/stac_items"
-    items.select("year_month", "item").write.mode("overwrite").partitionBy("year_month").text(path)
-    stored = spark.read.text(path)
-    return stored.select(F.get_json_object("value", "$.id").alias("dataset_id"),
-                         F.get_json_object("value", "$.collection").alias("collection"),
-                         F.col("value").alias("item"))
+def stac_export(spark: SparkSession, d: str, public_root: str | None = None) -> DataFrame:
+    """Write the composites' records as a linked STAC catalogue; return the items as read back.
+
+    Links start with ``public_root``, the address the folder is published at, or else with
+    the folder itself.
+    """
+    folder = f"{output_root(spark, d)}/catalogue"
+    root = f"{(public_root or folder).rstrip('/')}/"
+    items, _ = _checkpointed(spark, datasets.stac_items(_documents(spark, d), _tiles(spark, d), root))
+    catalogue.write_catalogue(items, folder, root)
+    return catalogue.read_items(spark, folder).select(
+        F.get_json_object("item", "$.id").alias("dataset_id"), F.get_json_object("item", "$.collection").alias("collection"), "item")
 
 
 def map_tile_pyramid(spark: SparkSession, d: str) -> DataFrame:

@@ -276,21 +276,31 @@ def dataset_documents(lineage: DataFrame, time_range: DataFrame, refinement: Dat
 
 
 def stac_items(documents: DataFrame, tiles: DataFrame, collection_root: str = "") -> DataFrame:
-    """Each record as a STAC item: lon/lat geometry and bbox, projection and time
-    properties, one asset per measurement and links to itself and its collection."""
+    """Each record as a STAC item: lon/lat geometry and bbox, projection and time properties,
+    satellites, one asset per measurement and links to itself, its month and its collection.
+
+    ``path`` and ``month_path`` are where the item and its month's catalogue belong;
+    ``collection_root`` is put before them, and before every other address.
+    """
     from verdant.functions import geometry as geo
 
     props = ("struct<datetime:string, `dtr:start_datetime`:string, `dtr:end_datetime`:string, `odc:region_code`:string, "
              "`odc:file_format`:string, `odc:product_family`:string, `odc:dataset_version`:string, "
-             "`dea:dataset_maturity`:string, `gri:refinement`:string, `composite:input`:array<string>, `eo:gsd`:double>")
+             "`dea:dataset_maturity`:string, `gri:refinement`:string, `composite:input`:array<string>, `eo:gsd`:double, "
+             "`eo:platform`:string>")
     d = F.from_json("document", f"struct<id:string, properties:{props}, "
                                 "measurements:map<string,struct<path:string>>, "
                                 "grids:struct<default:struct<shape:array<int>, transform:array<double>>>>")
     env = geo.envelope("geometry")
     t = tiles.select("tile_id", "geometry", *[v.alias(f"_{k}") for k, v in env.items()])
     base = documents.select("dataset_id", "product", "tile_id", "year_month", "folder", "name", d.alias("_d")) \
-        .join(t, "tile_id", "left")
-    href = F.concat(F.lit(collection_root), F.col("folder"), F.lit("/"), F.col("name"), F.lit(".stac-item.json"))
+        .join(t, "tile_id", "left").withColumns({
+            "path": F.concat("folder", F.lit("/"), "name", F.lit(".stac-item.json")),
+            "month_path": F.concat(F.lit("months/"), "year_month", F.lit(".json"))})
+
+    def link(rel: str, path: Column) -> Column:
+        return F.struct(F.lit(rel).alias("rel"), F.concat(F.lit(collection_root), path).alias("href"))
+
     assets = F.transform_values("_d.measurements", lambda k, m: F.struct(
         F.concat(F.lit(collection_root), F.col("folder"), F.lit("/"), m["path"]).alias("href"),
         F.lit("image/tiff; application=geotiff").alias("type"), F.array(F.lit("data")).alias("roles")))
@@ -306,10 +316,12 @@ def stac_items(documents: DataFrame, tiles: DataFrame, collection_root: str = ""
                  *[F.col(f"_d.properties.`{k}`").alias(k) for k in (
                      "odc:region_code", "odc:file_format", "odc:product_family", "odc:dataset_version",
                      "dea:dataset_maturity", "gri:refinement", "composite:input", "eo:gsd")],
-                 F.lit(3035).alias("proj:epsg"), F.col("_d.grids.default.shape").alias("proj:shape"),
+                 F.col("_d.properties.`eo:platform`").alias("platform"), F.lit(3035).alias("proj:epsg"), F.col("_d.grids.default.shape").alias("proj:shape"),
                  F.col("_d.grids.default.transform").alias("proj:transform")).alias("properties"),
         assets.alias("assets"),
-        F.array(F.struct(F.lit("self").alias("rel"), href.alias("href")),
-                F.struct(F.lit("collection").alias("rel"),
-                         F.concat(F.lit(collection_root), F.lit("collection.json")).alias("href"))).alias("links"))
-    return base.select("dataset_id", "tile_id", "year_month", F.to_json(item).alias("item"))
+        F.array(link("self", F.col("path")), link("parent", F.col("month_path")),
+                *[link(rel, F.lit("collection.json")) for rel in ("collection", "root")]).alias("links"))
+    return base.select("dataset_id", "product", "tile_id", "year_month", "path", "month_path", "_xmin", "_ymin", "_xmax", "_ymax",
+                       F.col("_d.properties.`dtr:start_datetime`").alias("start_datetime"),
+                       F.col("_d.properties.`dtr:end_datetime`").alias("end_datetime"),
+                       F.col("_d.properties.`eo:platform`").alias("platform"), F.to_json(item).alias("item"))
