@@ -141,6 +141,40 @@ def test_documents_and_stac_items(spark, tables):
     assert again == set(docs)
 
 
+def test_runs_at_once_register_each_dataset_once(spark, tables, tmp_path, monkeypatch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from verdant.plans import store
+    from verdant.session import state_root
+
+    def add(first, last, path):
+        store.append_new(spark, spark.range(first, last).withColumnRenamed("id", "k"), path, "k")
+
+    def stored(path):
+        return sorted(r.k for r in store.read_appended(spark, path).collect())
+
+    # Another run finishes between this run's look at the table and its commit.
+    path, commit, others = str(tmp_path / "between"), store._commit, [(5, 15), (12, 20)]
+
+    def late(*args):
+        if others:
+            add(*others.pop(), path)
+        return commit(*args)
+    monkeypatch.setattr(store, "_commit", late)
+    add(0, 10, path)
+    assert stored(path) == list(range(20))
+    monkeypatch.undo()
+    path = str(tmp_path / "threads")
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda i: add(i, i + 10, path), range(0, 12, 3)))
+    assert stored(path) == list(range(19))
+
+    d = tables("sf0.001")
+    accepted = sorted(r.dataset_id for _ in range(2) for r in [*jobs.dataset_register(spark, d).where("status = 'accepted'").collect()])
+    kept = sorted(r.dataset_id for r in store.read_appended(spark, f"{state_root(spark, d)}/registered").collect())
+    assert kept == sorted(set(accepted)) and len(accepted) == 2 * len(kept)
+
+
 def test_every_link_of_the_catalogue_leads_to_its_file(spark, tables):
     import json
     d = tables("sf0.01")

@@ -475,11 +475,11 @@ def product_measurements(spark: SparkSession, d: str) -> DataFrame:
 
 
 def dataset_register(spark: SparkSession, d: str) -> DataFrame:
-    """Check every registration; accepted rows are appended to the index once."""
+    """Check every registration; accepted rows are appended to the index once, also by runs at the same time."""
     checked = datasets.registration_status(_index(spark, d), _t(spark, d, "product_bands"))
     checked, _ = _checkpointed(spark, checked)
     store.append_new(spark, checked.where(F.col("status") == "accepted").drop("status"),
-                     f"{state_root(spark, d)}/dataset_index", "dataset_id")
+                     f"{state_root(spark, d)}/registered", "dataset_id")
     return checked.select("dataset_id", "status")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,10 +114,62 @@ def load(spark: SparkSession, path: str, epsg: int | None = None, rows: tuple[in
 
 
 def append_new(spark: SparkSession, rows: DataFrame, path: str, key: str) -> None:
-    """Append the rows whose ``key`` the stored table does not hold yet (rerun-safe)."""
-    if _hadoop_exists(spark, path):
-        rows = rows.join(spark.read.parquet(path).select(key), key, "left_anti")
-    rows.write.mode("append").parquet(path)
+    """Append the rows whose ``key`` the table at ``path`` does not hold yet.
+
+    Several runs may append at once. Each writes its rows to a folder of its own, which joins the
+    table with the next numbered commit file. Only one run can create that file; any other
+    compares its rows with the table again. What a stopped run has written is never read.
+    """
+    rows = rows.dropDuplicates([key])
+    while True:
+        number, call = len(_commits(spark, path)), uuid.uuid4().hex
+        known = read_appended(spark, path)
+        new = rows if known is None else rows.join(known.select(key), key, "left_anti").select(*rows.columns)
+        new.write.mode("errorifexists").parquet(f"{path}/rows/call={call}")
+        if _commit(spark, path, number, call):
+            return
+
+
+def read_appended(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows that finished calls of :func:`append_new` have added, or None before the first."""
+    if not _commits(spark, path):
+        return None
+    calls = [r.value for r in spark.read.text(f"{path}/commits").collect()]  # one for each call
+    return spark.read.parquet(*[f"{path}/rows/call={c}" for c in calls])
+
+
+def _commits(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the commit files, from 0 without gaps."""
+    if not _hadoop_exists(spark, f"{path}/commits"):
+        return []
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/commits")
+    names = [st.getPath().getName() for st in _file_system(spark, folder).listStatus(folder)]
+    return sorted(int(n) for n in names if n.isdigit())
+
+
+def _commit(spark: SparkSession, path: str, number: int, call: str) -> bool:
+    """Create commit file ``number``, naming ``call``, unless it exists; say whether it was created.
+
+    The file is written under another name first, so it is never seen unfinished. Local folders
+    get it by a hard link, others by a rename, which HDFS refuses where the target exists.
+    """
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    draft, final = path_of(f"{path}/commits/_{call}"), path_of(f"{path}/commits/{number}")
+    fs = _file_system(spark, draft)
+    out = fs.create(draft, False)
+    out.write(bytearray(call.encode()))
+    out.close()
+    if fs.getUri().getScheme() != "file":
+        return fs.rename(draft, final)
+    try:
+        os.link(draft.toUri().getPath(), final.toUri().getPath())
+    except FileExistsError:
+        return False
+    return True
+
+
+def _file_system(spark: SparkSession, path):
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def _hadoop_exists(spark: SparkSession, path: str) -> bool:
