@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from verdant.functions.joins import small_side
 from verdant.operators import composite as comp
 from verdant.operators import datasets, grid, ledger, pyramid, raster, render, selection, stats
-from verdant.plans import backfill, catalogue, lineage, recompute, store, tile, zone
+from verdant.plans import backfill, block_store, catalogue, lineage, recompute, store, tile, zone
 from verdant.session import checkpoint_dir, output_root, prepare, state_root
 from verdant.sources import blocks as blk
 from verdant.sources import catalog, datastrips
@@ -81,24 +81,45 @@ def scenes_by_id(spark: SparkSession, d: str) -> DataFrame:
 
 # ---------------------------------------------------------------- raster blocks, per scene
 
-def _scene_block_rows(spark: SparkSession, d: str, bands: tuple[str, ...] | None = None) -> DataFrame:
+def _scene_block_rows(spark: SparkSession, d: str, bands: tuple[str, ...] | None = None,
+                      blocks: DataFrame | None = None) -> DataFrame:
     entries = _entries(spark, d).select("scene_id", "acquired_at", "cloud_cover")
     scenes = entries.select("scene_id", "acquired_at", F.date_format("acquired_at", "yyyy-MM").alias("year_month"))
     scenes = scenes.withColumn("fuse_rank", F.lit(1))
-    return blk.scene_blocks(_t(spark, d, "band_blocks"), small_side(scenes), bands)
+    return blk.scene_blocks(_t(spark, d, "band_blocks") if blocks is None else blocks, small_side(scenes), bands)
 
 
-def raster_scan(spark: SparkSession, d: str) -> DataFrame:
+def raster_scan(spark: SparkSession, d: str, box: block_store.Box | None = None) -> DataFrame:
     """One row per (scene, band, pixel) of well-formed blocks of catalogued scenes.
 
-    Malformed blocks are skipped; their count per scene is written beside the outputs.
+    Malformed blocks are skipped; their count per scene is written beside the outputs. With a
+    ``box``, only its pixels are returned, from the copy of the blocks that :func:`block_layout` describes.
     """
-    blk.malformed_counts(_t(spark, d, "band_blocks"), _entries(spark, d)).write.mode("overwrite").parquet(
-        f"{output_root(spark, d)}/raster_scan_malformed")
-    px = blk.decode(_scene_block_rows(spark, d))
+    if box is None:
+        blk.malformed_counts(_t(spark, d, "band_blocks"), _entries(spark, d)).write.mode("overwrite").parquet(
+            f"{output_root(spark, d)}/raster_scan_malformed")
+        px = blk.decode(_scene_block_rows(spark, d))
+    else:
+        px = blk.decode(_scene_block_rows(spark, d, blocks=block_store.read_box(spark, _sorted_blocks(spark, d), box)))
+        px = px.where(F.expr("row * res div 20").between(*box.rows) & F.expr("col * res div 20").between(*box.cols))
     return px.select("scene_id", "band", "epsg", "res", "row", "col", "value")
 
 
+def _sorted_blocks(spark: SparkSession, d: str) -> str:
+    """Folder of this run's copy of the raster blocks in spatial order, made on first use."""
+    path = f"{output_root(spark, d)}/sorted_blocks"
+    complete, highest = store._versions(spark, path)
+    if complete is None:
+        complete = 0 if highest is None else highest + 1
+        block_store.store_blocks(_t(spark, d, "band_blocks"), f"{path}/v={complete}")
+    return f"{path}/v={complete}"
+
+
+def block_layout(spark: SparkSession, d: str) -> DataFrame:
+    """Store the raster blocks in spatial order; one row per file and zone with its extent."""
+    return block_store.block_layout(spark, _sorted_blocks(spark, d))
+
+
 def raster_scan_malformed(spark: SparkSession, d: str) -> DataFrame:
     """Side output of the scan: malformed blocks per catalogued scene."""
     return blk.malformed_counts(_t(spark, d, "band_blocks"), _entries(spark, d))
