@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from verdant.llm import decontaminate, jobs, licenses, mixing, pii, quality, similarity, tokens, urls, warc
+from verdant.session import checkpoint_dir
 
 # Extra columns with names that the operators use themselves.
 SCHEMA = "doc_id long, text string, source string, row long, words string, size string"
@@ -106,6 +108,21 @@ def test_similarity_compares_what_misses_the_pivot(spark, monkeypatch):
     assert {r.component_id for r in similarity.similar_groups(df).collect()} == {0}
 
 
+def test_keys_are_gone_when_texts_are_compared(spark, docs, monkeypatch):
+    """Keys take more room than the texts. They lie in shares of about equal size, shuffled one by one."""
+    folder, compare, left = Path(checkpoint_dir(spark).removeprefix("file:")) / "corpus", similarity._links_in_tiles, []
+
+    def with_keys():
+        return {p.name for p in folder.glob("*") if any("keys" in c for c in spark.read.parquet(str(p)).columns)}
+
+    before = with_keys()
+    monkeypatch.setattr(similarity, "_links_in_tiles", lambda *args: left.append(with_keys() - before) or compare(*args))
+    assert similarity.similar_groups(docs).count() == docs.count()
+    assert left == [set()]
+    sizes = [len(c.flatten()) for c in similarity._shares([np.random.default_rng(7).integers(0, 2**64, 50_000, np.uint64)])]
+    assert sum(sizes) == 50_000 and max(sizes) < 0.15 * sum(sizes)
+
+
 def test_unrelated_texts_share_no_parts():
     """Neither empty parts nor a common line bring texts together that have nothing else in common."""
     rng, line = np.random.default_rng(5), np.arange(1, 30, dtype=np.uint64) * np.uint64(2**58 + 12345)

@@ -74,33 +74,40 @@ def freed_shuffles(spark: SparkSession):
         spark.conf.set(name, before)
 
 
-_made: ContextVar[list[str] | None] = ContextVar("made", default=None)  # tables that ``only_result`` will remove
+_made: ContextVar[tuple[list[str], ...]] = ContextVar("made", default=())  # tables of each open ``passing_tables``
 
 
-def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy", lasting: bool = False) -> DataFrame:
     """Write ``df`` as Parquet in shared storage and read it back.
 
-    Later steps then neither repeat the work nor depend on any one executor's disk.
+    Later steps then neither repeat the work nor depend on any one executor's disk. A ``lasting``
+    table outlives the innermost :func:`passing_tables`.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
     with freed_shuffles(spark):
         df.write.parquet(path, compression=compression)
-    if _made.get() is not None:
-        _made.get().append(path)
+    for tables in _made.get()[:-1][-1:] if lasting else _made.get()[-1:]:
+        tables.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def only_result(spark: SparkSession, job, name: str) -> DataFrame:
-    """Store what ``job()`` returns, and remove the tables that it stored on the way."""
-    paths: list[str] = []
-    outer = _made.set(paths)
+@contextmanager
+def passing_tables(spark: SparkSession):
+    """The tables that :func:`stored` makes within this block go when it ends, but for lasting ones."""
+    made: list[str] = []
+    outer = _made.set((*_made.get(), made))
     try:
-        result = stored(job(), name)
+        yield
     finally:
         _made.reset(outer)
     fs = spark.sparkContext._jvm.org.apache.hadoop.fs
-    for path in paths[:-1]:
+    for path in made:
         folder = fs.Path(path)
         folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-    return result
+
+
+def only_result(spark: SparkSession, job, name: str) -> DataFrame:
+    """Store what ``job()`` returns, and remove the tables that it stored on the way."""
+    with passing_tables(spark):
+        return stored(job(), name, lasting=True)

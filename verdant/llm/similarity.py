@@ -17,13 +17,14 @@
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window as W
 from pyspark.sql import functions as F
 
-from verdant.llm.common import stored
+from verdant.llm.common import passing_tables, stored
 from verdant.llm.components import connected_components
 from verdant.llm.wordhash import SPACED, mixed, word_chunks
 
@@ -33,6 +34,7 @@ DEALS = 8          # times that runs are dealt before empty parts count as share
 SAMPLE = 20_000    # documents in which common runs are counted
 COMMON = 5         # documents of the sample that have a common run
 MOST_COMMON = 200_000
+PASSES = 8         # shares of the keys that are shuffled one after the other
 SETS = "n long, set_a long, set_b long"
 
 
@@ -73,6 +75,18 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat.view(np.int64)))
 
 
+def _shares(keys: list[np.ndarray]) -> list[pa.Array]:
+    """The keys of each row as ``PASSES`` columns of lists; equal keys lie in the same column."""
+    flat = np.concatenate([np.zeros(0, np.uint64), *keys])
+    row, share = np.repeat(np.arange(len(keys)), [len(k) for k in keys]), flat % np.uint64(PASSES)
+    columns = []
+    for i in range(PASSES):
+        own = share == i
+        ends = np.cumsum([0, *np.bincount(row[own], minlength=len(keys))])
+        columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat[own].view(np.int64))))
+    return columns
+
+
 def _keys(runs: np.ndarray, common: np.ndarray, edges: np.ndarray, parts: np.ndarray, spare: np.ndarray) -> np.ndarray:
     """Keys for the parts of the set, in its own band and as the smaller partner in the next.
 
@@ -178,18 +192,20 @@ def similar_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
             n = np.array([len(s) for s in sets], np.int64)
             a = np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
             b = np.array([mixed(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, (n, a, b)), _lists([_keys(s, *dealing) for s in sets])],
-                                             ["id", "n", "set_a", "set_b", "keys"])
-
-    sets = stored(rows.mapInArrow(describe, f"id long, {SETS}, keys array<long>"), "run-sets")
-    same = ["n", "set_a", "set_b"]
-    classes = stored(sets.where("n > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("first")), "set-classes")
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, (n, a, b)), *_shares([_keys(s, *dealing) for s in sets])],
+                                             ["id", "n", "set_a", "set_b", *shares])
+
+    shares, same = [f"keys_{i}" for i in range(PASSES)], ["n", "set_a", "set_b"]
+    # Keys take more room than the texts, so they are shuffled share by share and go before texts are compared.
+    with passing_tables(docs.sparkSession):
+        described = stored(rows.mapInArrow(describe, f"id long, {SETS}, " + ", ".join(f"{c} array<long>" for c in shares)), "set-keys")
+        sets = stored(described.select("id", *same), "run-sets", lasting=True)
+        classes = stored(sets.where("n > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("first")), "set-classes", lasting=True)
+        firsts = classes.select(*same, F.col("first").alias("id"))
+        shared = [stored(_same_key(described.select("id", *same, F.col(c).alias("keys")).join(firsts, [*same, "id"], "left_semi")), "shared-keys")
+                  for c in shares]
+        tiles = stored(connected_components(reduce(DataFrame.unionByName, shared)), "tiles", lasting=True)
     copies = sets.join(classes, same).where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
-
-    keys = (sets.join(classes.select(*same, F.col("first").alias("id")), [*same, "id"], "left_semi")
-            .select("id", F.explode("keys").alias("key")))
-    shared = keys.withColumn("pivot", F.min("id").over(W.partitionBy("key"))).where("id != pivot")
-    tiles = connected_components(shared.select(F.col("id").alias("a"), F.col("pivot").alias("b")))
     links = _links_in_tiles(rows, tiles, run_words, similarity)
     groups = connected_components(links.unionByName(copies))
     return sets.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles")).join(
@@ -197,6 +213,13 @@ def similar_groups(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def _same_key(sets: DataFrame) -> DataFrame:
+    """Links ``a, b`` from each document to the smallest one that has one of its keys."""
+    keys = sets.select("id", F.explode("keys").alias("key"))
+    pivots = keys.withColumn("pivot", F.min("id").over(W.partitionBy("key"))).where("id != pivot")
+    return pivots.select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
+
+
 def _links_in_tiles(rows: DataFrame, tiles: DataFrame, run_words: int, similarity: Fraction) -> DataFrame:
     """Links ``a, b`` that connect the documents of each tile just as all links do."""
     def load(batches):
