@@ -2,12 +2,14 @@
 
 import glob
 
+import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from verdant import jobs
 from verdant.plans import block_store
 from verdant.plans.block_store import Box
+from verdant.sources import blocks
 
 
 def test_curve_interleaves_the_bits_of_both_indices(spark):
@@ -51,3 +53,18 @@ def test_file_statistics_exclude_far_blocks(spark, tables, tmp_path):
     found = block_store.read_box(spark, path, box)
     assert found.count() and set(found.columns) == set(blocks.columns)
     assert sum(r.n_blocks for r in block_store.block_layout(spark, path).collect()) == copies.count()
+
+
+def test_large_blocks_are_cut_before_they_become_rows(spark):
+    """A piece's row never carries its whole block."""
+    pixels = np.arange(1, 70 * 50 + 1).reshape(70, 50)
+    block = spark.createDataFrame([("s", 10, 30, 33, 70, 50, pixels.ravel().tolist())],
+                                  "scene_id string, res int, row0 int, col0 int, height int, width int, pixels array<int>")
+    cut = blocks.cell_pieces(block)
+    seen = np.zeros_like(pixels)
+    for p in cut.collect():
+        assert (p.row0 // 32, p.col0 // 32) == (p.cell_r, p.cell_c) == ((p.row0 + p.height - 1) // 32, (p.col0 + p.width - 1) // 32)
+        seen[p.row0 - 30:p.row0 - 30 + p.height, p.col0 - 33:p.col0 - 33 + p.width] += np.reshape(p.pixels, (p.height, p.width))
+    assert (seen == pixels).all()
+    generators = [line for line in cut._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Generate" in line]
+    assert len(generators) == 1 and "inline" in generators[0]
