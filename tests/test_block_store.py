@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from verdant import jobs
 from verdant.plans import block_store
 from verdant.plans.block_store import Box
+from verdant.session import prepare
 from verdant.sources import blocks
 
 
@@ -56,7 +57,7 @@ def test_file_statistics_exclude_far_blocks(spark, tables, tmp_path):
 
 
 def test_large_blocks_are_cut_before_they_become_rows(spark):
-    """A piece's row never carries its whole block."""
+    """A piece's row never carries its whole block, nor does a read hold thousands of blocks at once."""
     pixels = np.arange(1, 70 * 50 + 1).reshape(70, 50)
     block = spark.createDataFrame([("s", 10, 30, 33, 70, 50, pixels.ravel().tolist())],
                                   "scene_id string, res int, row0 int, col0 int, height int, width int, pixels array<int>")
@@ -68,3 +69,4 @@ def test_large_blocks_are_cut_before_they_become_rows(spark):
     assert (seen == pixels).all()
     generators = [line for line in cut._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Generate" in line]
     assert len(generators) == 1 and "inline" in generators[0]
+    assert prepare(spark).conf.get("spark.sql.parquet.enableNestedColumnVectorizedReader") == "false"
