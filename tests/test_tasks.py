@@ -18,7 +18,7 @@ def one_cell(spark, tables, tmp_path_factory):
     return str(root)
 
 
-@pytest.mark.parametrize("job", ["fuse_same_time", "mosaic", "resample_average", "extent_clip", "band_merge"])
+@pytest.mark.parametrize("job", ["fuse_same_time", "mosaic", "resample_average", "extent_clip", "band_merge", "scl_mask"])
 def test_pixels_of_one_cell_are_shared_among_tasks(spark, one_cell, monkeypatch, job):
     monkeypatch.setattr(blocks, "PIXELS_PER_TASK", 1_000, raising=False)
     found = getattr(jobs, job)(spark, one_cell).select(F.spark_partition_id().alias("task")).groupBy("task").count()
