@@ -1,5 +1,7 @@
 """Jobs that keep state: reruns add nothing and return the same answer."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from verdant import jobs
@@ -98,7 +100,16 @@ def test_arrival_monitor_over_files_arriving_by_month(spark, tables, tmp_path):
         (items.where(F.date_format("published_at", "yyyy-MM") == m).coalesce(1)
          .write.mode("append").parquet(str(root / "scene_items.parquet")))
     batch = sorted(arrival_counts(items.dropDuplicates(["scene_id"])).collect())
-    assert sorted(jobs.scene_arrival_monitor(spark, str(root)).collect()) == batch
+    assert sorted(jobs.scene_arrival_monitor(spark, str(root), batch_bytes=1).collect()) == batch
+
+
+def test_arrival_monitor_takes_small_files_together(spark, tables, tmp_path):
+    from verdant.session import state_root
+    items = spark.read.parquet(tables("sf0.01") + "/scene_items.parquet")
+    items.repartition(6).write.parquet(str(tmp_path / "scene_items.parquet"))
+    assert jobs.scene_arrival_monitor(spark, str(tmp_path)).count()
+    snapshots = os.listdir(f"{state_root(spark, str(tmp_path))}/arrivals/snapshots")
+    assert len([s for s in snapshots if s.startswith("batch=")]) == 1
 
 
 def test_arrival_monitor_over_unsorted_files_and_a_restart(spark, tables, tmp_path):
