@@ -110,4 +110,4 @@ def passing_tables(spark: SparkSession):
 def only_result(spark: SparkSession, job, name: str) -> DataFrame:
     """Store what ``job()`` returns, and remove the tables that it stored on the way."""
     with passing_tables(spark):
-        return stored(job(), name, lasting=True)
+        return stored(job(), name, "zstd", lasting=True)

@@ -148,7 +148,7 @@ def judge_quality(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "t
     which more than half the words lie in repeated runs of three. The rest is ``kept`` when
     the posterior reaches ``threshold``. An empty table gives an empty result.
     """
-    voted = stored(add_votes(text_measures(docs, id_col, text_col), rules), "votes")
+    voted = stored(add_votes(text_measures(docs, id_col, text_col), rules), "votes", "zstd")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     model = fit_label_model(voted.where(~failed), rules)
     return (voted.withColumn("quality", model.posterior()).withColumn("base_failed", failed)
