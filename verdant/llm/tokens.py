@@ -12,8 +12,6 @@ Each record is a sequence followed by one more id-sized mark. Read one with
 from __future__ import annotations
 
 import base64
-import re
-import struct
 import zlib
 from itertools import islice
 
@@ -26,25 +24,13 @@ from pyspark.sql import functions as F
 from verdant.llm.common import freed_shuffles, stored, with_value
 from verdant.llm.wordhash import mixed
 
-# Split pattern of the byte-level vocabularies, and where spaces stand next to other white space.
-PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_WIDE_SPACE = re.compile(r"\s \s|  ")
+# Split pattern of the byte-level vocabularies. Only white space looks ahead; the other pieces are
+# grouped, as the matcher is faster on a group without look-ahead.
+PATTERN = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 MARKS = {2: "\r\n", 4: "\r\n\r\n"}
-CACHED_WORDS = 200_000
 ROUNDS = 2  # in which shards are written
 
 
-class _Known(dict):
-    """Words and their ids as bytes; new words are encoded when they are first asked for."""
-
-    def __init__(self, encode):
-        self.encode = encode
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self.encode(" " + word)
-        return ids
-
-
 class Tokenizer:
     """Byte-level BPE from the contents of a rank file (lines of base64 piece and rank).
 
@@ -58,20 +44,9 @@ class Tokenizer:
         self.encoding = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=pieces, special_tokens={})
         self.end = max(pieces.values()) + 1
         self.kind = np.dtype("<u2" if self.end < 2**16 else "<u4")
-        self.after_space = _Known(self._bytes)
-
-    def _bytes(self, text: str) -> bytes:
-        ids = self.encoding.encode_ordinary(text)
-        return struct.pack(f"<{len(ids)}{'H' if self.kind.itemsize == 2 else 'I'}", *ids)
 
     def encode(self, text: str) -> np.ndarray:
-        """Ids of a text. A single space always begins a new piece, so words are looked up one by one."""
-        if _WIDE_SPACE.search(text):
-            return np.frombuffer(self._bytes(text), self.kind)
-        first, *words = text.split(" ")
-        if len(self.after_space) > CACHED_WORDS:
-            self.after_space.clear()
-        return np.frombuffer(self._bytes(first) + b"".join(map(self.after_space.__getitem__, words)), self.kind)
+        return np.array(self.encoding.encode_ordinary(text), self.kind)
 
 
 _tokenizers: dict[int, Tokenizer] = {}
