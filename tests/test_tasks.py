@@ -24,3 +24,10 @@ def test_pixels_of_one_cell_are_shared_among_tasks(spark, one_cell, monkeypatch,
     found = getattr(jobs, job)(spark, one_cell).select(F.spark_partition_id().alias("task")).groupBy("task").count()
     rows = [r["count"] for r in found.collect()]
     assert 0 < max(rows) <= sum(rows) / 4
+
+
+def test_tasks_are_counted_without_pixel_values(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "PIXELS_PER_TASK", 10)
+    sizes = spark.createDataFrame([(20, 30), (10, 40), (None, 5)], "height int, width int")
+    assert blocks.pixel_tasks(sizes) == 100
+    assert blocks.pixel_tasks(sizes.limit(0)) == spark.sparkContext.defaultParallelism

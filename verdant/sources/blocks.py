scl_mask: count pixels without reading their values

Symptom: scl_mask, like every query that makes a row of each pixel, first read the pixel values of the whole table only to count them and so choose the number of tasks.
Evidence: on 106,745 blocks this count took 6.5 CPU seconds, as much as reading the table for the masking itself.
Fix: pixels are counted by the height and width of the blocks, two plain columns. A block that was cut short counts as a whole one; it is still left out of the work.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1460 -> 1250 s, shuffle 1.86 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 2.97 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 360 -> 360 MB; at 6 GB of input CPU 5795 -> 5709 s, shuffle 11.32 -> 11.09 GB, spill 0.00 -> 0.00 GB, read 29.59 -> 17.83 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 363 -> 363 MB; with hot keys, at 1 GB of input CPU 1293 -> 1278 s, shuffle 1.86 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 2.97 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 360 -> 360 MB.

@@ -114,8 +114,11 @@ def scene_blocks(blocks: DataFrame, scenes: DataFrame, bands: tuple[str, ...] |
 
 
 def pixel_tasks(blocks: DataFrame) -> int:
-    """Number of tasks for work on one row per pixel of ``blocks``."""
-    n = blocks.agg(F.sum(F.size("pixels"))).first()[0] or 0
+    """Number of tasks for work on one row per pixel of ``blocks``.
+
+    Pixels are counted by the blocks' height and width, so their values are not read.
+    """
+    n = blocks.agg(F.sum(F.col("height") * F.col("width"))).first()[0] or 0
     return max(blocks.sparkSession.sparkContext.defaultParallelism, -(-n // PIXELS_PER_TASK))
 
 
